@@ -179,8 +179,9 @@ def attach_stock(sales_depot: DataFrame, stock: DataFrame) -> DataFrame:
 class Build:
     """All warehouse frames for one set of sources, computed lazily and at most once.
 
-    With ``stage_dir`` the deduplicated sales with depots and the fact are
-    written there as Parquet and read back; without it everything stays lazy.
+    With ``stage_dir`` (a folder that does not exist yet) the deduplicated
+    sales with depots and the fact are written there as Parquet and read back;
+    without it everything stays lazy.
     """
 
     sources: Sources
@@ -196,7 +197,7 @@ class Build:
         if not self.stage_dir:
             return df
         path = f"{self.stage_dir}/{name}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
