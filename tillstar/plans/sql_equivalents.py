@@ -117,12 +117,6 @@ def _with(ctes: str, select: str) -> str:
     return "WITH " + ctes.strip() + "\n" + select.strip()
 
 
-# Mean rounded half-up (away from zero) to cents, computed in integers.
-def _mean_half_up(total_cents: str, n: str) -> str:
-    return (f"CAST(sign({total_cents}) * ((2 * abs({total_cents}) + {n}) // (2 * {n})) AS DECIMAL(38,0))"
-            f" / 100")
-
-
 # Identity ---------------------------------------------------------------------------------
 
 CANONICAL_PRODUCT_IDS_SQL = _with(_IDS, "SELECT product_id, canonical_id, group_size FROM product_ids")
@@ -179,3 +173,316 @@ SELECT stock_id, product_id, depot_id,
        ELSE expires_on END AS expires_on,
   available_qty
 FROM inv_stock"""
+
+WRITE_DATES_BY_MONTH_GROUP_SQL = _with(_DIMS, """
+SELECT *, CAST(CASE WHEN month <= 4 THEN 1 WHEN month <= 8 THEN 2 ELSE 3 END AS INTEGER) AS month_group
+FROM dim_date""")
+
+
+def _half_up_cents(units: str, n: str) -> str:
+    """Mean of integer ``units`` (in cents) over ``n`` rows, rounded half away from zero, as DECIMAL(38,2)."""
+    r = f"(sign({units}) * ((2 * abs({units}) + {n}) // (2 * {n})))"
+    return f"CAST(CAST({r} AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))"
+
+
+# Reports ----------------------------------------------------------------------------------
+
+STORE_MONTH_AVERAGES_SQL = _with(_FACT + """,
+per_store AS (
+  SELECT store_id, sum(quantity) AS q, sum(amount) AS a, count(*) AS n
+  FROM fact WHERE month = 3 GROUP BY store_id
+)""", f"""
+SELECT p.store_id, s.store_name,
+       {_half_up_cents('CAST(p.q AS HUGEINT) * 100', 'p.n')} AS avg_quantity_sold,
+       {_half_up_cents('CAST(p.a * 100 AS HUGEINT)', 'p.n')} AS avg_price
+FROM per_store p JOIN dim_store s ON p.store_id = s.store_id""")
+
+MONTHLY_TOTALS_SQL = _with(_FACT, """
+SELECT CAST(month AS INTEGER) AS month, CAST(sum(quantity) AS BIGINT) AS total_amount_sold,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM fact WHERE date_id IS NOT NULL GROUP BY month ORDER BY month""")
+
+MATERIALIZE_REPORT_SQL = MONTHLY_TOTALS_SQL
+
+MONTHLY_TOTALS_BY_YEAR_SQL = _with(_FACT, """
+SELECT d.year, d.month, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount, count(*) AS sales
+FROM fact f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.year, d.month""")
+
+BEST_SELLERS_SQL = _with(_FACT, """
+SELECT f.product_id, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold,
+       s.store_name, s.location, d.year
+FROM fact f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_product p ON f.product_id = p.product_id
+JOIN dim_store s ON f.store_id = s.store_id
+WHERE d.year = 2022
+GROUP BY f.product_id, p.product_name, s.store_name, s.location, d.year
+ORDER BY total_quantity_sold DESC, f.product_id, s.store_name, s.location""")
+
+LOW_STOCK_SQL = _with(_FACT, """
+SELECT f.stock_id, p.product_name, st.available_qty AS total_quantity, dep.location AS warehouse_location
+FROM fact f
+JOIN inv_stock st ON f.stock_id = st.stock_id
+JOIN inv_depots dep ON f.depot_id = dep.depot_id
+JOIN dim_product p ON f.product_id = p.product_id
+WHERE st.available_qty < 200 AND dep.location = (SELECT min(location) FROM inv_depots)""")
+
+CHAIN_QUARTER_AVERAGE_SQL = _with(_FACT, """
+SELECT (SELECT min(store_name) FROM dim_store) AS store, f.month, CAST(avg(f.amount) AS DOUBLE) AS avg_sales
+FROM fact f JOIN dim_store s ON f.store_id = s.store_id
+WHERE s.store_name = (SELECT min(store_name) FROM dim_store) AND f.month BETWEEN 10 AND 12
+GROUP BY f.month""")
+
+DEPOT_LOCATIONS_SQL = "SELECT DISTINCT location FROM inv_depots"
+STORE_NAMES_SQL = _with(_DIMS, "SELECT DISTINCT store_name FROM dim_store")
+
+CHAIN_MONTH_TREND_SQL = _with(_FACT + """,
+per_chain AS (
+  SELECT s.store_name, d.year, d.month, count(*) AS sales, sum(f.amount) AS total_amount
+  FROM fact f JOIN dim_store s ON f.store_id = s.store_id JOIN dim_date d ON f.date_id = d.date_id
+  GROUP BY s.store_name, d.year, d.month
+)""", f"""
+SELECT store_name, year, month, sales, CAST(total_amount AS DECIMAL(28,2)) AS total_amount,
+       {_half_up_cents('CAST(total_amount * 100 AS HUGEINT)', 'sales')} AS avg_amount
+FROM per_chain""")
+
+TOP_PRODUCTS_BY_DEPOT_TOWN_SQL = _with(_FACT + """,
+per_town AS (
+  SELECT dep.location, f.product_id, p.product_name, CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+  FROM fact f JOIN dim_product p ON f.product_id = p.product_id JOIN inv_depots dep ON f.depot_id = dep.depot_id
+  GROUP BY dep.location, f.product_id, p.product_name
+)""", """
+SELECT location, CAST(rank AS INTEGER) AS rank, product_id, product_name, total_quantity
+FROM (SELECT *, row_number() OVER (PARTITION BY location ORDER BY total_quantity DESC, product_id) AS rank
+      FROM per_town)
+WHERE rank <= 10""")
+
+SALES_BY_WEEKDAY_SQL = _with(_FACT, """
+SELECT d.day_of_week, count(*) AS sales, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       CAST(sum(f.amount) AS DECIMAL(28,2)) AS amount
+FROM fact f JOIN dim_date d ON f.date_id = d.date_id GROUP BY d.day_of_week""")
+
+CATEGORY_YEAR_TOTALS_SQL = _with(_FACT, """
+SELECT p.category, d.year, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       CAST(sum(f.amount) AS DECIMAL(28,2)) AS amount, count(DISTINCT f.product_id) AS products
+FROM fact f JOIN dim_product p ON f.product_id = p.product_id JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY p.category, d.year""")
+
+# Company name made to end in "Co.".
+MANUFACTURER_NORM = "CASE WHEN ends_with({c}, 'Co.') THEN {c} ELSE {c} || ' Co.' END"
+
+MANUFACTURER_SALES_TOTALS_SQL = _with(_FACT, f"""
+SELECT {MANUFACTURER_NORM.format(c='p.manufacturer')} AS manufacturer,
+       CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.amount) AS DECIMAL(28,2)) AS amount,
+       count(*) AS sales
+FROM fact f JOIN dim_product p ON f.product_id = p.product_id
+GROUP BY 1""")
+
+DEPOT_STOCK_SUMMARY_SQL = _with(_DIMS, """
+SELECT s.depot_id, d.location, count(*) AS batches, count(DISTINCT s.product_id) AS products,
+       CAST(sum(s.available_qty) AS BIGINT) AS units, count(*) FILTER (WHERE s.available_qty < 200) AS low
+FROM stock s JOIN inv_depots d ON s.depot_id = d.depot_id
+GROUP BY s.depot_id, d.location""")
+
+STAR_JOIN_SALES_SQL = _with(_FACT, """
+SELECT f.sale_id, f.stock_id, f.product_id, p.product_name, p.category, f.store_id, s.store_name, s.location,
+       d.sale_date, d.year, d.month, f.quantity, f.amount, f.discount_pct
+FROM fact f
+JOIN dim_product p ON f.product_id = p.product_id
+JOIN dim_store s ON f.store_id = s.store_id
+JOIN dim_date d ON f.date_id = d.date_id""")
+
+
+def _count_of(name: str, statement: str) -> str:
+    body = statement.strip()
+    return f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({body})"
+
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join([
+    _count_of("store_month_averages", STORE_MONTH_AVERAGES_SQL),
+    _count_of("monthly_totals", MONTHLY_TOTALS_SQL),
+    _count_of("best_sellers", BEST_SELLERS_SQL),
+    _count_of("low_stock", LOW_STOCK_SQL),
+    _count_of("chain_quarter_average", CHAIN_QUARTER_AVERAGE_SQL),
+])
+
+# Audits -----------------------------------------------------------------------------------
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'src_products.product_id' AS "check", CAST(product_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM src_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+UNION ALL SELECT 'src_stores.store_id', CAST(store_id AS VARCHAR), count(*)
+FROM src_stores WHERE store_id IS NOT NULL GROUP BY store_id HAVING count(*) > 1
+UNION ALL SELECT 'src_sales.sale_id', CAST(sale_id AS VARCHAR), count(*)
+FROM src_sales WHERE sale_id IS NOT NULL GROUP BY sale_id HAVING count(*) > 1
+UNION ALL SELECT 'inv_products.product_id', CAST(product_id AS VARCHAR), count(*)
+FROM inv_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+UNION ALL SELECT 'inv_depots.depot_id', CAST(depot_id AS VARCHAR), count(*)
+FROM inv_depots WHERE depot_id IS NOT NULL GROUP BY depot_id HAVING count(*) > 1
+UNION ALL SELECT 'inv_stock.stock_id', CAST(stock_id AS VARCHAR), count(*)
+FROM inv_stock WHERE stock_id IS NOT NULL GROUP BY stock_id HAVING count(*) > 1
+UNION ALL SELECT 'inv_depots.location', location, count(*)
+FROM inv_depots WHERE location IS NOT NULL GROUP BY location HAVING count(*) > 1
+UNION ALL SELECT 'inv_stock.product_id,depot_id', CAST(product_id AS VARCHAR) || '|' || CAST(depot_id AS VARCHAR), count(*)
+FROM inv_stock WHERE product_id IS NOT NULL AND depot_id IS NOT NULL
+GROUP BY product_id, depot_id HAVING count(*) > 1"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'src_sales' AS table_name, 'product_id' AS "check", sale_id AS row_id, CAST(product_id AS VARCHAR) AS detail
+FROM src_sales WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM src_products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'src_sales', 'store_id', sale_id, CAST(store_id AS VARCHAR)
+FROM src_sales WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM src_stores WHERE store_id IS NOT NULL)
+UNION ALL SELECT 'inv_stock', 'product_id', stock_id, CAST(product_id AS VARCHAR)
+FROM inv_stock WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM inv_products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'inv_stock', 'depot_id', stock_id, CAST(depot_id AS VARCHAR)
+FROM inv_stock WHERE depot_id IS NOT NULL AND depot_id NOT IN (SELECT depot_id FROM inv_depots WHERE depot_id IS NOT NULL)"""
+
+
+def _null_rows(table: str, column: str, row_id: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS \"check\", {row_id} AS row_id, "
+            f"CAST(NULL AS VARCHAR) AS detail FROM {table} WHERE {column} IS NULL")
+
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL ".join(
+    [_null_rows("src_sales", c, "sale_id") for c in ("product_id", "store_id", "quantity", "amount", "sale_date")]
+    + [_null_rows("src_products", c, "product_id") for c in ("product_name", "price")]
+    + [_null_rows("src_stores", c, "store_id") for c in ("store_name", "location")]
+    + [_null_rows("inv_stock", c, "stock_id") for c in ("product_id", "depot_id", "available_qty")])
+
+
+def _long_rows(table: str, column: str, row_id: str, width: int) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS \"check\", {row_id} AS row_id, "
+            f"CAST(length({column}) AS VARCHAR) AS detail FROM {table} WHERE length({column}) > {width}")
+
+
+CHECK_WIDTHS_SQL = "\nUNION ALL ".join(
+    [_long_rows(t, c, "product_id", 255) for t in ("src_products", "inv_products")
+     for c in ("product_name", "manufacturer", "category")]
+    + [_long_rows("src_stores", c, "store_id", 255) for c in ("store_name", "location")]
+    + [_long_rows("inv_depots", "location", "depot_id", 255), _long_rows("src_sales", "discount", "sale_id", 5)]
+    + [_long_rows("inv_stock", c, "stock_id", 50) for c in ("produced_on", "expires_on")]
+    + ["SELECT 'src_sales', 'amount', sale_id, CAST(CAST(amount AS DECIMAL(38,2)) AS VARCHAR) FROM src_sales "
+       "WHERE abs(CAST(amount AS DECIMAL(38,2))) >= 100000000"])
+
+
+def _key_text(cols: list[str]) -> str:
+    return " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in cols)
+
+
+COUNT_ROWS_BY_NATURAL_KEY_SQL = f"""
+SELECT table_name, key_text, count(*) AS rows FROM (
+  SELECT 'src_products' AS table_name, {_key_text(['product_name', 'price', 'manufacturer', 'category'])} AS key_text
+  FROM src_products
+  UNION ALL SELECT 'src_stores', {_key_text(['store_name', 'location'])} FROM src_stores
+  UNION ALL SELECT 'src_sales', {_key_text(['product_id', 'store_id', 'quantity', 'amount', 'sale_date', 'discount'])}
+  FROM src_sales
+) GROUP BY table_name, key_text HAVING count(*) >= 2"""
+
+UNMATCHED_STOCK_SQL = _with(_DIMS, """
+SELECT s.stock_id, s.product_id, s.depot_id,
+       CASE WHEN s.product_id IS NULL THEN 'null_product'
+            WHEN s.product_id NOT IN (SELECT product_id FROM inv_products WHERE product_id IS NOT NULL)
+              THEN 'unknown_product'
+            ELSE 'no_match' END AS reason
+FROM stock s
+WHERE s.product_id IS NULL OR s.product_id NOT IN (SELECT product_id FROM dim_product)""")
+
+SALES_WITHOUT_DEPOT_SQL = _with(_FACT, """
+SELECT st.location, count(*) AS sales, CAST(sum(d.quantity) AS BIGINT) AS quantity,
+       CAST(sum(d.amount) AS DECIMAL(28,2)) AS amount
+FROM dedup_sales d LEFT JOIN src_stores st ON d.store_id = st.store_id
+WHERE d.sale_id NOT IN (SELECT sale_id FROM sales_depot)
+GROUP BY st.location""")
+
+DUPLICATE_PRODUCT_GROUPS_SQL = _with(_IDS, """
+SELECT p.product_id, p.canonical_id, p.group_size,
+       (SELECT count(*) FROM src_sales s WHERE s.product_id = p.product_id) AS sales
+FROM product_ids p WHERE p.group_size >= 2""")
+
+# Text compared loosely: surrounding white space trimmed, lower-cased.
+LOOSE_TEXT = "lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+DUPLICATE_STORE_GROUPS_SQL = f"""
+SELECT store_id, canonical_id, loose_id, exact_merge FROM (
+  SELECT store_id,
+         min(store_id) OVER (PARTITION BY store_name, location) AS canonical_id,
+         min(store_id) OVER (PARTITION BY {LOOSE_TEXT.format(c='store_name')}, {LOOSE_TEXT.format(c='location')}) AS loose_id,
+         count(*) OVER (PARTITION BY store_name, location) >= 2 AS exact_merge,
+         count(*) OVER (PARTITION BY {LOOSE_TEXT.format(c='store_name')}, {LOOSE_TEXT.format(c='location')}) AS loose_size
+  FROM src_stores
+) WHERE loose_size >= 2"""
+
+REPEAT_PURCHASE_AUDIT_SQL = _with(_CLEAN, """
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       count(*) AS sales, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM (
+  SELECT *, min(sale_id) OVER (PARTITION BY product_id, store_id, quantity, amount, discount_pct) AS m_undated,
+            min(sale_id) OVER (PARTITION BY product_id, store_id, quantity, amount, discount_pct, sale_date) AS m_dated
+  FROM clean_sales
+) WHERE sale_id = m_dated AND sale_id <> m_undated
+GROUP BY 1, 2""")
+
+FORMAT_AMOUNTS_SQL = """
+SELECT sale_id, amount, format('{:,.2f}', CAST(amount AS DECIMAL(38,2))) AS amount_text FROM src_sales"""
+
+PARSE_MONEY_SQL = """
+SELECT sale_id, amount_text,
+       CASE WHEN regexp_matches(replace(amount_text, ',', ''), '^-?[0-9]+(\\.[0-9]+)?$')
+            THEN TRY_CAST(replace(amount_text, ',', '') AS DECIMAL(18,2)) END AS amount
+FROM (SELECT sale_id, format('{:,.2f}', CAST(amount AS DECIMAL(38,2))) AS amount_text FROM src_sales)"""
+
+DISCOUNT_TEXT_PROFILE_SQL = f"""
+SELECT discount, {DISCOUNT_PCT.format(c='discount')} AS discount_pct, count(*) AS sales
+FROM src_sales GROUP BY discount"""
+
+NORMALIZE_MANUFACTURER_SQL = f"""
+SELECT product_id, manufacturer, {MANUFACTURER_NORM.format(c='manufacturer')} AS manufacturer_norm
+FROM src_products"""
+
+# Which form a stock date text is written in.
+STOCK_DATE_FORM = """CASE
+  WHEN {c} IS NULL THEN 'null'
+  WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL THEN 'iso'
+  WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') AND try_strptime({c}, '%d/%m/%Y') IS NOT NULL THEN 'dmy_slash'
+  WHEN regexp_matches({c}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}$') AND try_strptime({c}, '%d-%m-%Y') IS NOT NULL THEN 'dmy_dash'
+  ELSE 'invalid' END"""
+
+STOCK_DATE_FORMAT_PROFILE_SQL = f"""
+SELECT column_name, form, count(*) AS rows FROM (
+  SELECT 'produced_on' AS column_name, {STOCK_DATE_FORM.format(c='produced_on')} AS form FROM inv_stock
+  UNION ALL SELECT 'expires_on', {STOCK_DATE_FORM.format(c='expires_on')} FROM inv_stock
+) GROUP BY column_name, form"""
+
+CATALOG_RECONCILIATION_SUMMARY_SQL = _with(_DIMS, """
+SELECT 'same_id' AS status, count(*) AS products FROM crosswalk WHERE inv_product_id = product_id
+UNION ALL SELECT 'new_id', count(*) FROM crosswalk WHERE inv_product_id <> product_id
+UNION ALL SELECT 'inventory_only', count(*) FROM inv_products
+  WHERE product_id NOT IN (SELECT inv_product_id FROM crosswalk)
+UNION ALL SELECT 'warehouse_only', count(*) FROM dim_product WHERE product_id NOT IN (SELECT product_id FROM crosswalk)
+UNION ALL SELECT 'shared_id_unpaired', count(*) FROM inv_products
+  WHERE product_id NOT IN (SELECT inv_product_id FROM crosswalk)
+    AND product_id IN (SELECT product_id FROM dim_product)""")
+
+SALES_OF_RELABELLED_PRODUCTS_SQL = _with(_REKEYED + "," + _DIMS, """
+SELECT r.sale_id, r.product_id, c.inv_product_id, r.store_id, r.quantity, r.amount, r.sale_date, r.discount
+FROM rekeyed_products r JOIN crosswalk c ON r.product_id = c.product_id AND c.inv_product_id <> c.product_id""")
+
+TOWN_COVERAGE_SQL = _with(_DEDUP + "," + _DIMS, """
+SELECT t.location, t.outlets, (SELECT min(depot_id) FROM inv_depots d WHERE d.location = t.location) AS depot_id,
+       (SELECT count(*) FROM dedup_sales s JOIN src_stores st ON s.store_id = st.store_id
+         WHERE st.location = t.location) AS sales
+FROM (SELECT location, count(*) AS outlets FROM dim_store GROUP BY location) t""")
+
+LATE_SALES_SQL = """
+SELECT sale_id, sale_date, lag_days FROM (
+  SELECT sale_id, sale_date,
+         CAST(max(sale_date) OVER (ORDER BY sale_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - sale_date
+              AS INTEGER) AS lag_days
+  FROM src_sales
+) WHERE lag_days >= 1"""
+
+APPROX_TOP_PRODUCTS_SQL = _with(_REKEYED, """
+SELECT product_id, count(*) AS sales_estimate FROM rekeyed_products WHERE product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM rekeyed_products WHERE product_id IS NOT NULL)""")
