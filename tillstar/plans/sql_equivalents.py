@@ -486,3 +486,51 @@ APPROX_TOP_PRODUCTS_SQL = _with(_REKEYED, """
 SELECT product_id, count(*) AS sales_estimate FROM rekeyed_products WHERE product_id IS NOT NULL
 GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM rekeyed_products WHERE product_id IS NOT NULL)""")
+
+
+# Ingestion, storage and streams --------------------------------------------------------------
+
+INGEST_SALES_SOURCE_SQL = """
+WITH id_counts AS (SELECT sale_id, count(*) AS n FROM src_sales WHERE sale_id IS NOT NULL GROUP BY sale_id)
+SELECT s.sale_id, s.product_id, s.store_id, s.quantity, s.amount, s.sale_date, s.discount
+FROM src_sales s
+JOIN id_counts c ON c.sale_id = s.sale_id AND c.n = 1
+WHERE s.quantity IS NOT NULL AND s.amount IS NOT NULL AND s.sale_date IS NOT NULL
+  AND (s.discount IS NULL OR length(s.discount) <= 5)
+  AND (s.product_id IS NULL OR s.product_id IN (SELECT product_id FROM src_products WHERE product_id IS NOT NULL))
+  AND (s.store_id IS NULL OR s.store_id IN (SELECT store_id FROM src_stores WHERE store_id IS NOT NULL))
+"""
+
+INGEST_INVENTORY_SOURCE_SQL = """
+WITH id_counts AS (SELECT stock_id, count(*) AS n FROM inv_stock WHERE stock_id IS NOT NULL GROUP BY stock_id)
+SELECT s.stock_id, s.product_id, s.depot_id, s.produced_on, s.expires_on, s.available_qty
+FROM inv_stock s
+JOIN id_counts c ON c.stock_id = s.stock_id AND c.n = 1
+WHERE (s.produced_on IS NULL OR length(s.produced_on) <= 50)
+  AND (s.expires_on IS NULL OR length(s.expires_on) <= 50)
+  AND (s.product_id IS NULL OR s.product_id IN (SELECT product_id FROM inv_products WHERE product_id IS NOT NULL))
+  AND (s.depot_id IS NULL OR s.depot_id IN (SELECT depot_id FROM inv_depots WHERE depot_id IS NOT NULL))
+"""
+
+FAILOVER_SCAN_SALES_SOURCE_SQL = "SELECT * FROM src_sales"
+
+WRITE_SALES_BY_ID_RANGE_SQL = """
+SELECT *, CAST(CASE WHEN sale_id < 5500000 THEN 0 ELSE 1 END AS INTEGER) AS id_range FROM src_sales
+"""
+
+SWAP_IN_DEPOT_KEYS_SQL = ATTACH_SALES_DEPOT_SQL
+
+DEDUP_MONTH_TOTALS_SQL = _with(_DEDUP, """
+SELECT CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM dedup_sales GROUP BY 1
+""")
+
+DAILY_STORE_TOTALS_SQL = _with(_IDS, """
+SELECT s.sale_date, coalesce(t.canonical_id, s.store_id) AS store_id,
+       count(*) AS sales, CAST(sum(s.quantity) AS BIGINT) AS quantity,
+       CAST(sum(TRY_CAST(s.amount AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS amount
+FROM src_sales s LEFT JOIN store_ids t ON s.store_id = t.store_id
+GROUP BY 1, 2
+""")
