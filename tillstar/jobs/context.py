@@ -10,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tillstar.plans.staged import StagedBuild, Warehouse, build_fingerprint
 from tillstar.plans.warehouse import Build
-from tillstar.session import run_dir, source_key, work_dir
+from tillstar.session import source_key, work_dir
 from tillstar.sources.storage import TableStore
 from tillstar.sources.tables import Sources, read_sources
 
@@ -45,13 +46,14 @@ class Job:
                           "tillstar_" + source_key(self.source_dir))
 
     @cached_property
-    def stage_dir(self) -> str:
-        return run_dir(self.spark, self.source_dir, self.name)
+    def fingerprint(self) -> str:
+        """Fingerprint of this job's inputs: source files and library code."""
+        return build_fingerprint(self.spark, self.source_dir)
 
     @cached_property
-    def build(self) -> Build:
-        """The warehouse frames, with the large intermediates staged in this run's folder."""
-        return Build(self.sources, stage_dir=self.stage_dir)
+    def build(self) -> Warehouse:
+        """The stored warehouse for these inputs: stages an earlier run recorded are read, the rest built."""
+        return StagedBuild(self.sources, self.store, self.fingerprint).run()
 
     @cached_property
     def lazy_build(self) -> Build:

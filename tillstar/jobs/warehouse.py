@@ -7,7 +7,6 @@ store under ``spark.checkpoint.dir`` and are returned read back.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,8 @@ from tillstar.jobs.context import Job
 from tillstar.operators.checks import check_not_null, check_unique
 from tillstar.plans import validation
 from tillstar.plans import warehouse as wh
-from tillstar.sources.storage import file_fingerprint, write_by_month_group
-from tillstar.sources.tables import SOURCE_SCHEMAS, table_path
-
-# Sale-id bound at which the source system splits its sales table.
-SALE_ID_BOUND = 5_500_000
-
+from tillstar.plans.staged import StagedBuild
+from tillstar.sources.storage import write_by_month_group
 
 def _require_clean(found: DataFrame, what: str) -> None:
     """Fail the job when a check found any violation."""
@@ -192,29 +187,28 @@ def attach_stock_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return Job(spark, source_dir, "attach_stock_to_sales").build.fact
 
 
-def build_fact_sales(spark: SparkSession, source_dir: str, sale_id_bound: int = SALE_ID_BOUND) -> DataFrame:
-    """The sales fact, end to end; stored partitioned by month and sale-id range.
+def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact, end to end, stored partitioned by month and sale-id range.
 
-    Counts rows at each step, sale ids held by several stock rows, and
-    references the dimensions do not hold.
+    Reports the rows at each step (raw, deduplicated, placed in a depot, fact
+    rows), sale ids held by several stock rows, and fact references that the
+    dimensions do not hold.
     """
     job = Job(spark, source_dir, "build_fact_sales")
-    b = job.build
-    fact = b.fact
-    ranged = fact.withColumn("id_range", F.when(F.col("sale_id") < sale_id_bound, 0).otherwise(1))
-    stored = job.stage("fact_sales", ranged, ["month", "id_range"]).select(*wh.FACT_COLUMNS)
+    w = job.build
+    fact = w.fact
     job.note("raw_sales", job.sources.sales.count())
-    job.note("deduplicated_sales", b.dedup_sales.count())
-    job.note("sales_with_depot", b.sales_depot.count())
-    job.note("fact_rows", stored.count())
-    job.note("repeated_sale_ids", check_unique(stored, ["sale_id"], "fact_sales.sale_id").count())
-    tables = b.tables()
-    refs = validation.fact_references(tables)
+    if "deduplicated_sales" in w.counts:
+        job.note("deduplicated_sales", w.counts["deduplicated_sales"])
+    job.note("sales_with_depot", w.sales_depot.count())
+    job.note("fact_rows", fact.count())
+    job.note("repeated_sale_ids", check_unique(fact, ["sale_id"], "fact_sales.sale_id").count())
+    refs = validation.fact_references(w.tables())
     for col, parent in refs.items():
-        missing = validation.flag_violations(stored.select(col), validation.TableRules((col,)), {col: parent})
+        missing = validation.flag_violations(fact.select(col), validation.TableRules((col,)), {col: parent})
         job.note(f"unknown_{col}", missing.where(F.col(col).isNotNull() & F.col("violation")).count())
     job.save_notes()
-    return stored
+    return fact
 
 
 # The whole warehouse ------------------------------------------------------------------------------
@@ -222,75 +216,8 @@ def build_fact_sales(spark: SparkSession, source_dir: str, sale_id_bound: int =
 WAREHOUSE_TABLES = ["dim_product", "dim_store", "dim_date", "dim_depot", "dim_stock", "fact_sales"]
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    return file_fingerprint(spark, [table_path(source_dir, n) for n in SOURCE_SCHEMAS])
-
-
-class _StageSkipped(Exception):
-    """A stage outside the requested subset was reached."""
-
-
-class StagedBuild:
-    """The warehouse build as named stages, each stored once and recorded when complete.
-
-    A stage whose output was recorded for the same input fingerprint is reused
-    instead of recomputed (when ``reuse``); an output written but never recorded
-    (the run stopped during the write) is never read.
-    """
-
-    STAGES = ["dim_product", "dim_store", "dim_date", "dim_depot", "crosswalk", "stock", "dim_stock",
-              "sales_depot", "fact_sales"]
-
-    def __init__(self, job: Job, reuse: bool, only: list[str] | None = None):
-        self.job = job
-        self.store = job.store
-        self.fingerprint = source_fingerprint(job.spark, job.source_dir)
-        self.done = self.store.latest("stage") if reuse else {}
-        self.only = set(only) if only else None
-        self.computed: list[str] = []
-        self.reused: list[str] = []
-        self.frames: dict[str, DataFrame] = {}
-
-    def stage(self, name: str, make: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        if name in self.frames:
-            return self.frames[name]
-        prior = self.done.get(name)
-        if prior is not None and prior[1] == self.fingerprint:
-            self.reused.append(name)
-            df = self.store.read_path(prior[0])
-        else:
-            if self.only is not None and name not in self.only:
-                raise _StageSkipped(name)
-            path = self.store.write(f"build_{name}", make(), partition_by)
-            self.store.record("stage", {name: path}, self.fingerprint)
-            self.computed.append(name)
-            df = self.store.read_path(path)
-        self.frames[name] = df
-        return df
-
-    def run(self) -> dict[str, DataFrame]:
-        src = self.job.sources
-        s = self.stage
-        try:
-            dim_product = s("dim_product", lambda: wh.build_dim_product(src.products))
-            dim_store = s("dim_store", lambda: wh.build_dim_store(src.stores))
-            dim_date = s("dim_date", lambda: wh.build_dim_date(src.sales))
-            dim_depot = s("dim_depot", lambda: wh.build_dim_depot(src.depots))
-            crosswalk = s("crosswalk", lambda: wh.product_crosswalk(src.inv_products, dim_product))
-            stock = s("stock", lambda: wh.rekey_stock_products(src.stock, crosswalk))
-            dim_stock = s("dim_stock", lambda: wh.build_dim_stock(stock))
-            sales_depot = s("sales_depot", lambda: wh.attach_sales_depot(
-                wh.dedup_sales(wh.clean_sales(src.sales, src.products, src.stores)), dim_date, src.stores,
-                src.depots))
-            fact = s("fact_sales", lambda: wh.attach_stock(sales_depot, stock), ["month"])
-        except _StageSkipped:
-            return {}
-        return {"dim_product": dim_product, "dim_store": dim_store, "dim_date": dim_date,
-                "dim_depot": dim_depot, "dim_stock": dim_stock.select(*wh.build_dim_stock(stock).columns),
-                "fact_sales": fact.select(*wh.FACT_COLUMNS)}
-
-
 def _validate_and_publish(job: Job, staged: StagedBuild, tables: dict[str, DataFrame]) -> DataFrame:
+    """Count each table's violating rows; publish all six stored stages together only if there are none."""
     refs = validation.fact_references(tables)
     counts = []
     quarantine: dict[str, str] = {}
@@ -305,7 +232,7 @@ def _validate_and_publish(job: Job, staged: StagedBuild, tables: dict[str, DataF
     if quarantine:
         job.store.record("quarantine", quarantine, staged.fingerprint)
     if all(bad == 0 for _, _, bad in counts):
-        job.store.publish({name: staged.done[name][0] for name in WAREHOUSE_TABLES}, staged.fingerprint)
+        job.store.publish({name: staged.paths[name] for name in WAREHOUSE_TABLES}, staged.fingerprint)
     job.note("tables_published", int(all(bad == 0 for _, _, bad in counts)))
     job.save_notes()
     return job.spark.createDataFrame(counts, "table_name string, row_count bigint, violations bigint")
@@ -318,15 +245,14 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     six names are repointed together.  Violating rows go to quarantine tables.
     """
     job = Job(spark, source_dir, "build_warehouse")
-    staged = StagedBuild(job, reuse=False)
-    tables = staged.run()
-    staged.done = job.store.latest("stage")
-    return _validate_and_publish(job, staged, tables)
+    staged = StagedBuild(job.sources, job.store, job.fingerprint, reuse=False)
+    return _validate_and_publish(job, staged, staged.run().tables())
 
 
 def run_partial_build(spark: SparkSession, source_dir: str, stages: list[str]) -> list[str]:
     """Run only the named build stages (and record them); returns the stages computed."""
-    staged = StagedBuild(Job(spark, source_dir, "build_warehouse"), reuse=True, only=stages)
+    job = Job(spark, source_dir, "build_warehouse")
+    staged = StagedBuild(job.sources, job.store, job.fingerprint, reuse=True, only=stages)
     staged.run()
     return staged.computed
 
@@ -337,9 +263,8 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     Gives the same tables and result rows as one uninterrupted ``build_warehouse``.
     """
     job = Job(spark, source_dir, "resume_warehouse_build")
-    staged = StagedBuild(job, reuse=True)
-    tables = staged.run()
+    staged = StagedBuild(job.sources, job.store, job.fingerprint, reuse=True)
+    tables = staged.run().tables()
     job.note("stages_reused", len(staged.reused))
     job.note("stages_computed", len(staged.computed))
-    staged.done = job.store.latest("stage")
     return _validate_and_publish(job, staged, tables)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup_join
@@ -61,9 +61,13 @@ def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, Data
     out = df
     for i, key in enumerate((rules.key, *rules.extra_keys)):
         conds.append(_any([F.col(k).isNull() for k in key]))
-        # A key value held by more than one row marks every one of those rows.
-        out = out.withColumn(f"__n{i}", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-        conds.append(F.col(f"__n{i}") > 1)
+        # A key value held by more than one row marks every one of those rows.  The repeated
+        # values are found by a partially aggregated count and joined back, so a value held by
+        # millions of rows is never gathered into one task.
+        repeated = (df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+                    .withColumn(f"__rep{i}", F.lit(True)))
+        out = lookup_join(out, repeated, list(key), "left")
+        conds.append(F.col(f"__rep{i}").isNotNull())
     conds += [F.col(c).isNull() for c in rules.required]
     conds += [F.coalesce(F.char_length(F.col(c)) > w, F.lit(False)) for c, w in rules.text_widths]
     for col, parent in (references or {}).items():

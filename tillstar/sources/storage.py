@@ -30,6 +30,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("fingerprint", T.StringType()),
     T.StructField("seq", T.LongType()),
     T.StructField("committed_at", T.StringType()),
+    T.StructField("rows", T.LongType()),
 ])
 
 
@@ -106,12 +107,17 @@ class TableStore:
     def unname(self, name: str) -> None:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
-    def record(self, kind: str, entries: dict[str, str], fingerprint: str = "") -> None:
-        """Append manifest entries for several names in one commit (one Spark write)."""
+    def record(self, kind: str, entries: dict[str, str], fingerprint: str = "",
+               rows: dict[str, int] | None = None) -> None:
+        """Append manifest entries for several names in one commit (one Spark write).
+
+        ``rows`` optionally records a row count per name.
+        """
         seq = time.time_ns()
         now = datetime.now(timezone.utc).isoformat()
-        rows = [(kind, n, p, fingerprint, seq, now) for n, p in entries.items()]
-        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
+        counts = rows or {}
+        data = [(kind, n, p, fingerprint, seq, now, counts.get(n)) for n, p in entries.items()]
+        (self.spark.createDataFrame(data, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_manifest"))
 
     def manifest(self) -> DataFrame:
@@ -120,12 +126,20 @@ class TableStore:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
-    def latest(self, kind: str) -> dict[str, tuple[str, str]]:
-        """For each name of ``kind``: its latest recorded (path, fingerprint)."""
-        rows = (self.manifest().where(F.col("kind") == kind)
-                .groupBy("name").agg(F.max_by(F.struct("path", "fingerprint"), "seq").alias("e"))
-                .select("name", "e.path", "e.fingerprint").collect())
-        return {r["name"]: (r["path"], r["fingerprint"]) for r in rows}
+    def _latest_entries(self, kind: str, fingerprint: str | None):
+        entries = self.manifest().where(F.col("kind") == kind)
+        if fingerprint is not None:
+            entries = entries.where(F.col("fingerprint") == fingerprint)
+        return (entries.groupBy("name").agg(F.max_by(F.struct("path", "fingerprint", "rows"), "seq").alias("e"))
+                .select("name", "e.path", "e.fingerprint", "e.rows").collect())
+
+    def latest(self, kind: str, fingerprint: str | None = None) -> dict[str, tuple[str, str]]:
+        """For each name of ``kind`` (recorded with ``fingerprint``, if given): its latest (path, fingerprint)."""
+        return {r["name"]: (r["path"], r["fingerprint"]) for r in self._latest_entries(kind, fingerprint)}
+
+    def latest_rows(self, kind: str, fingerprint: str | None = None) -> dict[str, int | None]:
+        """For each name of ``kind``: the row count of its latest entry."""
+        return {r["name"]: r["rows"] for r in self._latest_entries(kind, fingerprint)}
 
     def publish(self, entries: dict[str, str], fingerprint: str = "") -> None:
         """Record ``entries`` as the current tables together, then repoint each name."""

@@ -39,6 +39,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str, *, verify: bool
     return spark.read.schema(declared).parquet(path)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over every core when its scan yields fewer splits than cores.
+
+    A table stored as a few large row groups is read by as many tasks as it
+    has row groups; spreading it once lets every later step use the whole
+    cluster.  Hashing on the id keeps the split deterministic on retry.  A
+    table already read in at least one split per core is returned unchanged,
+    so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The raw tables of both operational systems."""
@@ -55,5 +70,5 @@ def read_sources(spark: SparkSession, source_dir: str, *, verify: bool = False)
     def r(name: str) -> DataFrame:
         return read_table(spark, source_dir, name, verify=verify)
 
-    return Sources(products=r("src_products"), stores=r("src_stores"), sales=r("src_sales"),
+    return Sources(products=r("src_products"), stores=r("src_stores"), sales=spread(r("src_sales"), "sale_id"),
                    inv_products=r("inv_products"), depots=r("inv_depots"), stock=r("inv_stock"))
