@@ -534,3 +534,36 @@ SELECT s.sale_date, coalesce(t.canonical_id, s.store_id) AS store_id,
 FROM src_sales s LEFT JOIN store_ids t ON s.store_id = t.store_id
 GROUP BY 1, 2
 """)
+
+
+# Rows of a table failing any check, each row once: null or repeated key, null required column,
+# text over 255 characters, and for the fact a non-null reference its dimension does not hold.
+def _violations(table: str, key: str, required: list[str], texts: list[str], extra: str = "") -> str:
+    checks = [f"t.{key} IS NULL", f"t.{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"]
+    checks += [f"t.{c} IS NULL" for c in required]
+    checks += [f"coalesce(length(t.{c}) > 255, false)" for c in texts]
+    if extra:
+        checks.append(extra)
+    return (f"SELECT '{table}' AS table_name, count(*) AS row_count, "
+            f"count(*) FILTER (WHERE {' OR '.join(checks)}) AS violations FROM {table} t")
+
+
+_FACT_REFERENCES = " OR ".join(
+    f"(t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{col} = t.{col}))"
+    for col, dim in [("product_id", "dim_product"), ("store_id", "dim_store"), ("date_id", "dim_date"),
+                     ("depot_id", "dim_depot"), ("stock_id", "dim_stock")])
+
+BUILD_WAREHOUSE_SQL = _with(_FACT + """,
+dim_depot AS (SELECT depot_id, location FROM inv_depots),
+dim_stock AS (SELECT stock_id FROM stock),
+fact_sales AS (SELECT * FROM fact)""", "\nUNION ALL\n".join([
+    _violations("dim_product", "product_id", ["product_name", "price"], ["product_name", "manufacturer", "category"]),
+    _violations("dim_store", "store_id", ["store_name", "location"], ["store_name", "location"]),
+    _violations("dim_date", "date_id", ["sale_date"], [],
+                "(t.date_id, t.month) IN (SELECT (date_id, month) FROM dim_date GROUP BY 1 HAVING count(*) > 1)"),
+    _violations("dim_depot", "depot_id", ["location"], ["location"]),
+    _violations("dim_stock", "stock_id", [], []),
+    _violations("fact_sales", "sale_id", ["quantity", "amount", "date_id"], [], _FACT_REFERENCES),
+]))
+
+RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
