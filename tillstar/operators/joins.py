@@ -33,10 +33,14 @@ def broadcast_limit(df: DataFrame, default: int = DEFAULT_BROADCAST_ROWS) -> int
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has at most ``rows`` rows; stops counting after ``rows + 1``."""
+    """True when ``df`` has at most ``rows`` rows.
+
+    A plain count: every task sends one partial count.  (A ``limit(rows + 1)``
+    would gather up to ``rows`` rows from every partition into a single task.)
+    """
     if rows < 0:
         return False
-    return df.limit(rows + 1).count() <= rows
+    return df.count() <= rows
 
 
 def _key_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]],
