@@ -47,7 +47,7 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
     return (fact.where(F.col("date_id").isNotNull()).groupBy("month")
             .agg(F.sum("quantity").cast("long").alias("total_amount_sold"),
                  F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
-            .orderBy("month"))
+            .orderBy(F.asc_nulls_last("month")))
 
 
 def monthly_totals_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def best_sellers(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, d
             .agg(F.sum("q").cast("long").alias("total_quantity_sold"))
             .select("product_id", "product_name", "total_quantity_sold", "store_name", "location",
                     F.col("year").cast("int").alias("year"))
-            .orderBy(F.desc("total_quantity_sold"), "product_id", "store_name", "location"))
+            .orderBy(F.desc_nulls_first("total_quantity_sold"), F.asc_nulls_last("product_id"),
+                     F.asc_nulls_last("store_name"), F.asc_nulls_last("location")))
 
 
 def low_stock(fact: DataFrame, dim_stock: DataFrame, dim_product: DataFrame, dim_depot: DataFrame,

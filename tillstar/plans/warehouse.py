@@ -65,6 +65,18 @@ def build_dim_depot(depots: DataFrame) -> DataFrame:
     return depots.select("depot_id", "location")
 
 
+def depots_from_stores(stores: DataFrame) -> DataFrame:
+    """One depot per distinct outlet town, numbered 1, 2, ... in town order.
+
+    For setting up an inventory system that has no depot list yet.  Only the
+    distinct towns (a few hundred, bounded by geography) reach the single
+    ordered window that numbers them.
+    """
+    towns = stores.where(F.col("location").isNotNull()).select("location").distinct()
+    numbered = towns.withColumn("depot_id", F.row_number().over(Window.orderBy("location")).cast("long"))
+    return numbered.select("depot_id", "location")
+
+
 # Sales ---------------------------------------------------------------------------------
 
 def rekey_sales_products(sales: DataFrame, products: DataFrame, pick: str = "min") -> DataFrame:
