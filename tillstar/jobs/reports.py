@@ -125,3 +125,21 @@ def materialize_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly totals report as a table and serve it from storage."""
     job = Job(spark, source_dir, "materialize_report")
     return job.store.replace("report_monthly_totals", rp.monthly_totals(job.build.fact)).orderBy("month")
+
+
+def stock_expiry_by_depot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock batches, products and units per depot town and month of expiry, to plan clearance."""
+    b = Job(spark, source_dir, "stock_expiry_by_depot").build
+    return rp.stock_expiry_by_depot(b.stock, b.dim_depot)
+
+
+def depot_sell_through(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per depot town and product against units on hand, ranked within each town."""
+    b = Job(spark, source_dir, "depot_sell_through").build
+    return rp.depot_sell_through(b.sales_depot, b.stock, b.dim_depot)
+
+
+def discount_band_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and amount per chain and discount band."""
+    b = Job(spark, source_dir, "discount_band_totals").build
+    return rp.discount_band_totals(b.sales_depot, b.dim_store)

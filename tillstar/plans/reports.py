@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions import ensure_suffix, mean_half_up
+from tillstar.functions import ensure_suffix, mean_half_up, parse_stock_date
 from tillstar.operators.joins import lookup_join, small_join
 
 MONEY_SUM = "decimal(28,2)"
@@ -200,3 +200,56 @@ def star_join_sales(fact: DataFrame, dim_product: DataFrame, dim_store: DataFram
     return d.select("sale_id", "stock_id", "product_id", "product_name", "category", "store_id", "store_name",
                     "location", "sale_date", "year", F.col("date_month").alias("month"), "quantity", "amount",
                     "discount_pct")
+
+
+# Stock and discount views --------------------------------------------------------------------
+
+def stock_expiry_by_depot(stock: DataFrame, dim_depot: DataFrame) -> DataFrame:
+    """Stock batches per depot town and month of expiry: ``location, expiry_month, batches, products, units``.
+
+    ``stock`` holds stock rows with warehouse product ids and raw date texts;
+    ``expiry_month`` is the first day of the expiry month (null when the text
+    is not a date).  Units sum the non-null ``available_qty``.
+    """
+    dated = stock.select("depot_id", "product_id", "available_qty",
+                         F.trunc(parse_stock_date("expires_on"), "month").alias("expiry_month"))
+    per_depot = (dated.groupBy("depot_id", "expiry_month")
+                 .agg(F.count(F.lit(1)).alias("batches"), F.count_distinct("product_id").alias("products"),
+                      F.sum("available_qty").cast("long").alias("units")))
+    placed = small_join(per_depot, dim_depot.select("depot_id", "location"), ["depot_id"], "inner")
+    return placed.select("location", "expiry_month", "batches", "products", "units")
+
+
+def depot_sell_through(sales_depot: DataFrame, stock: DataFrame, dim_depot: DataFrame) -> DataFrame:
+    """Units sold per depot town and product against units on hand, ranked within each town.
+
+    ``location, product_id, units_sold, units_on_hand, sell_rank``: sales are
+    the deduplicated sales placed in the depot (each counted once, whatever
+    its stock rows); units on hand sum that product's stock rows in the depot
+    (null when it holds none).  Rank 1 sold most; ties go to the lower product id.
+    """
+    sold = (sales_depot.where(F.col("product_id").isNotNull())
+            .groupBy("depot_id", "product_id").agg(F.sum("quantity").cast("long").alias("units_sold")))
+    on_hand = (stock.where(F.col("product_id").isNotNull() & F.col("depot_id").isNotNull())
+               .groupBy("depot_id", "product_id").agg(F.sum("available_qty").cast("long").alias("units_on_hand")))
+    both = lookup_join(sold, on_hand, ["depot_id", "product_id"], "left")
+    placed = small_join(both, dim_depot.select("depot_id", "location"), ["depot_id"], "inner")
+    rank = F.row_number().over(Window.partitionBy("location").orderBy(F.desc_nulls_first("units_sold"),
+                                                                      F.asc("product_id")))
+    return placed.select("location", "product_id", "units_sold", "units_on_hand", rank.cast("int").alias("sell_rank"))
+
+
+def discount_band(pct: Column) -> Column:
+    """``unknown`` (no parsable discount), ``none`` (0 or less), ``1-10``, ``11-25`` or ``over 25``."""
+    return (F.when(pct.isNull(), "unknown").when(pct <= 0, "none").when(pct <= 10, "1-10")
+            .when(pct <= 25, "11-25").otherwise("over 25"))
+
+
+def discount_band_totals(sales_depot: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Sales, units and amount per chain and discount band, over the deduplicated depot-placed sales."""
+    per_store = (sales_depot.groupBy("store_id", discount_band(F.col("discount_pct")).alias("band"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"), F.sum("amount").alias("a")))
+    named = small_join(per_store, dim_store.select("store_id", "store_name"), ["store_id"], "inner")
+    return (named.groupBy("store_name", "band")
+            .agg(F.sum("n").cast("long").alias("sales"), F.sum("q").cast("long").alias("units"),
+                 F.sum("a").cast(MONEY_SUM).alias("amount")))

@@ -567,3 +567,50 @@ fact_sales AS (SELECT * FROM fact)""", "\nUNION ALL\n".join([
 ]))
 
 RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
+
+# The default statement of sql_over_warehouse_views (year 2022), over the same tables.
+SQL_OVER_WAREHOUSE_VIEWS_SQL = _with(_FACT, """
+SELECT s.store_name, d.month, count(*) AS sales, sum(f.amount) AS amount
+FROM fact f
+JOIN dim_store s ON f.store_id = s.store_id
+JOIN dim_date d ON f.date_id = d.date_id
+WHERE d.year = 2022
+GROUP BY s.store_name, d.month
+""")
+
+# Stock and discount views.
+STOCK_EXPIRY_BY_DEPOT_SQL = _with(_DIMS, f"""
+SELECT d.location, CAST(date_trunc('month', {STOCK_DATE.format(c='s.expires_on')}) AS DATE) AS expiry_month,
+       count(*) AS batches, count(DISTINCT s.product_id) AS products,
+       CAST(sum(s.available_qty) AS BIGINT) AS units
+FROM stock s JOIN inv_depots d ON s.depot_id = d.depot_id
+GROUP BY s.depot_id, d.location, 2
+""")
+
+DEPOT_SELL_THROUGH_SQL = _with(_FACT + """,
+sold AS (
+  SELECT depot_id, product_id, CAST(sum(quantity) AS BIGINT) AS units_sold
+  FROM sales_depot WHERE product_id IS NOT NULL GROUP BY 1, 2
+),
+on_hand AS (
+  SELECT depot_id, product_id, CAST(sum(available_qty) AS BIGINT) AS units_on_hand
+  FROM stock WHERE product_id IS NOT NULL AND depot_id IS NOT NULL GROUP BY 1, 2
+)""", """
+SELECT d.location, s.product_id, s.units_sold, o.units_on_hand,
+       CAST(row_number() OVER (PARTITION BY d.location ORDER BY s.units_sold DESC NULLS FIRST, s.product_id)
+            AS INTEGER) AS sell_rank
+FROM sold s
+LEFT JOIN on_hand o ON s.depot_id = o.depot_id AND s.product_id = o.product_id
+JOIN inv_depots d ON s.depot_id = d.depot_id
+""")
+
+DISCOUNT_BAND_TOTALS_SQL = _with(_FACT, """
+SELECT st.store_name,
+       CASE WHEN p.discount_pct IS NULL THEN 'unknown' WHEN p.discount_pct <= 0 THEN 'none'
+            WHEN p.discount_pct <= 10 THEN '1-10' WHEN p.discount_pct <= 25 THEN '11-25'
+            ELSE 'over 25' END AS band,
+       count(*) AS sales, CAST(sum(p.quantity) AS BIGINT) AS units,
+       CAST(sum(p.amount) AS DECIMAL(28,2)) AS amount
+FROM sales_depot p JOIN dim_store st ON p.store_id = st.store_id
+GROUP BY 1, 2
+""")
