@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from tillstar.jobs import audits, reports, storage, warehouse
 from tillstar.plans import sql_equivalents as sql
 

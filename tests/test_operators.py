@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from support import as_bag
 from tillstar.operators.dedup import UNDATED_KEY, keep_lowest
 from tillstar.operators.joins import hot_keys, lookup_join
 from tillstar.operators.merge import admit_new, apply_merge, merge_lowest

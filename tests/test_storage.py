@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from support import as_bag
 from tillstar.jobs import storage, warehouse
 from tillstar.jobs.context import Job
 from tillstar.sources.connectors import NoSourceAvailable, folder_failover_scan

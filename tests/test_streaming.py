@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from support import as_bag
 from tillstar.operators.dedup import UNDATED_KEY, keep_lowest
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import SRC_PRODUCTS, SRC_SALES, SRC_STORES
