@@ -12,10 +12,10 @@ uncommitted temporary files that readers ignore, so every row is stored
 exactly once without deleting anything.
 
 * ``validate_sales``: accepted and quarantined rows, each with a reason.
-* ``dedup_sales``: clean, rekey and deduplicate; a batch's new survivors are
-  appended, so the output always equals the batch dedup of what has arrived
-  (sales arrive in ``sale_id`` order, so a later repeat never beats an
-  emitted survivor).
+* ``dedup_sales``: clean, rekey and deduplicate with Spark's state store (one
+  survivor per group); a batch's new survivors are appended, so the output
+  always equals the batch dedup of what has arrived (sales arrive in
+  ``sale_id`` order, so a later repeat never beats an emitted survivor).
 * ``monthly_totals``: totals of the deduplicated sales per month, updated
   from each batch's new survivors.
 * ``daily_store_totals``: Spark's own stateful aggregation per day and outlet
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions import to_money
-from tillstar.operators.dedup import UNDATED_KEY, keep_lowest
+from tillstar.operators.dedup import UNDATED_KEY
 from tillstar.operators.joins import lookup_join
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import SRC_SALES
@@ -140,36 +140,54 @@ def validate_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, ou
 
 # Deduplication and totals ----------------------------------------------------------------------
 
-def _new_survivors(batch: DataFrame, products: DataFrame, stores: DataFrame, emitted: BatchLog,
-                   batch_id: int) -> DataFrame:
-    """This batch's cleaned sales that start a group no earlier batch emitted (lowest id per group)."""
-    best = keep_lowest(wh.clean_sales(batch, products, stores), UNDATED_KEY)
-    earlier = emitted.before(batch_id, best).select(*UNDATED_KEY)
-    return lookup_join(best, earlier, UNDATED_KEY, "left_anti", null_safe=True)
+def survivors(stream: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Streaming survivors: per group of equal sales, the lowest-id cleaned sale seen so far.
+
+    Spark's state store keeps one survivor per group.  ``__arrived`` is the
+    micro-batch timestamp (fixed for a batch, restored from the offset log on
+    replay); ``__touched`` is the timestamp of the latest batch that touched
+    the group, so a survivor is new in a batch exactly when the two are equal.
+    """
+    clean = wh.clean_sales(stream, products, stores).withColumn("__arrived", F.current_timestamp())
+    carried = [c for c in clean.columns if c not in UNDATED_KEY]
+    return (clean.groupBy(*UNDATED_KEY)
+            .agg(F.min_by(F.struct(*carried), "sale_id").alias("__s"), F.max("__arrived").alias("__touched")))
+
+
+def new_survivors(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """From one micro-batch of changed groups, the survivors that arrived in that batch."""
+    fresh = changed.where(F.col("__s.__arrived") == F.col("__touched"))
+    return fresh.select(*[F.col(c) if c in UNDATED_KEY else F.col(f"__s.{c}").alias(c) for c in columns])
 
 
 def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_dir: str,
                 checkpoint: str, monthly: bool = False) -> tuple[BatchLog, BatchLog | None]:
     """Append each batch's new deduplicated sales to ``<out_dir>/sales``.
 
+    Sales arrive in ``sale_id`` order, so a group's first survivor is final:
+    each batch appends the groups it starts, and a later repeat only touches
+    state.  The work per batch grows with the batch, not with the history.
     With ``monthly``, ``<out_dir>/monthly_totals`` also receives, per batch,
     the new totals of the months that batch changed.
     """
     spark = stream.sparkSession
     emitted = BatchLog(spark, f"{out_dir}/sales")
     totals = BatchLog(spark, f"{out_dir}/monthly_totals") if monthly else None
+    columns = wh.clean_sales(stream, products, stores).columns
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(changed: DataFrame, batch_id: int) -> None:
         if emitted.committed(batch_id) and (totals is None or totals.committed(batch_id)):
             return
-        emitted.write(_new_survivors(batch, products, stores, emitted, batch_id), batch_id)
+        emitted.write(new_survivors(changed, columns), batch_id)
         new = emitted.read().where(F.col("batch_id") == batch_id).drop("batch_id")
         if totals is not None:
             delta = month_totals(new)
             before = totals.latest(["month"], schema_of=delta, below=batch_id)
             totals.write(add_totals(before, delta), batch_id)
 
-    run_until_caught_up(stream, handle, checkpoint, "dedup_sales")
+    query = (survivors(stream, products, stores).writeStream.queryName("dedup_sales").outputMode("update")
+             .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
+    query.awaitTermination()
     return emitted, totals
 
 
