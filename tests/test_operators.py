@@ -100,3 +100,23 @@ def test_admit_new_counts_earlier_batch_rows(spark):
     admitted = admit_new(existing, batch, ["store_name", "location"], "store_id")
     assert sorted(map(tuple, admitted.collect())) == [(3, "B", "Y"), (4, "B", "y")]
     assert admit_new(existing.unionByName(admitted), batch, ["store_name", "location"], "store_id").count() == 0
+
+
+def test_late_sales_match_brute_force_with_many_blocks(spark):
+    import datetime as dt
+    import random
+
+    from tillstar.plans.audits import late_sales
+
+    rng = random.Random(5)
+    ids = rng.sample(range(1, 400_000), 3000)  # sparse ids, arriving in id order
+    rows = [(i, dt.date(2022, 1, 1) + dt.timedelta(days=rng.randrange(0, 300))) for i in sorted(ids)]
+    df = spark.createDataFrame(rows, "sale_id long, sale_date date")
+    latest, want = None, {}
+    for sale_id, day in rows:  # brute force: latest date among all earlier ids
+        if latest is not None and (latest - day).days >= 1:
+            want[sale_id] = (latest - day).days
+        latest = day if latest is None else max(latest, day)
+    for block_rows in (7, 1000, 2_000_000):  # thousands of blocks and several groups of blocks, then one block
+        got = {r["sale_id"]: r["lag_days"] for r in late_sales(df, rows_per_block=block_rows).collect()}
+        assert got == want

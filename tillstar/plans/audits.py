@@ -251,6 +251,10 @@ def town_coverage(dedup: DataFrame, dim_store: DataFrame, stores: DataFrame, dep
 
 # Arrival order ----------------------------------------------------------------------------
 
+# Blocks per group when carrying the running maximum across blocks.
+BLOCK_FANOUT = 4096
+
+
 def late_sales(sales: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
     """Sales recorded after later-dated sales had arrived: ``sale_id, sale_date, lag_days``.
 
@@ -259,7 +263,9 @@ def late_sales(sales: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
     running maximum is computed without a global sort: ids are cut into
     equal-width blocks (at most ``rows_per_block`` rows each, since ids are
     unique), each block is ordered within its own task, and the maxima of all
-    earlier blocks come from a small per-block table.
+    earlier blocks come from a small per-block table, itself carried forward
+    within groups of blocks and then across group maxima, so no ordered
+    window ever holds more than one row per group of 4,096 blocks.
     """
     bounds = sales.agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi"),
                        F.count(F.lit(1)).alias("n")).first()
@@ -269,10 +275,17 @@ def late_sales(sales: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
     width = max(1, min(int(rows_per_block), hi - lo + 1))
     blocked = sales.select("sale_id", "sale_date",
                            F.floor((F.col("sale_id") - F.lit(lo)) / F.lit(width)).cast("long").alias("block"))
-    # Latest date of each block, then of all blocks before it (one row per block).
-    block_max = blocked.groupBy("block").agg(F.max("sale_date").alias("block_max"))
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.select("block", F.max("block_max").over(before).alias("prior_max"))
+    # Latest date of each block, then of all blocks before it (one row per block), in two levels:
+    # within groups of BLOCK_FANOUT blocks, and across the (far fewer) group maxima.
+    block_max = (blocked.groupBy("block").agg(F.max("sale_date").alias("block_max"))
+                 .withColumn("group", F.floor(F.col("block") / BLOCK_FANOUT)))
+    earlier = Window.partitionBy("group").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = block_max.withColumn("in_group_max", F.max("block_max").over(earlier))
+    group_max = block_max.groupBy("group").agg(F.max("block_max").alias("group_max"))
+    earlier_groups = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    group_prior = group_max.select("group", F.max("group_max").over(earlier_groups).alias("groups_max"))
+    prior = in_group.join(group_prior, "group").select(
+        "block", F.greatest(F.col("in_group_max"), F.col("groups_max")).alias("prior_max"))
     within = Window.partitionBy("block").orderBy("sale_id").rowsBetween(Window.unboundedPreceding, -1)
     running = blocked.withColumn("run_max", F.max("sale_date").over(within))
     joined = small_join(running, prior, ["block"], "left", max_rows=max(n // width + 2, 1_000_000))
