@@ -202,11 +202,8 @@ def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         job.note("deduplicated_sales", w.counts["deduplicated_sales"])
     job.note("sales_with_depot", w.sales_depot.count())
     job.note("fact_rows", fact.count())
-    job.note("repeated_sale_ids", check_unique(fact, ["sale_id"], "fact_sales.sale_id").count())
-    refs = validation.fact_references(w.tables())
-    for col, parent in refs.items():
-        missing = validation.flag_violations(fact.select(col), validation.TableRules((col,)), {col: parent})
-        job.note(f"unknown_{col}", missing.where(F.col(col).isNotNull() & F.col("violation")).count())
+    for name, value in validation.fact_problem_counts(fact, validation.fact_references(w.tables())).items():
+        job.note(name, value)
     job.save_notes()
     return fact
 

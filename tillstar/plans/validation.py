@@ -88,3 +88,22 @@ def count_violations(flagged: DataFrame) -> tuple[int, int]:
     """(rows, rows with a violation) in one aggregation."""
     r = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("violation"), 1)).alias("v")).first()
     return int(r["n"]), int(r["v"])
+
+
+def fact_problem_counts(fact: DataFrame, references: dict[str, DataFrame]) -> dict[str, int]:
+    """In one aggregation: rows whose sale_id repeats, and per reference the non-null values its dimension lacks.
+
+    Keys: ``repeated_sale_id_rows`` and ``unknown_<column>`` for each referenced column.
+    """
+    out = fact
+    repeated = (fact.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
+                .withColumn("__rep", F.lit(True)))
+    out = lookup_join(out, repeated, ["sale_id"], "left")
+    counts = [F.count(F.when(F.col("__rep").isNotNull(), 1)).alias("repeated_sale_id_rows")]
+    for col, parent in references.items():
+        marker = f"__ok_{col}"
+        keys = parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(marker, F.lit(True))
+        out = lookup_join(out, keys, [col], "left")
+        counts.append(F.count(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), 1)).alias(f"unknown_{col}"))
+    row = out.agg(*counts).first()
+    return {name: int(row[name]) for name in row.asDict()}
