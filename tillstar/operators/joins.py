@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import checkpoint_root
+
 # Largest lookup, in rows, that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 # A key is hot when it holds at least this share of the fact's rows ...
@@ -32,6 +34,20 @@ def broadcast_limit(df: DataFrame, default: int = DEFAULT_BROADCAST_ROWS) -> int
     return int(value) if value is not None else default
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the shared checkpoint folder, its lineage cut.
+
+    For small intermediate sets (hot keys, repeated keys) that a plan uses more
+    than once: later uses read the stored rows instead of recomputing them from
+    the fact.  Uses the session's checkpoint folder, setting it from
+    ``spark.checkpoint.dir`` only where the context has none.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession) + "/rdd")
+    return df.checkpoint(eager=True)
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows.
 
@@ -104,7 +120,7 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "l
     if has_at_most(lookup, limit):
         return keyed_join(fact, lookup, on, how, null_safe=null_safe, broadcast_right=True)
 
-    hot = hot_keys(fact, on, fraction=hot_fraction, min_rows=hot_min_rows)
+    hot = computed_once(hot_keys(fact, on, fraction=hot_fraction, min_rows=hot_min_rows))
     hot_lookup = keyed_join(lookup, hot, on, "left_semi", null_safe=False, broadcast_right=True)
     # The hot keys are at most 1/hot_fraction, and their lookup rows are checked too.
     if not has_at_most(hot_lookup, max(limit, int(1 / hot_fraction))):

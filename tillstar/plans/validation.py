@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import computed_once, lookup_join
 from tillstar.schemas import NAME_WIDTH
 
 
@@ -64,8 +64,8 @@ def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, Data
         # A key value held by more than one row marks every one of those rows.  The repeated
         # values are found by a partially aggregated count and joined back, so a value held by
         # millions of rows is never gathered into one task.
-        repeated = (df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-                    .withColumn(f"__rep{i}", F.lit(True)))
+        repeated = computed_once(df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+                                 .withColumn(f"__rep{i}", F.lit(True)))
         out = lookup_join(out, repeated, list(key), "left")
         conds.append(F.col(f"__rep{i}").isNotNull())
     conds += [F.col(c).isNull() for c in rules.required]
@@ -96,8 +96,8 @@ def fact_problem_counts(fact: DataFrame, references: dict[str, DataFrame]) -> di
     Keys: ``repeated_sale_id_rows`` and ``unknown_<column>`` for each referenced column.
     """
     out = fact
-    repeated = (fact.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
-                .withColumn("__rep", F.lit(True)))
+    repeated = computed_once(fact.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
+                             .withColumn("__rep", F.lit(True)))
     out = lookup_join(out, repeated, ["sale_id"], "left")
     counts = [F.count(F.when(F.col("__rep").isNotNull(), 1)).alias("repeated_sale_id_rows")]
     for col, parent in references.items():

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import computed_once, lookup_join
 from tillstar.schemas import DISCOUNT_WIDTH, NAME_WIDTH, STOCK_DATE_WIDTH
 from tillstar.sources.storage import TableStore
 from tillstar.sources.tables import read_table
@@ -75,7 +75,8 @@ def flag_rows(df: DataFrame, rules: SourceRules, parents: dict[str, DataFrame])
     for c in rules.required:
         checks.append(F.when(F.col(c).isNull(), F.lit(f"null {c}")))
     marker = "__repeated"
-    out = lookup_join(out, repeated_keys(df, rules.key).withColumn(marker, F.lit(True)), [rules.key], "left")
+    repeated = computed_once(repeated_keys(df, rules.key).withColumn(marker, F.lit(True)))
+    out = lookup_join(out, repeated, [rules.key], "left")
     checks.append(F.when(F.col(marker).isNotNull(), F.lit(f"repeated {rules.key}")))
     for c, width in rules.text_widths:
         checks.append(F.when(F.char_length(F.col(c)) > width, F.lit(f"{c} longer than {width}")))
