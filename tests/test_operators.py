@@ -120,3 +120,12 @@ def test_late_sales_match_brute_force_with_many_blocks(spark):
     for block_rows in (7, 1000, 2_000_000):  # thousands of blocks and several groups of blocks, then one block
         got = {r["sale_id"]: r["lag_days"] for r in late_sales(df, rows_per_block=block_rows).collect()}
         assert got == want
+
+
+def test_keys_over_half_a_partition_share_are_hot(spark):
+    # 2,000 rows over 8 shuffle partitions: keys with at least 125 rows are hot, even under 10% of all rows.
+    rows = [(i, 1 if i < 150 else 2 if i < 250 else 3 + i % 200) for i in range(2000)]
+    fact = spark.createDataFrame(rows, "id long, k long")
+    hot = {r["k"] for r in hot_keys(fact, ["k"], fraction=0.1, min_rows=10).collect()}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert hot == {1}

@@ -89,15 +89,22 @@ def keyed_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inn
 
 def hot_keys(fact: DataFrame, on: list[str], *, fraction: float = DEFAULT_HOT_FRACTION,
              min_rows: int = DEFAULT_HOT_MIN_ROWS, total: int | None = None) -> DataFrame:
-    """Keys of ``fact`` holding at least ``max(min_rows, fraction * total)`` rows.
-
-    At most ``1 / fraction`` keys qualify, so the result is safe to broadcast.
-    Counting uses partial aggregation, so a hot key costs no skewed task here.
-    Null keys are never hot: they match nothing in an equi-join.
+    """Keys of ``fact`` holding more rows than one shuffle task should receive.
+
+    A key is hot when it holds at least ``min_rows`` rows and either a
+    ``fraction`` of all rows or half of a shuffle partition's average share
+    (``total / (2 * spark.sql.shuffle.partitions)``): on a large input even a
+    key with a small share, such as one product in one depot, would otherwise
+    land whole in one task.  At most ``max(1 / fraction, 2 * partitions)``
+    keys qualify, so the result is safe to broadcast.  Counting uses partial
+    aggregation, so a hot key costs no skewed task here.  Null keys are never
+    hot: they match nothing in an equi-join.
     """
     if total is None:
         total = fact.count()
-    threshold = max(int(min_rows), int(fraction * total), 1)
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    share = min(int(fraction * total), total // (2 * max(partitions, 1)))
+    threshold = max(int(min_rows), share, 1)
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])
     return (fact.where(not_null).groupBy(*on).count()
             .where(F.col("count") >= threshold).select(*on))
@@ -122,8 +129,8 @@ def lookup_join(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "l
 
     hot = computed_once(hot_keys(fact, on, fraction=hot_fraction, min_rows=hot_min_rows))
     hot_lookup = keyed_join(lookup, hot, on, "left_semi", null_safe=False, broadcast_right=True)
-    # The hot keys are at most 1/hot_fraction, and their lookup rows are checked too.
-    if not has_at_most(hot_lookup, max(limit, int(1 / hot_fraction))):
+    # The hot keys are few (see hot_keys), and their lookup rows are checked too.
+    if not has_at_most(hot_lookup, limit):
         return keyed_join(fact, lookup, on, how, null_safe=null_safe)
     fact_hot = keyed_join(fact, hot, on, "left_semi", broadcast_right=True)
     fact_cold = keyed_join(fact, hot, on, "left_anti", broadcast_right=True)
