@@ -1,11 +1,9 @@
 """The warehouse build: from the two raw source systems to six star-schema tables.
 
 Every step is a pure ``DataFrame -> DataFrame`` function, so Catalyst sees each
-plan whole.  ``Build`` strings them together and, given a staging folder,
-writes the two large intermediates (deduplicated sales with their depots, and
-the fact) as Parquet and reads them back: later steps then start from a short
-lineage that survives executor loss, and counting hot keys costs one columnar
-scan instead of a recomputation.
+plan whole.  ``Build`` strings them together as one lazy plan; the staged
+build (``tillstar.plans.staged``) runs the same steps as stored stages, so
+later steps start from a short lineage that survives executor loss.
 
 Plan shape for the fact (``explain`` it with ``Build(...).fact``):
 
@@ -189,15 +187,13 @@ def attach_stock(sales_depot: DataFrame, stock: DataFrame) -> DataFrame:
 
 @dataclass
 class Build:
-    """All warehouse frames for one set of sources, computed lazily and at most once.
+    """All warehouse frames for one set of sources as one lazy plan, each built at most once.
 
-    With ``stage_dir`` (a folder that does not exist yet) the deduplicated
-    sales with depots and the fact are written there as Parquet and read back;
-    without it everything stays lazy.
+    Jobs that need stored tables use the staged build (``tillstar.plans.staged``);
+    this form serves jobs that look at one intermediate step.
     """
 
     sources: Sources
-    stage_dir: str | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
     def _get(self, name: str, make):
@@ -205,16 +201,6 @@ class Build:
             self._cache[name] = make()
         return self._cache[name]
 
-    def _stage(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        if not self.stage_dir:
-            return df
-        path = f"{self.stage_dir}/{name}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return df.sparkSession.read.parquet(path).select(*df.columns)
-
     @property
     def dim_product(self) -> DataFrame:
         return self._get("dim_product", lambda: build_dim_product(self.sources.products))
@@ -243,8 +229,8 @@ class Build:
     @property
     def sales_depot(self) -> DataFrame:
         s = self.sources
-        return self._get("sales_depot", lambda: self._stage(
-            "sales_depot", attach_sales_depot(self.dedup_sales, self.dim_date, s.stores, s.depots)))
+        return self._get("sales_depot", lambda: attach_sales_depot(self.dedup_sales, self.dim_date, s.stores,
+                                                                   s.depots))
 
     @property
     def crosswalk(self) -> DataFrame:
@@ -261,8 +247,7 @@ class Build:
 
     @property
     def fact(self) -> DataFrame:
-        return self._get("fact", lambda: self._stage(
-            "fact_sales", attach_stock(self.sales_depot, self.stock), ["month"]))
+        return self._get("fact", lambda: attach_stock(self.sales_depot, self.stock))
 
     def tables(self) -> dict[str, DataFrame]:
         return {"dim_product": self.dim_product, "dim_store": self.dim_store, "dim_date": self.dim_date,

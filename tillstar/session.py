@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,7 +69,3 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder for tables derived from ``source_dir``: ``<checkpoint>/tillstar/<source>/<parts>``."""
     return "/".join([checkpoint_root(spark), "tillstar", source_key(source_dir), *parts])
 
-
-def run_dir(spark: SparkSession, source_dir: str, job: str) -> str:
-    """A fresh folder for one run of ``job``: staging data that the run removes itself."""
-    return work_dir(spark, source_dir, "runs", f"{job}-{uuid.uuid4().hex[:12]}")
