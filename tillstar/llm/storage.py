@@ -1,0 +1,27 @@
+"""Intermediate results in the folder that all executors share."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``; a local session without it gets a temporary folder."""
+    set_dir = spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if set_dir:
+        return folder or set_dir
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tillstar-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def kept(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and stored in the shared folder, so that a lost executor doesn't lose them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
