@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import language, near_copies, token_files, vector_search
+from tillstar.llm import language, near_copies, passages, strings, token_files, vector_search
 from tillstar.llm.decontamination import find_items
 from tillstar.llm.mixing import plan_mix
 from tillstar.llm.sharding import shuffle_into_shards
@@ -72,3 +72,15 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's class of near copies (four fifths of their five-word shingles in common) and number of links."""
     return near_copies.near_copies(_table(spark, source_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words that a lower document has too."""
+    left = passages.remove_repeated_passages(_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that start earlier in the corpus."""
+    left = strings.remove_repeated_strings(_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
