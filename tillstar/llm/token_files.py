@@ -13,6 +13,8 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,61 +33,83 @@ from tillstar.llm.text import Rolling, pieces, utf8
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -(1 << 63)
 END_ID = 0
-REMEMBERED = 1 << 20  # pieces of text whose ids a task keeps
+REMEMBERED = 1 << 21  # pieces of text whose ids a worker keeps
+SPACE, MARK, LETTER, OTHER = range(4)
+KINDS = np.full(256, OTHER, np.uint8)  # of ASCII characters; digits and all bytes above count as other
+KINDS[33:128] = MARK
+KINDS[48:58] = OTHER
+KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
+KINDS[[*range(9, 14), 32]] = SPACE
 
 
 class Encoder:
     """Encodes whole texts, looking each distinct piece of text up once.
 
-    The byte-level tokenizer never joins a space that starts a word to what stands before it, so a text's ids are
-    those of its pieces cut before such spaces.
+    The byte-level tokenizer first splits a text into words, each with the space before it, and runs of other characters.
+    So a text's ids are those of its pieces, cut before a space that starts a word, and between a letter and white space
+    or punctuation.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
-        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.ids, self.lengths = np.full(1, END_ID, np.uint32), np.ones(1, np.int64)  # place 0: the end of a document
+        self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.ids, self.starts = np.full(1, END_ID, f"<u{self.width}"), np.array([0, 1], np.int64)  # place 0: the end of a document
 
     def learn(self, keys: np.ndarray, texts: list[str]) -> None:
-        if len(self.keys) > REMEMBERED:
-            self.forget()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        places = np.arange(len(found)) + len(self.lengths)
-        self.lengths = np.concatenate([self.lengths, np.fromiter(map(len, found), np.int64, len(found))])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
-        keys, places = np.concatenate([self.keys, keys]), np.concatenate([self.places, places])
-        order = np.argsort(keys)
-        self.keys, self.places = keys[order], places[order]
+        for at in range(0, len(texts), 10_000):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), self.ids.dtype, lengths.sum()))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.places = np.insert(self.keys, at, keys), np.insert(self.places, at, np.arange(len(keys)) + len(self.starts) - 1 - len(keys))
+
+    def known(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return self.keys[np.minimum(at, len(self.keys) - 1)] == keys if len(self.keys) else np.zeros(len(keys), bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with its end id, and where each text's ids start."""
         data, offsets = utf8(texts)
-        space = data == 32
-        cut = np.flatnonzero(space[:-1] & ~(space[1:] | ((data[1:] >= 9) & (data[1:] <= 13)))) if len(data) else np.zeros(0, np.int64)
-        filled = offsets[:-1][np.diff(offsets) > 0]
-        starts = np.union1d(cut, filled)
+        kind = KINDS[data]
+        letter = kind == LETTER
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # the accented letters of Latin-1
+        cut = np.append((data[:-1] == 32) & (kind[1:] != SPACE), np.zeros(min(len(data), 1), bool))
+        cut[1:] |= letter[:-1] & (kind[1:] <= MARK)
+        raw = data.tobytes()
+        for token in self.special:  # they are found first, whatever stands around them
+            at = raw.find(token)
+            while at >= 0:
+                cut[max(at - 1, 0) : at + len(token)] = False
+                at = raw.find(token, at + 1)
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         keys, first, each = np.unique(Rolling(data.astype(np.uint64) + np.uint64(1)).slices(starts, ends), return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys)
-        if new.any() and len(self.keys) > REMEMBERED:
+        if len(self.keys) > REMEMBERED:
             self.forget()
-            new[:] = True
+        new = ~self.known(keys)
         if new.any():
-            raw = data.tobytes()
             self.learn(keys[new], [raw[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]])])
         places = self.places[np.searchsorted(self.keys, keys)][each]
         places = np.insert(places, np.searchsorted(starts, offsets[1:]), 0)
-        lengths = self.lengths[places]
-        before = np.cumsum(self.lengths) - self.lengths
+        lengths = np.diff(self.starts)[places]
         until = np.cumsum(lengths)
-        ids = self.ids[np.repeat(before[places] - until + lengths, lengths) + np.arange(until[-1] if len(until) else 0)]
+        ids = self.ids[np.repeat(self.starts[places] - until + lengths, lengths) + np.arange(until[-1] if len(until) else 0)]
         return ids, np.append(0, until[places == 0])
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps what it has looked up."""
+    return Encoder(path)
+
+
 def write_file(sink, documents: Iterable[tuple[int, bytes]], width: int) -> int:
     """Write one file; returns the number of documents."""
     packer = zstandard.ZstdCompressor(level=1)
@@ -137,14 +161,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     folder = f"{folder or shared_folder(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens = Encoder(tokenizer_path), 0
+        known, tokens = encoder(tokenizer_path), 0
 
         def documents() -> Iterator[tuple[int, bytes]]:
             nonlocal tokens
             for batch in batches:
-                for piece in pieces(batch, "text"):
-                    ids, starts = encoder.encode(piece["text"])
-                    ids, tokens = ids.astype(f"<u{encoder.width}"), tokens + len(ids)
+                for piece in pieces(batch, "text", 2 << 20):
+                    ids, starts = known.encode(piece["text"])
+                    tokens += len(ids)
                     for doc_id, a, b in zip(piece["doc_id"].to_pylist(), starts[:-1], starts[1:]):
                         yield NULL_ID if doc_id is None else doc_id, ids[a:b].tobytes()
 
@@ -153,7 +177,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
         with files.open_output_stream(f"{at}/{name}") as sink:
-            count = write_file(sink, documents(), encoder.width)
+            count = write_file(sink, documents(), known.width)
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"], "documents": [count], "tokens": [tokens]})
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
