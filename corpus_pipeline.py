@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import decontamination, language, mixing, near_copies, token_files
-from tillstar.llm.storage import shared_folder
+from tillstar.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each stage's result is stored as Parquet in the shared checkpoint folder."""
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import kept
+from tillstar.operators.joins import computed_once as kept
 
 
 def components(edges: DataFrame) -> DataFrame:

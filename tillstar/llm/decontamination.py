@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import kept
 from tillstar.llm.text import SHINGLE, shingles, words
+from tillstar.operators.joins import computed_once as kept
 
 BROADCAST_ROWS = 200_000
 

@@ -109,7 +109,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, least: float = 0.5) -
 
     A null text, a text without a letter, and every text where there is no model get ``und`` and score 0. A score under
     ``least`` means that the nearest codeword hardly beats the others: ``ambiguous`` is true.
+    Columns of ``docs`` with these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "ambiguous")
     kind = docs.select(*docs.columns, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

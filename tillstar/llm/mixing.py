@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillstar.llm.ordering import running_total, slices_for
-from tillstar.llm.storage import kept
 from tillstar.llm.text import uniform, word_count
+from tillstar.operators.joins import computed_once as kept
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, repeats: int) -> DataFrame:
@@ -77,6 +77,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as ``plan_mix`` takes it, with their own columns."""
-    times = plan_mix(docs, **options).where("times > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "times")
-    same = docs["doc_id"].eqNullSafe(times["_id"]) & docs["source"].eqNullSafe(times["_source"])
-    return docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(*(docs[c] for c in docs.columns))
+    taken = plan_mix(docs, **options).where("times > 0")
+    copies = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    same = docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"])
+    return docs.join(copies, same).select(*(docs[c] for c in docs.columns))

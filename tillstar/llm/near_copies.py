@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import components
-from tillstar.llm.storage import kept
 from tillstar.llm.text import SHINGLE, Rolling, mix, pieces, split_words, utf8, word_hashes
+from tillstar.operators.joins import computed_once as kept
 
 BLOCK = 500  # documents whose pairs are checked in one task
 COLUMNS = 4_096  # n-grams counted at once

@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import kept
 from tillstar.llm.text import Rolling, pieces
+from tillstar.operators.joins import computed_once as kept
 
 DOCS_PER_BUCKET, SEGMENTS_PER_SHARD, PIECE = 4_000, 8_000, 2 << 20
 FIELDS = {"anchor": "<u8", "segment": "<u8", "doc": "<i8", "start": "<u4", "count": "<u2", "at": "<u2"}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillstar.llm.ordering import running_total, slices_for
-from tillstar.llm.storage import kept
 from tillstar.llm.text import uniform
+from tillstar.operators.joins import computed_once as kept
 
 
 def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
@@ -54,8 +54,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> Da
     Rows are permuted within blocks, dealt to the shards by the communication matrix of the blocks' sizes, and
     permuted again within each shard. The driver handles one count per block; there are as many blocks as rows in a
     block. Shard sizes differ by at most one row. Rows may repeat or have null values, ids included; each gets a slot
-    of its own. The same rows and seed give the same shards.
+    of its own. The same rows and seed give the same shards. Columns of ``docs`` named ``shard`` or ``slot`` are replaced.
     """
+    docs = docs.drop("shard", "slot")
     copy = Window.partitionBy("doc_id").orderBy(F.xxhash64(*(c for c in docs.columns if c != "doc_id")))
     ids = kept(docs.select("doc_id", F.row_number().over(copy).alias("_copy")))
     blocks = slices_for(ids.count())
@@ -71,6 +72,6 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> Da
         .withColumn("_order", uniform(F.lit(seed + 2), F.col("doc_id"), F.col("_copy")))
     )
     placed = running_total(dealt, ["shard"], "_order", ["doc_id", "_copy"], F.lit(1), "slot", blocks).select(F.col("doc_id").alias("_id"), F.col("_copy").alias("_no"), "shard", (F.col("slot") - 1).alias("slot"))
-    numbered = docs.withColumn("_copy", F.row_number().over(copy))
+    numbered = docs.select("doc_id", F.row_number().over(copy).alias("_copy"), F.struct(*docs.columns).alias("_row"))
     same = numbered["doc_id"].eqNullSafe(placed["_id"]) & (numbered["_copy"] == placed["_no"])
-    return numbered.join(placed, same).select(*(numbered[c] for c in docs.columns), "shard", "slot")
+    return numbered.join(placed, same).select("_row.*", "shard", "slot")

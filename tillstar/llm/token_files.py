@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tillstar.llm.storage import kept, shared_folder
 from tillstar.llm.text import Rolling, pieces, utf8
+from tillstar.operators.joins import computed_once as kept
+from tillstar.session import checkpoint_root
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 NULL_ID = -(1 << 63)
@@ -158,7 +159,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
     ``folder`` is any path or URI that all executors reach; it defaults to the shared checkpoint folder. A task that is
     run again writes a new file, and only files in the result belong to the corpus.
     """
-    folder = f"{folder or shared_folder(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
+    folder = f"{folder or checkpoint_root(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tokens = encoder(tokenizer_path), 0

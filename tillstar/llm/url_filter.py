@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import kept
+from tillstar.operators.joins import computed_once as kept
 
 FILTER_BYTES = 64 << 20
 BITS_PER_RULE = 16
@@ -46,8 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     Each URL is looked up under every host suffix and every path start as long as some rule's. A blocked Bloom filter
     of the rules drops most of these keys; an exact join settles the rest. A filter over 64 MB isn't sent to all
-    tasks: then the exact join does all the work.
+    tasks: then the exact join does all the work. Columns of ``pages`` with the new names are replaced.
     """
+    pages = pages.drop("host", "path", "rule", "verdict")
     listed = kept(rules.where(F.instr("rule", "/") > 0).groupBy("rule").agg(F.max("verdict").alias("_verdict")))
     lengths = sorted(r[0] for r in listed.select(F.length("rule") - F.instr("rule", "/") + 1).distinct().collect())
     count = listed.count()
@@ -76,5 +77,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     fits = (parsed["host"] == best["_host"]) & (parsed["path"] == best["_path"])
     return parsed.join(best, fits, "left").select(
-        *(parsed[c] for c in parsed.columns), F.col("_best.rule").alias("rule"), F.coalesce("_best._verdict", F.lit(default)).alias("verdict")
+        *(parsed[c] for c in parsed.columns), best["_best"]["rule"].alias("rule"), F.coalesce(best["_best"]["_verdict"], F.lit(default)).alias("verdict")
     )
