@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tillstar.operators.checks import check_width
 from tillstar.functions import (day_of_week, ensure_suffix, format_money, mean_half_up, normalize_date_text,
                                 parse_money, parse_percent, parse_stock_date, to_money)
 
@@ -73,3 +74,10 @@ def test_mean_half_up_is_exact(spark):
     got = [r[0] for r in df.select(mean_half_up(F.col("t"), F.col("n"))).collect()]
     assert got == [Decimal("0.01"), Decimal("0.00"), Decimal("1.50"), Decimal("0.01"), Decimal("-0.01"),
                    Decimal("1.01"), None]
+
+
+def test_width_check_reports_the_largest_amounts(spark):
+    amounts = [1.0, -99_999_999.99, 1e8, -1e40, float("inf"), None]
+    df = spark.createDataFrame(list(enumerate(amounts)), "id long, amount double")
+    found = check_width(df, "t", "id", amount_limits={"amount": 100_000_000}).collect()
+    assert {r["row_id"] for r in found} == {2, 3, 4} and all(r["detail"] for r in found)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from support import as_bag
 from tillstar.operators.dedup import UNDATED_KEY, keep_lowest
-from tillstar.operators.joins import hot_keys, lookup_join
+from tillstar.operators.joins import lookup_join
 from tillstar.operators.merge import admit_new, apply_merge, merge_lowest
 from tillstar.operators.sampling import inject_duplicates, relabel_sample, sample_rows
 from tillstar.plans import warehouse as wh
@@ -27,11 +27,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_hot_key_split_gives_the_plain_join(skewed, how, null_safe):
+def test_salted_join_gives_the_plain_join(skewed, how, null_safe):
     fact, lookup = skewed
-    assert hot_keys(fact, ["k"], fraction=0.1, min_rows=10).collect()[0]["k"] == 1
-    split = lookup_join(fact, lookup, ["k"], how, null_safe=null_safe, max_broadcast_rows=5,
-                        hot_fraction=0.1, hot_min_rows=10)
+    split = lookup_join(fact, lookup, ["k"], how, null_safe=null_safe, max_broadcast_rows=5)
     broadcast = lookup_join(fact, lookup, ["k"], how, null_safe=null_safe)
     if null_safe:
         plain = fact.join(lookup.withColumnRenamed("k", "k2"), fact["k"].eqNullSafe(F.col("k2")), how)
@@ -122,10 +120,10 @@ def test_late_sales_match_brute_force_with_many_blocks(spark):
         assert got == want
 
 
-def test_keys_over_half_a_partition_share_are_hot(spark):
-    # 2,000 rows over 8 shuffle partitions: keys with at least 125 rows are hot, even under 10% of all rows.
-    rows = [(i, 1 if i < 150 else 2 if i < 250 else 3 + i % 200) for i in range(2000)]
-    fact = spark.createDataFrame(rows, "id long, k long")
-    hot = {r["k"] for r in hot_keys(fact, ["k"], fraction=0.1, min_rows=10).collect()}
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert hot == {1}
+def test_joins_to_large_lookups_read_the_fact_once(spark, tmp_path):
+    spark.range(100).selectExpr("id", "id % 7 as a", "id % 5 as b").write.parquet(f"{tmp_path}/fact")
+    out = spark.read.parquet(f"{tmp_path}/fact")
+    for key in ("a", "b"):
+        out = lookup_join(out, spark.range(5).selectExpr(f"id as {key}", f"id as of_{key}"), [key], "left", max_broadcast_rows=1)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and out.count() == 100

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -13,6 +14,7 @@ from tillstar.jobs import storage, warehouse
 from tillstar.jobs.context import Job
 from tillstar.sources.connectors import NoSourceAvailable, folder_failover_scan
 from tillstar.sources.ingest import INVENTORY_SYSTEM, SALES_SYSTEM, ingest_system
+from tillstar.sources.storage import TableStore, path_exists
 from tillstar.sources.tables import SchemaMismatch, read_table
 
 
@@ -69,14 +71,39 @@ def test_id_ranges_are_half_open(spark, sf_small):
     assert "PartitionFilters: [isnotnull(id_range" in low._jdf.queryExecution().executedPlan().toString()
 
 
-def test_resumed_build_equals_uninterrupted_build(spark, sf_small):
-    full = warehouse.build_warehouse(spark, sf_small)
-    computed = warehouse.run_partial_build(spark, sf_small, ["dim_product", "dim_store"])
-    resumed = warehouse.resume_warehouse_build(spark, sf_small)
+def test_resumed_build_equals_uninterrupted_build(spark, sf_small, tmp_path):
+    copy = str(tmp_path / "sources")
+    shutil.copytree(sf_small, copy)  # a source of its own, so that no stage is stored yet
+    assert warehouse.run_partial_build(spark, copy, ["dim_product", "dim_store"]) == ["dim_product", "dim_store"]
+    resumed = warehouse.resume_warehouse_build(spark, copy)
+    published = {t: as_bag(df.collect()) for t, df in warehouse.published_tables(Job(spark, copy, "check")).items()}
+    full = warehouse.build_warehouse(spark, copy)
     assert as_bag(full.collect()) == as_bag(resumed.collect())
-    assert set(computed) <= {"dim_product", "dim_store"}
-    # Sales drawing on two stock rows of one product and depot repeat their sale_id,
-    # so the fact has violations and nothing may be published.
-    assert {r["table_name"]: r["violations"] for r in full.collect()}["fact_sales"] > 0
-    published = Job(spark, sf_small, "publish_check").store.latest("table")
-    assert not any(name == "fact_sales" and "build_fact_sales" in path for name, (path, _) in published.items())
+    again = warehouse.published_tables(Job(spark, copy, "check"))
+    assert {t: as_bag(df.collect()) for t, df in again.items()} == published
+    assert {r[0]: r[1] - r[2] for r in full.collect()} == {t: sum(rows.values()) for t, rows in published.items()}
+
+
+def test_removed_tables_stay_removed_and_free_their_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"), "removal_test")
+    store.replace("gone", spark.range(3))
+    path = store.latest("table")["gone"][0]
+    store.publish({"kept": path})
+    store.unname("gone")
+    with pytest.raises(KeyError):
+        store.table("gone")
+    assert store.table("kept").count() == 3
+    store.unname("kept")
+    assert not path_exists(spark, path)
+
+
+def test_dated_fact_keeps_every_sale_of_the_undated_one(spark, sf_small):
+    dated, fact = warehouse.build_fact_sales_dated(spark, sf_small), warehouse.build_fact_sales(spark, sf_small)
+    assert dated.columns == fact.columns and dated.count() > fact.count()
+    assert fact.join(dated, "sale_id", "left_anti").count() == 0
+
+
+def test_depots_derived_from_outlets_number_each_town_once(spark, sf_small):
+    depots = warehouse.derive_depots_from_outlets(spark, sf_small).collect()
+    towns = {r["location"] for r in read_table(spark, sf_small, "src_stores").collect()}
+    assert {r["location"] for r in depots} == towns and sorted(r["depot_id"] for r in depots) == list(range(1, len(towns) + 1))

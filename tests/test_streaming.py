@@ -75,3 +75,13 @@ def test_daily_store_totals_include_late_rows(spark):
     assert got[(D(2022, 2, 1), 12)] == (2, 2, 18.0)
     assert got[(D(2022, 3, 2), None)] == (1, 1, 2.0)
     assert sum(v[0] for v in got.values()) == 8
+
+
+def test_a_half_written_batch_is_written_again_and_read_once(spark, tmp_path):
+    log = streams.BatchLog(spark, str(tmp_path / "log"))
+    rows = spark.range(10)
+    # Made-up crash: files of an attempt at batch 0 without the mark of a finished write.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log.path}/batch_id=0/attempt=crashed")
+    assert not log.committed(0) and log.read(rows).count() == 0
+    assert log.write(rows, 0) and not log.write(rows, 0)
+    assert log.read().count() == log.read_batch(0).count() == 10

@@ -146,3 +146,9 @@ def rekey_catalog_sample(spark: SparkSession, source_dir: str, n: int = 30, seed
     """The warehouse catalogue with ``n`` sampled products moved to new ids; ``original_id`` keeps the old."""
     dim = Job(spark, source_dir, "rekey_catalog_sample").lazy_build.dim_product
     return relabel_sample(dim, n, seed, "product_id", "original_id")
+
+
+def price_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue records whose price or manufacturer text differs between the two systems for the same name."""
+    s = Job(spark, source_dir, "price_drift_audit").sources
+    return au.price_drift_audit(s.products, s.inv_products)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.context import Job
+from tillstar.jobs.warehouse import build_warehouse, published_tables
 from tillstar.plans import reports as rp
 
 
@@ -100,27 +101,42 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.star_join_sales(b.fact, b.dim_product, b.dim_store, b.dim_date)
 
 
-def standard_reports(b) -> dict[str, DataFrame]:
-    """The five standard reports with their default parameters."""
+def standard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five standard reports with their default parameters, over the six warehouse tables."""
+    fact, products, stores, depots = (tables[t] for t in ("fact_sales", "dim_product", "dim_store", "dim_depot"))
     return {
-        "store_month_averages": rp.store_month_averages(b.fact, b.dim_store),
-        "monthly_totals": rp.monthly_totals(b.fact),
-        "best_sellers": rp.best_sellers(b.fact, b.dim_date, b.dim_product, b.dim_store),
-        "low_stock": rp.low_stock(b.fact, b.dim_stock, b.dim_product, b.dim_depot),
-        "chain_quarter_average": rp.chain_quarter_average(b.fact, b.dim_store),
+        "store_month_averages": rp.store_month_averages(fact, stores),
+        "monthly_totals": rp.monthly_totals(fact),
+        "best_sellers": rp.best_sellers(fact, tables["dim_date"], products, stores),
+        "low_stock": rp.low_stock(fact, tables["dim_stock"], products, depots),
+        "chain_quarter_average": rp.chain_quarter_average(fact, stores),
     }
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the five standard reports, store each as its own table, and return their row counts."""
+    """Store the five standard reports over the published warehouse, and return their row counts.
+
+    Where no warehouse is published yet, one is built and published first.
+    """
     job = Job(spark, source_dir, "publish_reports")
+    try:
+        tables = published_tables(job)
+    except LookupError:
+        build_warehouse(spark, source_dir)
+        tables = published_tables(job)
     counts = []
-    for name, df in standard_reports(job.build).items():
+    for name, df in standard_reports(tables).items():
         stored = job.store.replace(f"report_{name}", df)
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def chain_share_by_town(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each chain's share of the units and amount sold in every town and year."""
+    b = Job(spark, source_dir, "chain_share_by_town").lazy_build
+    return rp.chain_share_by_town(b.dedup_sales, b.dim_store)
+
+
 def materialize_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly totals report as a table and serve it from storage."""
     job = Job(spark, source_dir, "materialize_report")

@@ -62,7 +62,7 @@ def swap_table(store: TableStore, name: str, new_rows: DataFrame, staging_name:
     """Replace table ``name`` with ``new_rows`` through a staging name, readers never left without it.
 
     The new rows are written and named ``staging_name`` first; then ``name`` is
-    repointed to them in one catalog operation and the staging name dropped.
+    switched to them in one commit and the staging name removed.
     Readers of ``name`` see the complete old or the complete new rows.
     """
     path = store.write(staging_name, new_rows)
@@ -94,9 +94,10 @@ def insert_new_outlets(store: TableStore, name: str, batch: DataFrame) -> DataFr
     admitted = admit_new(current, batch.select(*current.columns), STORE_KEY, "store_id")
     path = store.write(f"{name}_admitted", admitted)
     added = store.read_path(path)
-    if added.limit(1).count() == 0:
-        return current
-    return store.replace(name, current.unionByName(added))
+    if added.limit(1).count():
+        current = store.replace(name, current.unionByName(added))
+    store.discard(path)
+    return current
 
 
 def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, products: DataFrame,
@@ -113,9 +114,10 @@ def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, produc
     entering, superseded = merge_lowest(current, batch, UNDATED_KEY, "sale_id")
     path = store.write(f"{name}_entering", entering)
     entering = store.read_path(path)
-    if entering.limit(1).count() == 0:
-        return current
-    return store.replace(name, apply_merge(current, entering, superseded, "sale_id"))
+    if entering.limit(1).count():
+        current = store.replace(name, apply_merge(current, entering, superseded, "sale_id"))
+    store.discard(path)
+    return current
 
 
 def load_deduplicated_sales(store: TableStore, name: str, raw_sales: DataFrame, products: DataFrame,

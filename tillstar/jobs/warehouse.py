@@ -8,7 +8,7 @@ store under ``spark.checkpoint.dir`` and are returned read back.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import normalize_date_text
@@ -17,8 +17,10 @@ from tillstar.operators.checks import check_not_null, check_unique
 from tillstar.plans import validation
 from tillstar.plans import warehouse as wh
 from tillstar.plans.staged import StagedBuild
+from tillstar.schemas import WAREHOUSE_SCHEMAS
 from tillstar.sources.storage import write_by_month_group
 
+
 def _require_clean(found: DataFrame, what: str) -> None:
     """Fail the job when a check found any violation."""
     sample = found.limit(5).collect()
@@ -46,21 +48,21 @@ def canonical_store_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge duplicate catalogue records into ``dim_product``; checked, stored and read back."""
     job = Job(spark, source_dir, "build_dim_product")
-    dim = job.stage("dim_product", wh.build_dim_product(job.sources.products))
+    dim = wh.build_dim_product(job.sources.products)
     _require_clean(check_unique(dim, ["product_id"], "dim_product.product_id"), "dim_product key")
     _require_clean(check_not_null(dim, "dim_product", ["product_id", "product_name", "price"], "product_id"),
                    "dim_product required columns")
-    return dim
+    return job.stage("dim_product", dim)
 
 
 def build_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge duplicate outlet records into ``dim_store``; checked, stored and read back."""
     job = Job(spark, source_dir, "build_dim_store")
-    dim = job.stage("dim_store", wh.build_dim_store(job.sources.stores))
+    dim = wh.build_dim_store(job.sources.stores)
     _require_clean(check_unique(dim, ["store_id"], "dim_store.store_id"), "dim_store key")
     _require_clean(check_not_null(dim, "dim_store", ["store_id", "store_name", "location"], "store_id"),
                    "dim_store required columns")
-    return dim
+    return job.stage("dim_store", dim)
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,10 +134,13 @@ def attach_sales_depot(spark: SparkSession, source_dir: str) -> DataFrame:
     Counts the deduplicated sales dropped because their outlet's town has no depot.
     """
     job = Job(spark, source_dir, "attach_sales_depot")
-    b = job.lazy_build
-    placed = job.stage("stage_fact", b.sales_depot)
-    job.note("deduplicated_sales", b.dedup_sales.count())
-    job.note("dropped_without_depot", job.steps["deduplicated_sales"] - placed.count())
+    b, seen, kept = job.lazy_build, Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    deduped = b.dedup_sales.observe(seen, rows)
+    placed = job.stage("stage_fact", wh.attach_sales_depot(deduped, b.dim_date, job.sources.stores, job.sources.depots)
+                       .observe(kept, rows))
+    job.note("deduplicated_sales", seen.get["rows"])
+    job.note("dropped_without_depot", seen.get["rows"] - kept.get["rows"])
     job.save_notes()
     return placed
 
@@ -208,38 +213,80 @@ def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact
 
 
+def build_fact_sales_dated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact with equal sales on different days kept apart, stored partitioned by month.
+
+    Reports the rows at each step, and references that the dimensions do not hold.
+    """
+    job = Job(spark, source_dir, "build_fact_sales_dated")
+    b, s = job.build, job.sources
+    deduped, placed = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    kept = wh.clean_columns(wh.dedup_dated(s.sales, s.products, s.stores)).observe(deduped, rows)
+    sales = wh.attach_sales_depot(kept, b.dim_date, s.stores, s.depots).observe(placed, rows)
+    fact = job.stage("fact_sales_dated", wh.attach_stock(sales, b.stock).select(*wh.FACT_COLUMNS), ["month"])
+    job.note("deduplicated_sales", deduped.get["rows"])
+    job.note("sales_with_depot", placed.get["rows"])
+    for name, value in validation.fact_problem_counts(fact, validation.fact_references(b.tables())).items():
+        job.note(name, value)
+    job.save_notes()
+    return fact
+
+
+def derive_depots_from_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One depot for each outlet town, for when the inventory system supplies none; stored and read back."""
+    job = Job(spark, source_dir, "derive_depots_from_outlets")
+    return job.stage("depots_from_outlets", wh.depots_from_stores(job.sources.stores))
+
+
 # The whole warehouse ------------------------------------------------------------------------------
 
 WAREHOUSE_TABLES = ["dim_product", "dim_store", "dim_date", "dim_depot", "dim_stock", "fact_sales"]
+PUBLISHED = "warehouse_"  # begins the stored names of published tables, which only a checked build may replace
 
 
 def _validate_and_publish(job: Job, staged: StagedBuild, tables: dict[str, DataFrame]) -> DataFrame:
-    """Count each table's violating rows; publish all six stored stages together only if there are none."""
-    refs = validation.fact_references(tables)
-    counts = []
+    """Quarantine each table's violating rows, then publish the valid rows of all six tables in one commit.
+
+    The fact's references must name valid rows of the dimensions, so the dimensions are checked first.
+    """
+    counts, valid = [], {}
+    current: dict[str, str] = {}
     quarantine: dict[str, str] = {}
     for name in WAREHOUSE_TABLES:
-        df = tables[name]
-        flagged = validation.flag_violations(df, validation.RULES[name], refs if name == "fact_sales" else None)
+        refs = validation.fact_references(valid) if name == "fact_sales" else None
+        flagged = validation.flag_violations(tables[name], validation.RULES[name], refs)
         rows, bad = validation.count_violations(flagged)
         counts.append((name, rows, bad))
+        current[name], valid[name] = staged.paths[name], tables[name]
         if bad:
             quarantine[f"quarantine_{name}"] = job.store.write(
                 f"quarantine_{name}", flagged.where("violation").drop("violation"))
+            current[name] = job.store.write(name, flagged.where("not violation").drop("violation"),
+                                            ["month"] if name == "fact_sales" else None)
+            valid[name] = job.store.read_path(current[name]).select(*tables[name].columns)
     if quarantine:
         job.store.record("quarantine", quarantine, staged.fingerprint)
-    if all(bad == 0 for _, _, bad in counts):
-        job.store.publish({name: staged.paths[name] for name in WAREHOUSE_TABLES}, staged.fingerprint)
-    job.note("tables_published", int(all(bad == 0 for _, _, bad in counts)))
+    job.store.publish({f"{PUBLISHED}{name}": path for name, path in current.items()}, staged.fingerprint)
     job.save_notes()
     return job.spark.createDataFrame(counts, "table_name string, row_count bigint, violations bigint")
 
 
+def published_tables(job: Job) -> dict[str, DataFrame]:
+    """The six tables of the last published warehouse, all from one commit, with their declared columns."""
+    paths = job.store.latest("table")
+    missing = [name for name in WAREHOUSE_TABLES if f"{PUBLISHED}{name}" not in paths]
+    if missing:
+        raise LookupError(f"no warehouse is published for {job.source_dir}")
+    return {name: job.store.read_path(paths[f"{PUBLISHED}{name}"][0]).select(*WAREHOUSE_SCHEMAS[name].names)
+            for name in WAREHOUSE_TABLES}
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, validate and publish all six tables in one run: ``table_name, row_count, violations``.
 
-    Nothing is published unless every table is free of violations; then all
-    six names are repointed together.  Violating rows go to quarantine tables.
+    Violating rows go to quarantine tables, and the valid rows of all six tables
+    are published together: readers find either the earlier set or the new one.
     """
     job = Job(spark, source_dir, "build_warehouse")
     staged = StagedBuild(job.sources, job.store, job.fingerprint, reuse=False)

@@ -69,6 +69,7 @@ def check_width(df: DataFrame, table_name: str, row_id: str, text_limits: dict[s
         n = F.char_length(F.col(c))
         tests.append((c, n > limit, n.cast("string")))
     for c, limit in (amount_limits or {}).items():
-        cents = F.col(c).try_cast("decimal(38,2)")
-        tests.append((c, F.abs(cents) >= limit, cents.cast("string")))
+        cents = F.col(c).try_cast("decimal(38,2)")  # null for infinity and for amounts of over 36 digits
+        over = F.coalesce(F.abs(cents) >= limit, F.abs(F.col(c)) >= limit)
+        tests.append((c, over, F.coalesce(cents.cast("string"), F.col(c).cast("string"))))
     return _findings(df, table_name, row_id, tests)

@@ -1,12 +1,11 @@
 """Joins of a large fact to a lookup table, safe against hot keys.
 
-A lookup that is proven small (its row count, checked with a bounded count, is
-under a limit) is broadcast, so the fact is never shuffled.  A lookup that
-grows with the data is joined by shuffle, but keys that hold a large share of
-the fact's rows (one staple product can hold a tenth of all sales) are split
-off first: their few lookup rows are broadcast to the hot fact rows, and only
-the remaining rows are shuffled.  No single task then receives a hot key's
-rows.  Adaptive execution's skew-join splitting stays on as a second line.
+A lookup whose counted rows fit under a limit is broadcast, so the fact is never
+shuffled.  A larger lookup is joined by one shuffle on the key and a salt: the
+fact's rows of one key are dealt over several tasks, and the lookup's rows are
+repeated for each of them.  Rows whose key is null match nothing and are dealt
+over all tasks.  The fact is read once either way and is never counted, so it
+may also be a stream.
 """
 
 from __future__ import annotations
@@ -20,10 +19,11 @@ from tillstar.session import checkpoint_root
 
 # Largest lookup, in rows, that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# A key is hot when it holds at least this share of the fact's rows ...
-DEFAULT_HOT_FRACTION = 0.01
-# ... and at least this many rows (keys smaller than a task's worth never are).
-DEFAULT_HOT_MIN_ROWS = 100_000
+# Estimated bytes of the largest broadcast lookup, at 64 bytes a text and 8 for any other value.
+BROADCAST_BYTES = 256 << 20
+# Tasks that share the rows of one key when a lookup isn't broadcast.
+SALTS = 16
+NULL_SALTS = 1 << 20
 
 _CONF_BROADCAST_ROWS = "tillstar.broadcast.maxRows"
 
@@ -87,56 +87,29 @@ def keyed_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inn
     return joined.drop(*renamed.values())
 
 
-def hot_keys(fact: DataFrame, on: list[str], *, fraction: float = DEFAULT_HOT_FRACTION,
-             min_rows: int = DEFAULT_HOT_MIN_ROWS, total: int | None = None) -> DataFrame:
-    """Keys of ``fact`` holding more rows than one shuffle task should receive.
-
-    A key is hot when it holds at least ``min_rows`` rows and either a
-    ``fraction`` of all rows or half of a shuffle partition's average share
-    (``total / (2 * spark.sql.shuffle.partitions)``): on a large input even a
-    key with a small share, such as one product in one depot, would otherwise
-    land whole in one task.  At most ``max(1 / fraction, 2 * partitions)``
-    keys qualify, so the result is safe to broadcast.  Counting uses partial
-    aggregation, so a hot key costs no skewed task here.  Null keys are never
-    hot: they match nothing in an equi-join.
-    """
-    if total is None:
-        total = fact.count()
-    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    share = min(int(fraction * total), total // (2 * max(partitions, 1)))
-    threshold = max(int(min_rows), share, 1)
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in on])
-    return (fact.where(not_null).groupBy(*on).count()
-            .where(F.col("count") >= threshold).select(*on))
-
-
 def lookup_join(fact: DataFrame, lookup: DataFrame, on: list[str], how: str = "left", *,
-                null_safe: bool = False, max_broadcast_rows: int | None = None,
-                hot_fraction: float = DEFAULT_HOT_FRACTION,
-                hot_min_rows: int = DEFAULT_HOT_MIN_ROWS) -> DataFrame:
-    """Join a large ``fact`` to ``lookup`` on ``on``.
+                null_safe: bool = False, max_broadcast_rows: int | None = None) -> DataFrame:
+    """Join a large ``fact``, or a stream, to ``lookup`` on ``on``.
 
     ``how`` is inner, left, left_semi or left_anti.  The result has the same
     rows as ``fact.join(lookup, on, how)``; only the physical strategy differs:
-    broadcast when the lookup is proven small, otherwise a hot-key split plus a
-    shuffle join for the rest.
+    broadcast when the lookup is proven small, otherwise one salted shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup_join does not support {how} joins")
     limit = broadcast_limit(fact) if max_broadcast_rows is None else max_broadcast_rows
-    if has_at_most(lookup, limit):
+    width = sum(64 if f.dataType.typeName() == "string" else 8 for f in lookup.schema)
+    if has_at_most(lookup, min(limit, BROADCAST_BYTES // width)):
         return keyed_join(fact, lookup, on, how, null_safe=null_safe, broadcast_right=True)
 
-    hot = computed_once(hot_keys(fact, on, fraction=hot_fraction, min_rows=hot_min_rows))
-    hot_lookup = keyed_join(lookup, hot, on, "left_semi", null_safe=False, broadcast_right=True)
-    # The hot keys are few (see hot_keys), and their lookup rows are checked too.
-    if not has_at_most(hot_lookup, limit):
-        return keyed_join(fact, lookup, on, how, null_safe=null_safe)
-    fact_hot = keyed_join(fact, hot, on, "left_semi", broadcast_right=True)
-    fact_cold = keyed_join(fact, hot, on, "left_anti", broadcast_right=True)
-    joined_hot = keyed_join(fact_hot, hot_lookup, on, how, null_safe=null_safe, broadcast_right=True)
-    joined_cold = keyed_join(fact_cold, lookup, on, how, null_safe=null_safe)
-    return joined_hot.unionByName(joined_cold)
+    row = F.xxhash64(*fact.columns)
+    salt = F.pmod(row, F.lit(SALTS))
+    if not null_safe:
+        no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
+        salt = F.when(no_key, F.pmod(row, F.lit(NULL_SALTS))).otherwise(salt)
+    salted = fact.withColumn("__salt", salt)
+    repeated = lookup.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return keyed_join(salted, repeated, [*on, "__salt"], how, null_safe=null_safe).drop("__salt")
 
 
 def small_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner", *,

@@ -89,15 +89,40 @@ def _key_text(cols: list[str]) -> F.Column:
 
 
 def count_rows_by_natural_key(src: Sources) -> DataFrame:
-    """Natural-key values held by two or more rows in products, outlets and sales, in one aggregation."""
+    """Natural-key values held by two or more rows in products, outlets and sales.
+
+    Keys are compared column by column; only repeated ones are written as text.
+    """
     sales_key = ["product_id", "store_id", "quantity", "amount", "sale_date", "discount"]
-    keyed = _union([
-        src.products.select(F.lit("src_products").alias("table_name"), _key_text(PRODUCT_KEY).alias("key_text")),
-        src.stores.select(F.lit("src_stores").alias("table_name"), _key_text(STORE_KEY).alias("key_text")),
-        src.sales.select(F.lit("src_sales").alias("table_name"), _key_text(sales_key).alias("key_text")),
-    ])
-    return (keyed.groupBy("table_name", "key_text").agg(F.count(F.lit(1)).alias("rows"))
-            .where(F.col("rows") >= 2))
+
+    def repeats(table: str, df: DataFrame, key: list[str]) -> DataFrame:
+        counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+        return counted.select(F.lit(table).alias("table_name"), _key_text(key).alias("key_text"), "rows")
+
+    return _union([repeats("src_products", src.products, PRODUCT_KEY), repeats("src_stores", src.stores, STORE_KEY),
+                   repeats("src_sales", src.sales, sales_key)])
+
+
+def price_drift_audit(products: DataFrame, inv_products: DataFrame) -> DataFrame:
+    """Catalogue records whose price or manufacturer differs from every record of that name in the other system.
+
+    Records are matched on the name together with one further value at a time, so a name that many records share
+    never pairs them all.
+    """
+    columns = ["product_id", "product_name", "price", "manufacturer"]
+    systems = {"sales": products.select(*columns), "inventory": inv_products.select(*columns)}
+
+    def drifted(system: str, other: str) -> DataFrame:
+        found = lookup_join(systems[system], systems[other].select("product_name").distinct(), ["product_name"], "left_semi")
+        for flag, extra in (("__price", ["price"]), ("__maker", ["manufacturer"]), ("__both", ["price", "manufacturer"])):
+            key = ["product_name", *extra]
+            held = systems[other].select(*key).distinct().withColumn(flag, F.lit(True))
+            found = lookup_join(found, held, key, "left", null_safe=True)
+        return found.where(F.col("__both").isNull()).select(
+            F.lit(system).alias("system"), *columns, F.col("__price").isNull().alias("price_differs"),
+            F.col("__maker").isNull().alias("manufacturer_differs"))
+
+    return drifted("sales", "inventory").unionByName(drifted("inventory", "sales"))
 
 
 # Duplicate records --------------------------------------------------------------------------

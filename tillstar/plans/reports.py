@@ -253,3 +253,19 @@ def discount_band_totals(sales_depot: DataFrame, dim_store: DataFrame) -> DataFr
     return (named.groupBy("store_name", "band")
             .agg(F.sum("n").cast("long").alias("sales"), F.sum("q").cast("long").alias("units"),
                  F.sum("a").cast(MONEY_SUM).alias("amount")))
+
+
+def chain_share_by_town(sales: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Units and amount per town, year and chain, and their shares of the town's year (null where that is 0).
+
+    Sales are added up per outlet and year first, so the shares are taken over a few rows for each town.
+    """
+    per_store = (sales.groupBy("store_id", F.year("sale_date").alias("year"))
+                 .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount")))
+    named = small_join(per_store, dim_store, ["store_id"], "inner")
+    chains = (named.groupBy("location", "year", "store_name")
+              .agg(F.sum("quantity").cast("long").alias("quantity"), F.sum("amount").cast("decimal(28,2)").alias("amount")))
+    town = Window.partitionBy("location", "year")
+    shares = [F.try_divide(F.col(c).cast("double"), F.sum(c).over(town).cast("double")).alias(f"{c}_share")
+              for c in ("quantity", "amount")]
+    return chains.select("location", "year", "store_name", "quantity", "amount", *shares)

@@ -370,14 +370,12 @@ def _key_text(cols: list[str]) -> str:
     return " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in cols)
 
 
-COUNT_ROWS_BY_NATURAL_KEY_SQL = f"""
-SELECT table_name, key_text, count(*) AS rows FROM (
-  SELECT 'src_products' AS table_name, {_key_text(['product_name', 'price', 'manufacturer', 'category'])} AS key_text
-  FROM src_products
-  UNION ALL SELECT 'src_stores', {_key_text(['store_name', 'location'])} FROM src_stores
-  UNION ALL SELECT 'src_sales', {_key_text(['product_id', 'store_id', 'quantity', 'amount', 'sale_date', 'discount'])}
-  FROM src_sales
-) GROUP BY table_name, key_text HAVING count(*) >= 2"""
+COUNT_ROWS_BY_NATURAL_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {_key_text(key)} AS key_text, count(*) AS rows FROM {table} "
+    f"GROUP BY {', '.join(key)} HAVING count(*) >= 2"
+    for table, key in [("src_products", ["product_name", "price", "manufacturer", "category"]),
+                       ("src_stores", ["store_name", "location"]),
+                       ("src_sales", ["product_id", "store_id", "quantity", "amount", "sale_date", "discount"])])
 
 UNMATCHED_STOCK_SQL = _with(_DIMS, """
 SELECT s.stock_id, s.product_id, s.depot_id,
@@ -536,35 +534,30 @@ GROUP BY 1, 2
 """)
 
 
-# Rows of a table failing any check, each row once: null or repeated key, null required column,
-# text over 255 characters, and for the fact a non-null reference its dimension does not hold.
-def _violations(table: str, key: str, required: list[str], texts: list[str], extra: str = "") -> str:
-    checks = [f"t.{key} IS NULL", f"t.{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"]
+# Rows of a table failing any check, each row once: null or repeated key, null required column, text over 255
+# characters, and for the fact a non-null reference to no valid row of its dimension. stock_id may be null in the key.
+def _checked(table: str, source: str, key: list[str], required: list[str], texts: list[str], extra: str = "false") -> str:
+    checks = [f"t.{key[0]} IS NULL", f"count(*) OVER (PARTITION BY {', '.join('t.' + k for k in key)}) > 1", extra]
     checks += [f"t.{c} IS NULL" for c in required]
     checks += [f"coalesce(length(t.{c}) > 255, false)" for c in texts]
-    if extra:
-        checks.append(extra)
-    return (f"SELECT '{table}' AS table_name, count(*) AS row_count, "
-            f"count(*) FILTER (WHERE {' OR '.join(checks)}) AS violations FROM {table} t")
+    return f"checked_{table} AS (SELECT t.*, {' OR '.join(checks)} AS bad FROM {source} t)"
 
 
 _FACT_REFERENCES = " OR ".join(
-    f"(t.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{col} = t.{col}))"
+    f"(t.{col} IS NOT NULL AND t.{col} NOT IN (SELECT {col} FROM checked_{dim} WHERE NOT bad))"
     for col, dim in [("product_id", "dim_product"), ("store_id", "dim_store"), ("date_id", "dim_date"),
                      ("depot_id", "dim_depot"), ("stock_id", "dim_stock")])
 
-BUILD_WAREHOUSE_SQL = _with(_FACT + """,
-dim_depot AS (SELECT depot_id, location FROM inv_depots),
-dim_stock AS (SELECT stock_id FROM stock),
-fact_sales AS (SELECT * FROM fact)""", "\nUNION ALL\n".join([
-    _violations("dim_product", "product_id", ["product_name", "price"], ["product_name", "manufacturer", "category"]),
-    _violations("dim_store", "store_id", ["store_name", "location"], ["store_name", "location"]),
-    _violations("dim_date", "date_id", ["sale_date"], [],
-                "(t.date_id, t.month) IN (SELECT (date_id, month) FROM dim_date GROUP BY 1 HAVING count(*) > 1)"),
-    _violations("dim_depot", "depot_id", ["location"], ["location"]),
-    _violations("dim_stock", "stock_id", [], []),
-    _violations("fact_sales", "sale_id", ["quantity", "amount", "date_id"], [], _FACT_REFERENCES),
-]))
+BUILD_WAREHOUSE_SQL = _with(_FACT + ",\n" + ",\n".join([
+    _checked("dim_product", "dim_product", ["product_id"], ["product_name", "price"], ["product_name", "manufacturer", "category"]),
+    _checked("dim_store", "dim_store", ["store_id"], ["store_name", "location"], ["store_name", "location"]),
+    _checked("dim_date", "dim_date", ["date_id"], ["sale_date"], []),
+    _checked("dim_depot", "inv_depots", ["depot_id"], ["location"], ["location"], "count(*) OVER (PARTITION BY t.location) > 1"),
+    _checked("dim_stock", "stock", ["stock_id"], [], []),
+    _checked("fact_sales", "fact", ["sale_id", "stock_id"], ["quantity", "amount", "date_id"], [], _FACT_REFERENCES),
+]), "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE bad) AS violations FROM checked_{t}"
+    for t in ["dim_product", "dim_store", "dim_date", "dim_depot", "dim_stock", "fact_sales"]))
 
 RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
 
@@ -614,3 +607,23 @@ SELECT st.store_name,
 FROM sales_depot p JOIN dim_store st ON p.store_id = st.store_id
 GROUP BY 1, 2
 """)
+
+CHAIN_SHARE_BY_TOWN_SQL = _with(_FACT, """
+SELECT location, year, store_name, quantity, amount,
+       CAST(quantity AS DOUBLE) / nullif(sum(quantity) OVER (PARTITION BY location, year), 0) AS quantity_share,
+       CAST(amount AS DOUBLE) / nullif(sum(amount) OVER (PARTITION BY location, year), 0) AS amount_share
+FROM (SELECT s.location, CAST(year(d.sale_date) AS INTEGER) AS year, s.store_name, CAST(sum(d.quantity) AS BIGINT) AS quantity,
+             CAST(sum(d.amount) AS DECIMAL(28,2)) AS amount
+      FROM dedup_sales d JOIN dim_store s ON d.store_id = s.store_id GROUP BY 1, 2, 3)
+""")
+
+PRICE_DRIFT_AUDIT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{system}' AS system, t.product_id, t.product_name, t.price, t.manufacturer,
+       NOT EXISTS (SELECT 1 FROM {other} o WHERE o.product_name = t.product_name AND o.price = t.price) AS price_differs,
+       NOT EXISTS (SELECT 1 FROM {other} o WHERE o.product_name = t.product_name
+                   AND o.manufacturer IS NOT DISTINCT FROM t.manufacturer) AS manufacturer_differs
+FROM {table} t
+WHERE t.product_name IN (SELECT product_name FROM {other})
+  AND NOT EXISTS (SELECT 1 FROM {other} o WHERE o.product_name = t.product_name AND o.price = t.price
+                  AND o.manufacturer IS NOT DISTINCT FROM t.manufacturer)"""
+    for system, table, other in [("sales", "src_products", "inv_products"), ("inventory", "inv_products", "src_products")])

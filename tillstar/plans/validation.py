@@ -4,8 +4,9 @@ A relational warehouse rejects bad rows on insert; Parquet accepts anything,
 so the build checks every table first.  Each row gets one boolean,
 ``violation``, true when it fails any check: a null or repeated primary key, a
 null required column, text over its declared width, or (for the fact) a
-non-null reference missing from its dimension.  A row failing several checks
-counts once.
+non-null reference missing from its dimension's valid rows.  A row failing
+several checks counts once.  Repeated keys and missing references are first
+found as small sets of values, which are then joined to the table.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ class TableRules:
     required: tuple[str, ...] = ()
     text_widths: tuple[tuple[str, int], ...] = ()
     extra_keys: tuple[tuple[str, ...], ...] = ()
+    nullable: tuple[str, ...] = ()  # columns of a key that may be null
 
 
 RULES: dict[str, TableRules] = {
@@ -35,9 +37,9 @@ RULES: dict[str, TableRules] = {
     "dim_store": TableRules(("store_id",), ("store_name", "location"),
                             (("store_name", NAME_WIDTH), ("location", NAME_WIDTH))),
     "dim_date": TableRules(("date_id",), ("sale_date",), (), (("date_id", "month"),)),
-    "dim_depot": TableRules(("depot_id",), ("location",), (("location", NAME_WIDTH),)),
+    "dim_depot": TableRules(("depot_id",), ("location",), (("location", NAME_WIDTH),), (("location",),)),
     "dim_stock": TableRules(("stock_id",)),
-    "fact_sales": TableRules(("sale_id",), ("quantity", "amount", "date_id")),
+    "fact_sales": TableRules(("sale_id", "stock_id"), ("quantity", "amount", "date_id"), nullable=("stock_id",)),
 }
 
 # The fact's references: column -> (dimension table, its key).
@@ -54,27 +56,32 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
+def missing_values(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``col`` that the first column of ``parent`` lacks."""
+    used = df.select(col).where(F.col(col).isNotNull()).distinct()
+    known = parent.select(F.col(parent.columns[0]).alias(col))
+    return computed_once(used.join(known, [col], "left_anti"))
+
+
 def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None
                     ) -> DataFrame:
     """``df`` with a boolean ``violation`` column (and the helper flags dropped)."""
     conds: list[Column] = []
     out = df
     for i, key in enumerate((rules.key, *rules.extra_keys)):
-        conds.append(_any([F.col(k).isNull() for k in key]))
+        conds.append(_any([F.col(k).isNull() for k in key if k not in rules.nullable]))
         # A key value held by more than one row marks every one of those rows.  The repeated
         # values are found by a partially aggregated count and joined back, so a value held by
         # millions of rows is never gathered into one task.
         repeated = computed_once(df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
                                  .withColumn(f"__rep{i}", F.lit(True)))
-        out = lookup_join(out, repeated, list(key), "left")
+        out = lookup_join(out, repeated, list(key), "left", null_safe=bool(rules.nullable))
         conds.append(F.col(f"__rep{i}").isNotNull())
     conds += [F.col(c).isNull() for c in rules.required]
     conds += [F.coalesce(F.char_length(F.col(c)) > w, F.lit(False)) for c, w in rules.text_widths]
     for col, parent in (references or {}).items():
-        marker = f"__ok_{col}"
-        keys = parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(marker, F.lit(True))
-        out = lookup_join(out, keys, [col], "left")
-        conds.append(F.col(col).isNotNull() & F.col(marker).isNull())
+        out = lookup_join(out, missing_values(df, col, parent).withColumn(f"__missing_{col}", F.lit(True)), [col], "left")
+        conds.append(F.col(f"__missing_{col}").isNotNull())
     helpers = [c for c in out.columns if c.startswith("__")]
     return out.withColumn("violation", _any(conds)).drop(*helpers)
 
@@ -91,19 +98,14 @@ def count_violations(flagged: DataFrame) -> tuple[int, int]:
 
 
 def fact_problem_counts(fact: DataFrame, references: dict[str, DataFrame]) -> dict[str, int]:
-    """In one aggregation: rows whose sale_id repeats, and per reference the non-null values its dimension lacks.
+    """Rows whose sale_id repeats, and per reference the non-null values its dimension lacks.
 
     Keys: ``repeated_sale_id_rows`` and ``unknown_<column>`` for each referenced column.
     """
-    out = fact
-    repeated = computed_once(fact.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
-                             .withColumn("__rep", F.lit(True)))
-    out = lookup_join(out, repeated, ["sale_id"], "left")
-    counts = [F.count(F.when(F.col("__rep").isNotNull(), 1)).alias("repeated_sale_id_rows")]
+    repeated = fact.groupBy("sale_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")).first()["n"]
+    out, counts = fact, [F.lit(repeated or 0).alias("repeated_sale_id_rows")]
     for col, parent in references.items():
-        marker = f"__ok_{col}"
-        keys = parent.select(F.col(parent.columns[0]).alias(col)).distinct().withColumn(marker, F.lit(True))
-        out = lookup_join(out, keys, [col], "left")
-        counts.append(F.count(F.when(F.col(col).isNotNull() & F.col(marker).isNull(), 1)).alias(f"unknown_{col}"))
+        out = lookup_join(out, missing_values(fact, col, parent).withColumn(f"__missing_{col}", F.lit(True)), [col], "left")
+        counts.append(F.count(f"__missing_{col}").alias(f"unknown_{col}"))
     row = out.agg(*counts).first()
     return {name: int(row[name]) for name in row.asDict()}

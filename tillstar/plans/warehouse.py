@@ -89,7 +89,10 @@ def rekey_sales_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def clean_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Rekeyed sales with ``amount`` in cents (half-up) and ``discount_pct`` parsed from text."""
-    rekeyed = rekey_sales_stores(rekey_sales_products(sales, products), stores)
+    return clean_columns(rekey_sales_stores(rekey_sales_products(sales, products), stores))
+
+
+def clean_columns(rekeyed: DataFrame) -> DataFrame:
     return rekeyed.select("sale_id", "product_id", "store_id", "quantity",
                           to_money("amount").alias("amount"), "sale_date",
                           parse_percent("discount").alias("discount_pct"))

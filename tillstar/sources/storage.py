@@ -2,12 +2,11 @@
 
 Each write of a table goes to a new version folder, ``<root>/<name>/v<time>-<id>``,
 so a failed or interrupted write never damages the table readers use.  A
-table's name is a catalog view over its current version; replacing a table
-repoints the view in one catalog operation, so readers of the name see either
-the complete old rows or the complete new rows, never a missing or partial
-table.  A small manifest (itself written by Spark, one file per commit)
-records which version is current and which build stages finished, so a new
-session, or a restarted build, finds the tables again.
+small manifest (itself written by Spark, one file per commit) records which
+version of each table is current, which tables were removed and which build
+stages finished.  One commit may switch several tables, and readers that go
+through the manifest see all of them switched or none.  For SQL, each name is
+also a catalog view, repointed after the commit.
 
 Only version folders written by this ``TableStore`` object are ever removed.
 """
@@ -50,6 +49,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of all files that match ``pattern``, in order."""
+    p, fs = _fs_path(spark, pattern)
+    return sorted(st.getPath().getParent().toString() for st in fs.globStatus(p) or [])
+
+
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Names, sizes and modification times of the files under ``paths``, as one text.
 
@@ -105,9 +110,16 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{path}`")
 
     def unname(self, name: str) -> None:
+        """Remove table ``name``; its files go too if this store wrote them and no other name has them."""
+        paths = {n: path for n, (path, _) in self.latest("table").items()}
+        removed = paths.pop(name, None)
+        if removed:
+            self.record("table", {name: None})
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        if removed and removed not in paths.values():
+            self.discard(removed)
 
-    def record(self, kind: str, entries: dict[str, str], fingerprint: str = "",
+    def record(self, kind: str, entries: dict[str, str | None], fingerprint: str = "",
                rows: dict[str, int] | None = None) -> None:
         """Append manifest entries for several names in one commit (one Spark write).
 
@@ -134,8 +146,10 @@ class TableStore:
                 .select("name", "e.path", "e.fingerprint", "e.rows").collect())
 
     def latest(self, kind: str, fingerprint: str | None = None) -> dict[str, tuple[str, str]]:
-        """For each name of ``kind`` (recorded with ``fingerprint``, if given): its latest (path, fingerprint)."""
-        return {r["name"]: (r["path"], r["fingerprint"]) for r in self._latest_entries(kind, fingerprint)}
+        """For each name of ``kind`` (recorded with ``fingerprint``, if given) that wasn't removed: its latest
+        (path, fingerprint)."""
+        return {r["name"]: (r["path"], r["fingerprint"]) for r in self._latest_entries(kind, fingerprint)
+                if r["path"] is not None}
 
     def latest_rows(self, kind: str, fingerprint: str | None = None) -> dict[str, int | None]:
         """For each name of ``kind``: the row count of its latest entry."""
@@ -167,14 +181,11 @@ class TableStore:
         return self.table(name).select(*columns)
 
     def table(self, name: str) -> DataFrame:
-        """The current rows of ``name``, from the catalog or else from the manifest."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return self.spark.table(self.qualified(name))
+        """The current rows of ``name``."""
         current = self.latest("table").get(name)
         if current is None:
             raise KeyError(f"no table {name} under {self.root}")
-        self.point(name, current[0])
-        return self.spark.table(self.qualified(name))
+        return self.read_path(current[0])
 
     # Cleaning up ----------------------------------------------------------------------------
 

@@ -5,11 +5,11 @@ a folder, a message bus); outlets and catalogue are static tables.  Each job
 runs as a streaming query with its progress in a checkpoint folder, so a
 stopped query restarts from its last committed micro-batch.
 
-Outputs are written by ``foreachBatch`` into a ``BatchLog``: one folder per
-micro-batch id.  A micro-batch replayed after a failure finds its folder
-already committed and writes nothing, and a crash during a write leaves only
-uncommitted temporary files that readers ignore, so every row is stored
-exactly once without deleting anything.
+Outputs are written by ``foreachBatch`` into a ``BatchLog``: a folder for each
+attempt at a micro-batch.  A micro-batch replayed after a failure writes
+nothing if an attempt was committed, and a new attempt otherwise.  Readers
+take only committed attempts, one per batch, so every row is read exactly once
+without deleting anything.
 
 * ``validate_sales``: accepted and quarantined rows, each with a reason.
 * ``dedup_sales``: clean, rekey and deduplicate with Spark's state store (one
@@ -25,6 +25,7 @@ exactly once without deleting anything.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,7 +39,7 @@ from tillstar.operators.joins import lookup_join
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import SRC_SALES
 from tillstar.sources.ingest import SALES_SYSTEM, flag_rows
-from tillstar.sources.storage import path_exists
+from tillstar.sources.storage import matching_folders
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -53,28 +54,38 @@ def sales_file_stream(spark: SparkSession, folder: str, files_per_batch: int | N
 
 @dataclass
 class BatchLog:
-    """A table written one micro-batch at a time: ``<path>/batch_id=<n>/``."""
+    """A table written one micro-batch at a time: ``<path>/batch_id=<n>/attempt=<id>/``."""
 
     spark: SparkSession
     path: str
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={int(batch_id)}"
+    def _committed(self, batch: str = "*") -> list[str]:
+        """The folder of the first committed attempt at each batch."""
+        folders = matching_folders(self.spark, f"{self.path}/batch_id={batch}/attempt=*/_SUCCESS")
+        return list({folder.rpartition("/")[0]: folder for folder in reversed(folders)}.values())
 
     def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return bool(self._committed(str(int(batch_id))))
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Store ``df`` as batch ``batch_id`` unless that batch is already committed."""
         if self.committed(batch_id):
             return False
-        df.write.mode("append").parquet(self._folder(batch_id))
+        df.write.parquet(f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
         return True
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop("attempt")
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self._read(self._committed(str(int(batch_id)))).drop("batch_id")
+
     def read(self, schema_of: DataFrame | None = None) -> DataFrame:
         """Every committed batch, with its ``batch_id``; empty (with ``schema_of``'s columns) if none yet."""
-        if path_exists(self.spark, self.path):
-            return self.spark.read.parquet(self.path)
+        folders = self._committed()
+        if folders:
+            return self._read(folders)
         if schema_of is None:
             raise FileNotFoundError(self.path)
         return schema_of.limit(0).withColumn("batch_id", F.lit(0))
@@ -179,7 +190,7 @@ def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_d
         if emitted.committed(batch_id) and (totals is None or totals.committed(batch_id)):
             return
         emitted.write(new_survivors(changed, columns), batch_id)
-        new = emitted.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        new = emitted.read_batch(batch_id)
         if totals is not None:
             delta = month_totals(new)
             before = totals.latest(["month"], schema_of=delta, below=batch_id)
