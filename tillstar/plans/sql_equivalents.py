@@ -294,19 +294,6 @@ JOIN dim_store s ON f.store_id = s.store_id
 JOIN dim_date d ON f.date_id = d.date_id""")
 
 
-def _count_of(name: str, statement: str) -> str:
-    body = statement.strip()
-    return f"SELECT '{name}' AS report_name, count(*) AS row_count FROM ({body})"
-
-
-PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join([
-    _count_of("store_month_averages", STORE_MONTH_AVERAGES_SQL),
-    _count_of("monthly_totals", MONTHLY_TOTALS_SQL),
-    _count_of("best_sellers", BEST_SELLERS_SQL),
-    _count_of("low_stock", LOW_STOCK_SQL),
-    _count_of("chain_quarter_average", CHAIN_QUARTER_AVERAGE_SQL),
-])
-
 # Audits -----------------------------------------------------------------------------------
 
 CHECK_UNIQUE_KEYS_SQL = """
@@ -548,19 +535,42 @@ _FACT_REFERENCES = " OR ".join(
     for col, dim in [("product_id", "dim_product"), ("store_id", "dim_store"), ("date_id", "dim_date"),
                      ("depot_id", "dim_depot"), ("stock_id", "dim_stock")])
 
-BUILD_WAREHOUSE_SQL = _with(_FACT + ",\n" + ",\n".join([
+_CHECKED = _FACT + ",\n" + ",\n".join([
     _checked("dim_product", "dim_product", ["product_id"], ["product_name", "price"], ["product_name", "manufacturer", "category"]),
     _checked("dim_store", "dim_store", ["store_id"], ["store_name", "location"], ["store_name", "location"]),
     _checked("dim_date", "dim_date", ["date_id"], ["sale_date"], []),
     _checked("dim_depot", "inv_depots", ["depot_id"], ["location"], ["location"], "count(*) OVER (PARTITION BY t.location) > 1"),
     _checked("dim_stock", "stock", ["stock_id"], [], []),
     _checked("fact_sales", "fact", ["sale_id", "stock_id"], ["quantity", "amount", "date_id"], [], _FACT_REFERENCES),
-]), "\nUNION ALL\n".join(
+])
+
+BUILD_WAREHOUSE_SQL = _with(_CHECKED, "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE bad) AS violations FROM checked_{t}"
     for t in ["dim_product", "dim_store", "dim_date", "dim_depot", "dim_stock", "fact_sales"]))
 
 RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
 
+# Row counts of the five standard reports over the published warehouse, the valid rows of all tables.
+PUBLISH_REPORTS_SQL = _with(_CHECKED + """,
+sold AS (
+  SELECT f.*, d.year, p.product_name, s.store_name, s.location, dep.location AS depot, st.available_qty
+  FROM checked_fact_sales f
+  LEFT JOIN dim_date d ON f.date_id = d.date_id
+  LEFT JOIN dim_product p ON f.product_id = p.product_id
+  LEFT JOIN dim_store s ON f.store_id = s.store_id
+  LEFT JOIN inv_depots dep ON f.depot_id = dep.depot_id
+  LEFT JOIN inv_stock st ON f.stock_id = st.stock_id
+  WHERE NOT f.bad
+)""", """
+SELECT 'store_month_averages' AS report_name, count(DISTINCT store_id) AS row_count FROM sold WHERE month = 3
+UNION ALL SELECT 'monthly_totals', count(DISTINCT month) FROM sold
+UNION ALL SELECT 'best_sellers', count(*) FROM (
+  SELECT DISTINCT product_id, product_name, store_name, location FROM sold WHERE year = 2022 AND product_id IS NOT NULL)
+UNION ALL SELECT 'low_stock', count(*) FROM sold
+WHERE available_qty < 200 AND product_id IS NOT NULL AND depot = (SELECT min(location) FROM checked_dim_depot WHERE NOT bad)
+UNION ALL SELECT 'chain_quarter_average', count(DISTINCT month) FROM sold
+WHERE month BETWEEN 10 AND 12 AND store_name = (SELECT min(store_name) FROM checked_dim_store WHERE NOT bad)""")
+
 # The default statement of sql_over_warehouse_views (year 2022), over the same tables.
 SQL_OVER_WAREHOUSE_VIEWS_SQL = _with(_FACT, """
 SELECT s.store_name, d.month, count(*) AS sales, sum(f.amount) AS amount
