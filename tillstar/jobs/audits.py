@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.context import Job
+from tillstar.jobs.warehouse import published_or_built
 from tillstar.operators.sampling import inject_duplicates, relabel_sample, sample_rows
 from tillstar.plans import audits as au
 from tillstar.plans import warehouse as wh
@@ -152,3 +153,15 @@ def price_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue records whose price or manufacturer text differs between the two systems for the same name."""
     s = Job(spark, source_dir, "price_drift_audit").sources
     return au.price_drift_audit(s.products, s.inv_products)
+
+
+def match_leftover_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse product, by id or by text and price, of each inventory product that exact matching leaves unpaired."""
+    b = Job(spark, source_dir, "match_leftover_products").lazy_build
+    return au.match_leftover_products(b.sources.inv_products, b.dim_product, b.crosswalk)
+
+
+def trace_sales_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every till sale in the published warehouse, so that its totals can be reconciled with the tills."""
+    job = Job(spark, source_dir, "trace_sales_to_warehouse")
+    return au.trace_sales(job.lazy_build.clean_sales, job.build.sales_depot, published_or_built(job)["fact_sales"])

@@ -7,11 +7,14 @@ from a short lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.context import Job
-from tillstar.jobs.warehouse import build_warehouse, published_tables
+from tillstar.jobs.warehouse import published_or_built
 from tillstar.plans import reports as rp
+from tillstar.plans import warehouse as wh
 
 
 def store_month_averages(spark: SparkSession, source_dir: str, month: int = 3) -> DataFrame:
@@ -119,11 +122,7 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     Where no warehouse is published yet, one is built and published first.
     """
     job = Job(spark, source_dir, "publish_reports")
-    try:
-        tables = published_tables(job)
-    except LookupError:
-        build_warehouse(spark, source_dir)
-        tables = published_tables(job)
+    tables = published_or_built(job)
     counts = []
     for name, df in standard_reports(tables).items():
         stored = job.store.replace(f"report_{name}", df)
@@ -159,3 +158,9 @@ def discount_band_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, units and amount per chain and discount band."""
     b = Job(spark, source_dir, "discount_band_totals").build
     return rp.discount_band_totals(b.sales_depot, b.dim_store)
+
+
+def forecast_town_demand(spark: SparkSession, source_dir: str, first_month: dt.date = dt.date(2022, 10, 1)) -> DataFrame:
+    """Units each depot town is expected to sell in ``first_month`` and the two months after it, beside actual sales."""
+    s = Job(spark, source_dir, "forecast_town_demand").sources
+    return rp.forecast_town_demand(wh.dedup_dated(s.sales, s.products, s.stores), wh.build_dim_store(s.stores), s.depots, first_month)

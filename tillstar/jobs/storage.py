@@ -7,11 +7,16 @@ what it stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.jobs.context import Job
+from tillstar.jobs.warehouse import published_or_built
 from tillstar.operators.dedup import UNDATED_KEY
 from tillstar.operators.identity import STORE_KEY
+from tillstar.operators.joins import computed_once
 from tillstar.operators.merge import admit_new, apply_merge, merge_lowest
 from tillstar.plans import warehouse as wh
 from tillstar.sources.connectors import folder_failover_scan
@@ -20,6 +25,8 @@ from tillstar.sources.storage import TableStore, write_by_id_range
 
 # Sale-id bound at which the source system splits its sales table.
 SALE_ID_BOUND = 5_500_000
+# Parts of the stored deduplicated sales; a merge rewrites only those that hold a replaced sale.
+SALE_BUCKETS = 64
 
 
 # Ingestion ---------------------------------------------------------------------------------
@@ -100,6 +107,10 @@ def insert_new_outlets(store: TableStore, name: str, batch: DataFrame) -> DataFr
     return current
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("sale_id"), F.lit(SALE_BUCKETS)).cast("int")
+
+
 def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, products: DataFrame,
                       stores: DataFrame) -> DataFrame:
     """Merge raw sales into the stored deduplicated sales ``name``; returns the table after the merge.
@@ -108,22 +119,30 @@ def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, produc
     the stored survivors: new groups enter, and a batch sale with a lower id
     than a stored survivor replaces it.  The result equals deduplicating all
     sales ever merged; merging the same batch again writes nothing.
+
+    The table is stored in parts by a hash of the sale id.  New sales are added
+    as further files, and only parts that hold a replaced sale are rewritten.
     """
-    current = store.table(name)
     batch = wh.clean_sales(raw_batch, products, stores)
-    entering, superseded = merge_lowest(current, batch, UNDATED_KEY, "sale_id")
-    path = store.write(f"{name}_entering", entering)
-    entering = store.read_path(path)
-    if entering.limit(1).count():
-        current = store.replace(name, apply_merge(current, entering, superseded, "sale_id"))
-    store.discard(path)
-    return current
+    parts = store.parts(name)
+    current = store.read_parts(list(parts), batch.schema)
+    entering, superseded = map(computed_once, merge_lowest(current, batch, UNDATED_KEY, "sale_id"))
+    added = store.write_parts(name, entering, _bucket())
+    touched = {str(r[0]) for r in superseded.select(_bucket()).distinct().collect()}  # at most SALE_BUCKETS numbers
+    old = [path for path, bucket in parts.items() if bucket in touched]
+    if old:
+        stays = apply_merge(store.read_parts(old, batch.schema), entering.limit(0), superseded, "sale_id")
+        added |= store.write_parts(name, stays, _bucket())
+    store.commit_parts(name, added, old)
+    return store.read_parts(list(store.parts(name)), batch.schema)
 
 
 def load_deduplicated_sales(store: TableStore, name: str, raw_sales: DataFrame, products: DataFrame,
                             stores: DataFrame) -> DataFrame:
     """Store the deduplicated form of ``raw_sales`` as table ``name`` (the initial load before merges)."""
-    return store.replace(name, wh.dedup_sales(wh.clean_sales(raw_sales, products, stores)))
+    sales = wh.dedup_sales(wh.clean_sales(raw_sales, products, stores))
+    store.commit_parts(name, store.write_parts(name, sales, _bucket()), list(store.parts(name)))
+    return store.read_parts(list(store.parts(name)), sales.schema)
 
 
 # SQL over the warehouse ---------------------------------------------------------------------------
@@ -156,3 +175,26 @@ def sql_over_warehouse_views(spark: SparkSession, source_dir: str, sql: str = CH
     register_views(b.tables())
     return spark.sql(sql, args=args if args is not None else {"year": 2022})
 
+
+# Backups --------------------------------------------------------------------------------------------
+
+def backup_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save a dated copy of the published warehouse, restore it, and compare: ``table_name, row_count, differing_rows``.
+
+    Each run adds a copy under ``backups/<date and time>`` beside the stored tables and leaves earlier ones as they
+    are.  The copy is restored to a folder of its own; ``differing_rows`` counts rows that only the published or
+    only the restored table holds, all columns compared.
+    """
+    job = Job(spark, source_dir, "backup_warehouse")
+    taken = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
+    counts = []
+    for name, published in published_or_built(job).items():
+        published.write.parquet(f"{job.store.root}/backups/{taken}/{name}")
+        spark.read.parquet(f"{job.store.root}/backups/{taken}/{name}").write.parquet(f"{job.store.root}/restored/{taken}/{name}")
+        restored = spark.read.parquet(f"{job.store.root}/restored/{taken}/{name}")
+        both = (published.select("*", F.lit(1).alias("__left"), F.lit(0).alias("__right"))
+                .unionByName(restored.select("*", F.lit(0).alias("__left"), F.lit(1).alias("__right"))))
+        rows = both.groupBy(*published.columns).agg(F.sum("__left").alias("__left"), F.sum("__right").alias("__right"))
+        total = rows.agg(F.sum("__right"), F.sum(F.abs(F.col("__left") - F.col("__right")))).first()
+        counts.append((name, total[0] or 0, total[1] or 0))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, differing_rows bigint")

@@ -282,6 +282,15 @@ def published_tables(job: Job) -> dict[str, DataFrame]:
             for name in WAREHOUSE_TABLES}
 
 
+def published_or_built(job: Job) -> dict[str, DataFrame]:
+    """The published tables; where no warehouse is published yet, one is built and published first."""
+    try:
+        return published_tables(job)
+    except LookupError:
+        build_warehouse(job.spark, job.source_dir)
+        return published_tables(job)
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, validate and publish all six tables in one run: ``table_name, row_count, violations``.
 

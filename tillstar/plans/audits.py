@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import date_form, ensure_suffix, format_money, loose_text, parse_money, parse_percent
 from tillstar.operators.checks import check_foreign_key, check_not_null, check_unique, check_width
 from tillstar.operators.dedup import UNDATED_KEY
 from tillstar.operators.identity import PRODUCT_KEY, STORE_KEY
-from tillstar.operators.joins import lookup_join, small_join
+from tillstar.operators.joins import keyed_join, lookup_join, small_join
 from tillstar.plans.warehouse import Build, product_ids, store_ids
 from tillstar.schemas import AMOUNT_LIMIT, DISCOUNT_WIDTH, NAME_WIDTH, STOCK_DATE_WIDTH
 from tillstar.sources.tables import Sources
@@ -353,3 +353,61 @@ def approx_top_products(sales_rekeyed: DataFrame, share: float = 0.01) -> DataFr
     counts = rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("sales_estimate"))
     total = rows.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("sales_estimate") >= total * F.lit(share))
+
+
+def match_leftover_products(inv_products: DataFrame, dim_product: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The warehouse product of each inventory product that the crosswalk leaves unpaired.
+
+    ``inv_product_id, product_id, matched_by, price_gap``: the product with the same id (``id``), else that with
+    the closest price among unpaired products whose id the inventory doesn't use and whose name and manufacturer
+    agree but for case and spaces (``text``), ties to the lowest id; else nulls.  ``price_gap`` is the inventory
+    price less the product's.  Texts are sorted by price, so a product meets only its neighbours in price.
+    """
+    def spaced(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
+
+    texts = [spaced("product_name").alias("name"), spaced("manufacturer").alias("maker")]
+    left = keyed_join(inv_products, crosswalk.select(F.col("inv_product_id").alias("product_id")).distinct(), ["product_id"], "left_anti")
+    unused = (keyed_join(dim_product, crosswalk.select("product_id").distinct(), ["product_id"], "left_anti")
+              .join(inv_products.select("product_id").distinct(), ["product_id"], "left_anti"))
+    offers = unused.groupBy(*texts, "price").agg(F.min("product_id").alias("offer"))
+    asked = left.select(*texts, "price", F.col("product_id").alias("inv_product_id"), F.lit(True).alias("asks"))
+    together = asked.unionByName(offers, allowMissingColumns=True)
+    offer = F.when(F.col("offer").isNotNull(), F.struct("price", "offer"))
+
+    def nearest(order: Column) -> Column:
+        seen = Window.partitionBy("name", "maker").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(offer, ignorenulls=True).over(seen)
+
+    def ranked(side: str) -> Column:
+        return F.when(F.col(side).isNotNull(), F.struct(F.abs(F.col("price") - F.col(f"{side}.price")).alias("gap"),
+                                                        F.col(f"{side}.offer").alias("id"), F.col(f"{side}.price").alias("price")))
+
+    near = (together.withColumn("below", nearest(F.asc("price"))).withColumn("above", nearest(F.desc("price")))
+            .where("asks and name is not null")
+            .select("inv_product_id", F.least(ranked("below"), ranked("above")).alias("near")))
+    same = dim_product.select(F.col("product_id").alias("same_id"), F.col("price").alias("same_price"))
+    by_id = left.select(F.col("product_id").alias("inv_product_id"), "price").join(same, F.col("inv_product_id") == F.col("same_id"), "left")
+    has_id = F.col("same_id").isNotNull()
+    return by_id.join(near, ["inv_product_id"], "left").select(
+        "inv_product_id", F.coalesce("same_id", "near.id").alias("product_id"),
+        F.when(has_id, "id").when(F.col("near").isNotNull(), "text").alias("matched_by"),
+        (F.col("price") - F.when(has_id, F.col("same_price")).otherwise(F.col("near.price"))).cast("decimal(11,2)").alias("price_gap"))
+
+
+def trace_sales(clean: DataFrame, sales_depot: DataFrame, published_fact: DataFrame) -> DataFrame:
+    """What became of every till sale: ``sale_id, kept_sale_id, outcome, fact_rows``.
+
+    ``kept_sale_id`` is the sale that stands for its group of repeats.  ``outcome`` is ``repeat``, ``no_depot``,
+    ``quarantined`` or ``published``, the first that applies; ``fact_rows`` counts the published rows of the sale.
+    """
+    kept = clean.groupBy(*UNDATED_KEY).agg(F.min("sale_id").alias("kept_sale_id"))
+    traced = keyed_join(clean.select("sale_id", *UNDATED_KEY), kept, UNDATED_KEY, null_safe=True)
+    placed = (sales_depot.select("sale_id", F.lit(0).alias("n")).unionByName(published_fact.select("sale_id", F.lit(1).alias("n")))
+              .groupBy("sale_id").agg(F.sum("n").alias("n")))
+    repeat = F.col("sale_id") != F.col("kept_sale_id")
+    outcome = (F.when(repeat, "repeat").when(F.col("n").isNull(), "no_depot")
+               .when(F.col("n") == 0, "quarantined").otherwise("published"))
+    return traced.join(placed, ["sale_id"], "left").select(
+        "sale_id", "kept_sale_id", outcome.alias("outcome"),
+        F.when(repeat | F.col("n").isNull(), F.lit(0)).otherwise(F.col("n")).cast("long").alias("fact_rows"))

@@ -10,11 +10,14 @@ so month filters prune files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import ensure_suffix, mean_half_up, parse_stock_date
 from tillstar.operators.joins import lookup_join, small_join
+from tillstar.operators.ranking import number_rows
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -234,9 +237,8 @@ def depot_sell_through(sales_depot: DataFrame, stock: DataFrame, dim_depot: Data
                .groupBy("depot_id", "product_id").agg(F.sum("available_qty").cast("long").alias("units_on_hand")))
     both = lookup_join(sold, on_hand, ["depot_id", "product_id"], "left")
     placed = small_join(both, dim_depot.select("depot_id", "location"), ["depot_id"], "inner")
-    rank = F.row_number().over(Window.partitionBy("location").orderBy(F.desc_nulls_first("units_sold"),
-                                                                      F.asc("product_id")))
-    return placed.select("location", "product_id", "units_sold", "units_on_hand", rank.cast("int").alias("sell_rank"))
+    ranked = number_rows(placed, "location", [F.desc_nulls_first("units_sold"), F.asc("product_id")], "sell_rank")
+    return ranked.select("location", "product_id", "units_sold", "units_on_hand", F.col("sell_rank").cast("int"))
 
 
 def discount_band(pct: Column) -> Column:
@@ -269,3 +271,37 @@ def chain_share_by_town(sales: DataFrame, dim_store: DataFrame) -> DataFrame:
     shares = [F.try_divide(F.col(c).cast("double"), F.sum(c).over(town).cast("double")).alias(f"{c}_share")
               for c in ("quantity", "amount")]
     return chains.select("location", "year", "store_name", "quantity", "amount", *shares)
+
+
+def forecast_town_demand(sales: DataFrame, dim_store: DataFrame, depots: DataFrame, first_month: dt.date) -> DataFrame:
+    """Units that each depot town will sell in ``first_month`` and the two months after it, beside those it did sell.
+
+    ``location, year, month, actual_quantity, forecast_quantity``, for towns with sales before ``first_month``.
+    The forecast is the mean of three figures: the town's units in the same month one year and two years
+    earlier, and the town's share of the last twelve months' units applied to all towns' units of that month one
+    year earlier.  The share steadies towns with few sales.  Without sales two years earlier, the other two count.
+    """
+    first = F.lit(first_month)
+    per_store = (sales.where(F.col("sale_date").isNotNull()).groupBy("store_id", F.trunc("sale_date", "month").alias("sold"))
+                 .agg(F.sum("quantity").alias("units")))
+    towns = dim_store.select("store_id", "location").join(depots.select("location").distinct(), "location")
+    ahead = small_join(per_store, towns, ["store_id"], "inner").withColumn(
+        "target", F.explode(F.sequence(first, F.add_months(first, 2), F.expr("interval 1 month"))))
+
+    def units(when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col("units"))), F.lit(0))
+
+    sold = F.col("sold")
+    known = (ahead.groupBy("location", "target")
+             .agg(F.min("sold").alias("begins"), units(sold == F.col("target")).cast("long").alias("actual_quantity"),
+                  units(sold == F.add_months("target", -12)).alias("last_year"),
+                  units(sold == F.add_months("target", -24)).alias("year_before"),
+                  units((sold < first) & (sold >= F.add_months(first, -12))).alias("twelve_months"))
+             .where(F.col("begins") < first))
+    all_towns = Window.partitionBy("target")
+    share = F.try_divide(F.col("twelve_months"), F.sum("twelve_months").over(all_towns))
+    pooled = F.coalesce(share * F.sum("last_year").over(all_towns), F.lit(0.0))
+    older = (F.sum("year_before").over(all_towns) > 0).cast("int")
+    mean = (F.col("last_year") + pooled + older * F.col("year_before")) / (2 + older)
+    return known.select("location", F.year("target").alias("year"), F.month("target").alias("month"), "actual_quantity",
+                        F.greatest(mean, F.lit(0.0)).alias("forecast_quantity"))

@@ -637,3 +637,43 @@ WHERE t.product_name IN (SELECT product_name FROM {other})
   AND NOT EXISTS (SELECT 1 FROM {other} o WHERE o.product_name = t.product_name AND o.price = t.price
                   AND o.manufacturer IS NOT DISTINCT FROM t.manufacturer)"""
     for system, table, other in [("sales", "src_products", "inv_products"), ("inventory", "inv_products", "src_products")])
+
+MATCH_LEFTOVER_PRODUCTS_SQL = _with(_DIMS + """,
+leftover AS (
+  SELECT *, lower(trim(regexp_replace(product_name, ' +', ' ', 'g'), ' ')) AS name,
+         lower(trim(regexp_replace(manufacturer, ' +', ' ', 'g'), ' ')) AS maker
+  FROM inv_products WHERE product_id NOT IN (SELECT inv_product_id FROM crosswalk)
+),
+unused AS (
+  SELECT *, lower(trim(regexp_replace(product_name, ' +', ' ', 'g'), ' ')) AS name,
+         lower(trim(regexp_replace(manufacturer, ' +', ' ', 'g'), ' ')) AS maker
+  FROM dim_product
+  WHERE product_id NOT IN (SELECT product_id FROM crosswalk) AND product_id NOT IN (SELECT product_id FROM inv_products)
+),
+matched AS (
+  SELECT l.product_id AS inv_product_id, l.price, same.product_id AS same_id, coalesce(same.product_id, u.product_id) AS product_id,
+         coalesce(same.price, u.price) AS matched_price
+  FROM leftover l
+  LEFT JOIN dim_product same ON l.product_id = same.product_id
+  LEFT JOIN unused u ON l.name = u.name AND l.maker IS NOT DISTINCT FROM u.maker
+  QUALIFY row_number() OVER (PARTITION BY l.product_id ORDER BY abs(l.price - u.price), u.product_id) = 1
+)""", """
+SELECT inv_product_id, product_id, CASE WHEN same_id IS NOT NULL THEN 'id' WHEN product_id IS NOT NULL THEN 'text' END AS matched_by,
+       CAST(price - matched_price AS DECIMAL(11,2)) AS price_gap
+FROM matched""")
+
+TRACE_SALES_TO_WAREHOUSE_SQL = _with(_CHECKED + """,
+traced AS (
+  SELECT sale_id, min(sale_id) OVER (PARTITION BY product_id, store_id, quantity, amount, discount_pct) AS kept_sale_id
+  FROM clean_sales
+),
+published AS (SELECT sale_id, count(*) AS n FROM checked_fact_sales WHERE NOT bad GROUP BY sale_id)""", """
+SELECT t.sale_id, t.kept_sale_id,
+       CASE WHEN t.sale_id <> t.kept_sale_id THEN 'repeat'
+            WHEN t.sale_id NOT IN (SELECT sale_id FROM sales_depot) THEN 'no_depot'
+            WHEN p.n IS NULL THEN 'quarantined' ELSE 'published' END AS outcome,
+       CASE WHEN t.sale_id = t.kept_sale_id THEN coalesce(p.n, 0) ELSE 0 END AS fact_rows
+FROM traced t LEFT JOIN published p ON t.sale_id = p.sale_id""")
+
+BACKUP_WAREHOUSE_SQL = _with("warehouse AS (" + BUILD_WAREHOUSE_SQL + ")", """
+SELECT table_name, row_count - violations AS row_count, 0 AS differing_rows FROM warehouse""")

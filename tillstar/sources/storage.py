@@ -18,7 +18,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,6 +187,27 @@ class TableStore:
             raise KeyError(f"no table {name} under {self.root}")
         return self.read_path(current[0])
 
+    # Tables in parts -----------------------------------------------------------------------------
+
+    def write_parts(self, name: str, df: DataFrame, part: Column) -> dict[str, str]:
+        """Write ``df`` in a folder for each value of ``part``, not yet current: each folder with its value."""
+        path = self.write(name, df.withColumn("__part", part).hint("rebalance", "__part"), ["__part"])
+        return {folder: folder.rpartition("=")[2] for folder in matching_folders(self.spark, f"{path}/__part=*/*.parquet")}
+
+    def commit_parts(self, name: str, added: dict[str, str], removed: list[str]) -> None:
+        """Add folders to table ``name`` and take others out, in one commit."""
+        if added or removed:
+            self.record(f"part of {name}", {**{path: path for path in added}, **{path: None for path in removed}})
+
+    def parts(self, name: str) -> dict[str, str]:
+        """The current folders of table ``name``, each with its part's value."""
+        return {path: path.rpartition("=")[2] for path in self.latest(f"part of {name}")}
+
+    def read_parts(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # Cleaning up ----------------------------------------------------------------------------
 
     def discard(self, path: str) -> bool:
