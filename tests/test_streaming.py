@@ -50,7 +50,7 @@ def test_stream_dedup_matches_batch_dedup(spark):
     everything = waves[0].unionByName(waves[1]).unionByName(waves[2])
     batch = keep_lowest(wh.clean_sales(everything, products, stores), UNDATED_KEY)
     assert as_bag(emitted.read().drop("batch_id").collect()) == as_bag(batch.collect())
-    got = {r["month"]: (r["total_quantity"], float(r["total_amount"])) for r in totals.latest(["month"]).collect()}
+    got = {r["month"]: (r["total_quantity"], float(r["total_amount"])) for r in totals.last(totals.read()).collect()}
     want = {}
     for r in batch.collect():
         q, a = want.get(r["sale_date"].month, (0, 0.0))
@@ -70,7 +70,7 @@ def test_daily_store_totals_include_late_rows(spark):
     _, stores, waves, log = _replay(
         spark, lambda s, p, t, o, c: streams.daily_store_totals(s, t, o, c))
     got = {(r["sale_date"], r["store_id"]): (r["sales"], r["quantity"], float(r["amount"]))
-           for r in log.latest(["sale_date", "store_id"]).collect()}
+           for r in log.current().collect()}
     assert got[(D(2021, 12, 31), 10)] == (1, 4, 8.25)
     assert got[(D(2022, 2, 1), 12)] == (2, 2, 18.0)
     assert got[(D(2022, 3, 2), None)] == (1, 1, 2.0)

@@ -20,7 +20,7 @@ without deleting anything.
   from each batch's new survivors.
 * ``daily_store_totals``: Spark's own stateful aggregation per day and outlet
   (no watermark: a sale months late still updates its day); each batch's
-  changed groups are appended to the log and the latest value per group wins.
+  changed groups are upserted into a current table, by month.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions import to_money
 from tillstar.operators.dedup import UNDATED_KEY
-from tillstar.operators.joins import lookup_join
+from tillstar.operators.joins import keyed_join, lookup_join
 from tillstar.plans import warehouse as wh
 from tillstar.schemas import SRC_SALES
 from tillstar.sources.ingest import SALES_SYSTEM, flag_rows
@@ -94,15 +94,46 @@ class BatchLog:
         """Rows of batches committed before ``batch_id`` (never the replayed batch itself)."""
         return self.read(schema_of).where(F.col("batch_id") < int(batch_id))
 
-    def latest(self, key: list[str], schema_of: DataFrame | None = None,
-               below: int | None = None) -> DataFrame:
-        """For each ``key``, its row from the highest batch (optionally only batches below ``below``)."""
-        rows = self.read(schema_of)
-        if below is not None:
-            rows = rows.where(F.col("batch_id") < int(below))
-        value_cols = [c for c in rows.columns if c not in key and c != "batch_id"]
-        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("__v"))
-        return latest.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+    def last(self, schema_of: DataFrame, below: int | None = None) -> DataFrame:
+        """The rows of the highest committed batch (optionally only of batches below ``below``)."""
+        numbers = [n for f in self._committed() for n in [_batch_number(f)] if below is None or n < below]
+        return self.read_batch(max(numbers)) if numbers else schema_of.limit(0)
+
+    def write_current(self, changed: DataFrame, batch_id: int, key: list[str], part: Column) -> bool:
+        """Upsert ``changed`` by ``key`` into the current table, rewriting only the parts that it touches.
+
+        ``part`` must follow from ``key`` and have few values, as months have.
+        """
+        if self.committed(batch_id):
+            return False
+        changed = changed.withColumn("part", F.coalesce(part.cast("string"), F.lit("none"))).persist()
+        touched = {r["part"] for r in changed.select("part").distinct().collect()}
+        old = [folder for value, folder in self._parts(below=batch_id).items() if value in touched]
+        rows = changed
+        if old:
+            stored = self._read(old).drop("batch_id").withColumn("part", F.col("part").cast("string"))
+            rows = rows.unionByName(keyed_join(stored, changed.select(*key), key, "left_anti", null_safe=True))
+        rows.write.partitionBy("part").parquet(f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
+        changed.unpersist()
+        return True
+
+    def _parts(self, below: int | None = None) -> dict[str, str]:
+        """For each part, its folder in the highest committed batch that wrote it."""
+        committed, current = set(self._committed()), {}
+        folders = set(matching_folders(self.spark, f"{self.path}/batch_id=*/attempt=*/part=*/*.parquet"))
+        for folder in sorted(folders, key=_batch_number):
+            attempt, _, value = folder.rpartition("/part=")
+            if attempt in committed and (below is None or _batch_number(folder) < below):
+                current[value] = folder
+        return current
+
+    def current(self) -> DataFrame:
+        """The current table that ``write_current`` keeps."""
+        return self._read(list(self._parts().values())).drop("batch_id", "part")
+
+
+def _batch_number(folder: str) -> int:
+    return int(folder.rpartition("/batch_id=")[2].partition("/")[0])
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -178,8 +209,8 @@ def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_d
     Sales arrive in ``sale_id`` order, so a group's first survivor is final:
     each batch appends the groups it starts, and a later repeat only touches
     state.  The work per batch grows with the batch, not with the history.
-    With ``monthly``, ``<out_dir>/monthly_totals`` also receives, per batch,
-    the new totals of the months that batch changed.
+    With ``monthly``, ``<out_dir>/monthly_totals`` also holds the totals of all
+    months, written anew by each batch: its last batch is the current table.
     """
     spark = stream.sparkSession
     emitted = BatchLog(spark, f"{out_dir}/sales")
@@ -193,8 +224,7 @@ def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_d
         new = emitted.read_batch(batch_id)
         if totals is not None:
             delta = month_totals(new)
-            before = totals.latest(["month"], schema_of=delta, below=batch_id)
-            totals.write(add_totals(before, delta), batch_id)
+            totals.write(add_totals(totals.last(delta, below=batch_id), delta), batch_id)
 
     query = (survivors(stream, products, stores).writeStream.queryName("dedup_sales").outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
@@ -210,21 +240,17 @@ def month_totals(sales: DataFrame) -> DataFrame:
 
 
 def add_totals(before: DataFrame, delta: DataFrame) -> DataFrame:
-    """New totals for the months in ``delta``: earlier totals (if any) plus the delta."""
-    joined = delta.join(before.withColumnsRenamed({"total_quantity": "q0", "total_amount": "a0"}),
-                        ["month"], "left")
-    return joined.select("month",
-                         (F.col("total_quantity") + F.coalesce("q0", F.lit(0))).cast("long")
-                         .alias("total_quantity"),
-                         (F.col("total_amount") + F.coalesce("a0", F.lit(0))).cast(MONEY_SUM)
-                         .alias("total_amount"))
+    """The totals of all months: those before, plus ``delta``."""
+    return (before.unionByName(delta).groupBy("month")
+            .agg(F.sum("total_quantity").cast("long").alias("total_quantity"),
+                 F.sum("total_amount").cast(MONEY_SUM).alias("total_amount")))
 
 
 def daily_store_totals(stream: DataFrame, stores: DataFrame, out_dir: str, checkpoint: str) -> BatchLog:
     """Per day and outlet (rekeyed to canonical ids): sales, units and amount, late rows included.
 
-    Spark's state store keeps one running total per group; every batch
-    appends the groups it changed, with their new totals, to the log.
+    Spark's state store keeps one running total per group.  Every batch upserts
+    the groups it changed into the current table, rewriting only their months.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, f"{out_dir}/daily_store_totals")
@@ -234,7 +260,7 @@ def daily_store_totals(stream: DataFrame, stores: DataFrame, out_dir: str, check
                    F.sum(to_money("amount")).cast(MONEY_SUM).alias("amount")))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        log.write(changed, batch_id)
+        log.write_current(changed, batch_id, ["sale_date", "store_id"], F.date_format("sale_date", "yyyy-MM"))
 
     query = (totals.writeStream.queryName("daily_store_totals").outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(handle)
