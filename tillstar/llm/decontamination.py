@@ -9,6 +9,7 @@ from tillstar.llm.text import SHINGLE, shingles, words
 from tillstar.operators.joins import computed_once as kept
 
 BROADCAST_ROWS = 200_000
+BROADCAST_SHINGLES = 2_000_000
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -16,6 +17,12 @@ def _small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def _few_shingles(sketches: DataFrame) -> DataFrame:
+    """As ``_small``, for rows of any length: their shingles are counted too."""
+    total = sketches.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    return _small(sketches) if total <= BROADCAST_SHINGLES else sketches
+
+
 def item_sketches(items: DataFrame, threshold: float) -> DataFrame:
     """Each item's distinct shingles and its sketch: ``item_id, shingles, sketch``.
 
@@ -42,7 +49,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> Dat
     candidates = kept(streamed.join(_small(minima), "_hash").select("doc_id", "item_id").distinct())
     searched = docs.select(F.col("doc_id").alias("_id"), "text")
     texts = searched.join(_small(candidates), F.col("_id").eqNullSafe(F.col("doc_id"))).select("doc_id", "item_id", "text")
-    pairs = texts.join(_small(sketches.select(F.col("item_id").alias("_item"), "shingles")), F.col("item_id").eqNullSafe(F.col("_item")))
+    pairs = texts.join(_few_shingles(sketches.select(F.col("item_id").alias("_item"), "shingles")), F.col("item_id").eqNullSafe(F.col("_item")))
     shared = F.size(F.array_intersect("shingles", shingles(words(F.col("text")))))
     return (
         pairs.select("doc_id", "item_id", (shared / F.size("shingles")).alias("containment"))
