@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillstar import __version__
 from tillstar.plans import warehouse as wh
 from tillstar.sources.storage import TableStore, file_fingerprint
 from tillstar.sources.tables import Sources, table_path
@@ -38,8 +39,11 @@ _PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def code_digest() -> str:
-    """A digest of the library's source files: stored stages are only reused by the same code."""
-    h = hashlib.sha1()
+    """A digest of the library's version and source files: stored stages are only reused by the same code.
+
+    A package imported from a zip has no files to list; there the version alone tells.
+    """
+    h = hashlib.sha1(__version__.encode())
     for folder, _, files in sorted(os.walk(_PACKAGE_DIR)):
         for name in sorted(files):
             if name.endswith(".py"):
