@@ -18,8 +18,14 @@ from tillstar.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without a letter."""
-    return language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents in which no language can be recognised: null texts and texts without a letter.
+
+    Documents without any language label teach no language; then all texts with a letter stay.
+    """
+    model = language.train(docs)
+    if model is None:
+        return docs.where(language.has_letter(F.col("text")))
+    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

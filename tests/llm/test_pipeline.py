@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -18,3 +21,11 @@ def test_each_stage_takes_effect(spark, docs, texts, tmp_path):
     lettered = {i for i, t in texts.items() if any(c.isalpha() for c in t or "")}
     assert counts[0] == lettered and lettered > counts[1] > counts[2] >= counts[3]
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == counts[3]
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_language_labels_stay_if_they_have_a_letter(spark, docs, texts, tmp_path, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
+    assert kept.columns == unlabelled.columns
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts.items() if any(c.isalpha() for c in t or "")}

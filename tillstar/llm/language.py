@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.text import mix, pieces, uniform, utf8
@@ -78,9 +78,9 @@ class LanguageModel:
 def train(labelled: DataFrame, rows_per_language: int = 5_000, seed: int = 17) -> LanguageModel | None:
     """Fit a model on ``text`` and ``lang``, on about ``rows_per_language`` documents of each language at most.
 
-    Rows without a text or language teach nothing; without any there is no model.
+    Rows without a text or language, or labelled ``und``, teach nothing; without any other there is no model.
     """
-    labelled = labelled.where("text is not null and lang is not null")
+    labelled = labelled.where((F.col("lang") != UNKNOWN) & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -104,6 +104,11 @@ def train(labelled: DataFrame, rows_per_language: int = 5_000, seed: int = 17) -
     return LanguageModel(languages, counts)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, least: float = 0.5) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``ambiguous`` to every row, from its whole text alone.
 
@@ -126,5 +131,5 @@ def identify(docs: DataFrame, model: LanguageModel | None, least: float = 0.5) -
                 yield pa.RecordBatch.from_arrays([*piece.columns, names, pa.array(score, pa.float64())], [f.name for f in kind])
 
     found = docs.mapInArrow(predict, kind)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(F.col("text"))
     return found.withColumn("lang_pred", F.when(lettered, F.col("lang_pred")).otherwise(UNKNOWN)).withColumn("score", F.when(lettered, F.col("score")).otherwise(0.0)).withColumn("ambiguous", F.col("score") < least)
