@@ -58,6 +58,16 @@ def test_repeated_rows_of_an_id_count_as_one_document(spark, texts):
     assert sorted((r[0], r[2] > 0) for r in remove_repeated_passages(twice).collect()) == [(1, False), (1, False), (2, True)]
 
 
+def test_repeated_rows_keep_strings_that_occur_nowhere_earlier(spark, texts):
+    first, second, third = sorted(t for t in texts.values() if t and 500 < len(t) < 1500)[:3]
+    made = {1: first + second, 2: third[:200] + first[90:400] + third[200:]}
+    rows = [(1, made[1]), (1, made[1]), (2, made[2])]
+    twice = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = bytes_left(made, 100)
+    got = sorted((r[0], *r[1:4], bytes(r[4])) for r in remove_repeated_strings(twice).collect())
+    assert got == [(i, *expected[i]) for i in (1, 1, 2)] and expected[1][1] == 0 < expected[2][1]
+
+
 def test_merged_runs_are_sorted_and_know_their_common_prefixes():
     runs = [sorted(r) for r in ([b"abc", b"abd", b"b"], [b"ab", b"abd", b"", b"abda"], [b"zz"], [], [b"abd"])]
     merged = list(merge_runs([front_coded(r) for r in runs]))

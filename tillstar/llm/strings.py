@@ -117,8 +117,11 @@ def _compare(unit: Unit, texts: DataFrame, shards: int) -> DataFrame:
             block = np.cumsum(merged[:, 2] < unit.width - offset)[rows]
             part = before.slices(offsets[rows + 1] - offset, offsets[rows + 1])
             by = np.lexsort([age[rows], part, block])
-            same = np.append(False, (np.diff(block[by]) == 0) & (part[by][1:] == part[by][:-1]))
-            found.append(np.stack([rows[by[same]], (start + at - offset)[rows[by[same]]]], 1))
+            new = np.append(True, (np.diff(block[by]) != 0) | (np.diff(part[by]) != 0))[: len(by)]
+            # Rows that share an id bring the first of equal windows more than once: only other places are later ones.
+            own, first = rows[by], rows[by[np.flatnonzero(new)[np.cumsum(new) - 1]]]
+            later = own[(doc[own] != doc[first]) | ((start + at)[own] != (start + at)[first])]
+            found.append(np.stack([later, (start + at - offset)[later]], 1))
         row, place = np.concatenate(found).T
         by = np.lexsort([place, row])
         row, place = row[by], place[by]
