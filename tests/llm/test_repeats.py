@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
+from tillstar.llm import repeats
 from tillstar.llm.passages import remove_repeated_passages
-from tillstar.llm.strings import front_coded, merge_runs, remove_repeated_strings
+from tillstar.llm.strings import byte_tokens, front_coded, merge_runs, remove_repeated_strings
 
 
 def words_left(texts, width):
@@ -68,6 +70,26 @@ def test_repeated_rows_keep_strings_that_occur_nowhere_earlier(spark, texts):
     assert got == [(i, *expected[i]) for i in (1, 1, 2)] and expected[1][1] == 0 < expected[2][1]
 
 
+@pytest.mark.parametrize("remove, left, width", [(remove_repeated_strings, bytes_left, 60)])
+def test_frequent_pieces_change_nothing_in_the_result(docs, texts, monkeypatch, remove, left, width):
+    monkeypatch.setattr(repeats, "FREQUENT", 3)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    got = {r[0]: (*r[1:-1], bytes(r[-1])) for r in remove(docs, width).collect()}
+    assert got == left(texts, width)
+
+
+@pytest.mark.parametrize("tokens, gram, width, words", [(byte_tokens, 16, 100, 12)])
+def test_a_frequent_line_does_not_bring_all_documents_together(spark, monkeypatch, tokens, gram, width, words):
+    monkeypatch.setattr(repeats, "FREQUENT", 20)
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    rng = random.Random(8)
+    line, *others = (" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(n)) for n in (words, *[60] * 600))
+    rows = [(i, f"{others[i]} {line} {others[i + 300]}") for i in range(300)]
+    marks = repeats._marks(repeats.Unit(width, gram, True, tokens), spark.createDataFrame(rows, "doc_id long, text string"))
+    largest = marks.where("anchor is not null").groupBy("anchor").count().agg({"count": "max"}).first()[0]
+    assert (largest or 0) <= 20
+
+
 def test_merged_runs_are_sorted_and_know_their_common_prefixes():
     runs = [sorted(r) for r in ([b"abc", b"abd", b"b"], [b"ab", b"abd", b"", b"abda"], [b"zz"], [], [b"abd"])]
     merged = list(merge_runs([front_coded(r) for r in runs]))

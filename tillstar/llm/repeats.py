@@ -4,6 +4,10 @@ A window is ``width`` consecutive tokens of one document. Comparing all windows
 size, so each window is represented by its anchor: of the ``gram`` tokens long pieces in it, the one with the lowest hash.
 Equal windows have equal anchors in equal places. A run of neighbouring windows with one anchor is a segment.
 
+A piece that stands in very many documents would bring all their different segments to one task. Frequent pieces are
+counted first, and a window takes its anchor from its other pieces. A window that has only frequent pieces gets a second
+anchor, and its segment meets those with the same tokens from one anchor to the other.
+
 1. Every task lists its segments by hashes, and marks those that equal an earlier one of the task.
 2. Segments meet by anchor. Those that equal an earlier one are marked. An anchor left with different segments may still
    have windows in common, so the text of these segments is fetched.
@@ -18,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,8 @@ from tillstar.llm.text import Rolling, pieces
 from tillstar.operators.joins import computed_once as kept
 
 DOCS_PER_BUCKET, SEGMENTS_PER_SHARD, PIECE = 4_000, 8_000, 2 << 20
+#: A piece is frequent from about this many occurrences; one of SAMPLED is counted. Pieces are told apart by leading bits.
+FREQUENT, SAMPLED, LEADING = 4_096, 128, 22
 FIELDS = {"anchor": "<u8", "segment": "<u8", "doc": "<i8", "start": "<u4", "count": "<u2", "at": "<u2"}
 MARK = "doc_id long, start long, count int"
 
@@ -47,7 +54,29 @@ def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray) -> dict[str, np.ndarray]:
+def frequent_grams(unit: Unit, texts: DataFrame) -> np.ndarray:
+    """For each value of a gram's leading bits, whether a frequent gram has it.
+
+    The grams are counted in a random sample of all places. It only decides which anchors are used, not what is found.
+    """
+    share, least = 1 / SAMPLED, max(2, FREQUENT // SAMPLED)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            for piece in pieces(batch, "text", PIECE):
+                grams = Rolling(unit.tokens(piece["text"])[0]).windows(unit.gram)
+                gram, n = np.unique(grams[draw.random(len(grams), np.float32) < share], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    counted = texts.select("text").mapInArrow(listed, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    leading = counted.where(F.col("n") >= least).select(F.shiftrightunsigned("gram", 64 - LEADING).alias("leading")).distinct()
+    frequent = np.zeros(1 << LEADING, bool)
+    frequent[leading.toPandas()["leading"].to_numpy(np.int64)] = True
+    return frequent
+
+
+def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """The segments of all texts, as arrays of ``FIELDS``; ``at`` is the anchor's place in the segment."""
     tokens, first = unit.tokens(texts)
     if len(tokens) < unit.width:
@@ -55,14 +84,22 @@ def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray) -> dict[str, np.
     rolling = Rolling(tokens)
     grams = rolling.windows(unit.gram)
     place = np.uint64((1 << len(grams).bit_length()) - 1)
-    anchor = (lowest_in_window((grams & ~place) | np.arange(len(grams), dtype=np.uint64), unit.width - unit.gram + 1) & place).astype(np.int64)
+
+    def lowest(order: np.ndarray) -> np.ndarray:
+        return lowest_in_window((order & ~place) | np.arange(len(grams), dtype=np.uint64), unit.width - unit.gram + 1)
+
+    best = lowest((grams >> np.uint64(1)) | (frequent[grams >> np.uint64(64 - LEADING)].astype(np.uint64) << np.uint64(63)))
+    anchor = (best & place).astype(np.int64)
+    only_frequent = best >> np.uint64(63) == 1
+    second = np.where(only_frequent, (lowest(~grams) & place).astype(np.int64), anchor) if only_frequent.any() else anchor
     counts = np.diff(first)
     doc = np.repeat(np.arange(len(counts)), counts)
     window = np.flatnonzero(doc[: len(anchor)] == doc[unit.width - 1 :])
-    anchor = anchor[window]
-    new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(window) != 1))) if len(window) else np.zeros(0, np.int64)
-    start, count, anchor = window[new], np.diff(np.append(new, len(window))), anchor[new]
-    found = grams[anchor], rolling.slices(start, start + count + unit.width - 1) + (anchor - start).astype(np.uint64), ids[doc[start]], start - first[doc[start]], count, anchor - start
+    anchor, second = anchor[window], second[window]
+    new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(second) != 0) | (np.diff(window) != 1))) if len(window) else np.zeros(0, np.int64)
+    start, count, anchor, second = window[new], np.diff(np.append(new, len(window))), anchor[new], second[new]
+    key = rolling.slices(np.minimum(anchor, second), np.maximum(anchor, second) + unit.gram)
+    found = key, rolling.slices(start, start + count + unit.width - 1) + (anchor - start).astype(np.uint64), ids[doc[start]], start - first[doc[start]], count, anchor - start
     return {k: x.astype(kind) for (k, kind), x in zip(FIELDS.items(), found)}
 
 
@@ -96,11 +133,12 @@ def _unpack(blobs: list[bytes]) -> dict[str, np.ndarray]:
 def _marks(unit: Unit, docs: DataFrame) -> DataFrame:
     """Steps 1 and 2: ``doc_id, start, count, at, anchor`` for segments; ``anchor`` is null for those that occur earlier."""
     buckets = max(8, docs.count() // DOCS_PER_BUCKET)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(unit, docs))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
-                rows = find_segments(unit, piece["text"], piece["doc_id"].to_numpy())
+                rows = find_segments(unit, piece["text"], piece["doc_id"].to_numpy(), frequent.value)
                 done = equals_earlier(unit, rows)
                 # Segments to compare go where their anchor belongs, marked ones anywhere.
                 bucket = np.where(done, rows["segment"] + rows["start"] + rows["doc"].view(np.uint64), rows["anchor"]) % np.uint64(buckets)
