@@ -8,7 +8,7 @@ import re
 import pytest
 
 from tillstar.llm import repeats
-from tillstar.llm.passages import remove_repeated_passages
+from tillstar.llm.passages import remove_repeated_passages, word_tokens
 from tillstar.llm.strings import byte_tokens, front_coded, merge_runs, remove_repeated_strings
 
 
@@ -70,7 +70,7 @@ def test_repeated_rows_keep_strings_that_occur_nowhere_earlier(spark, texts):
     assert got == [(i, *expected[i]) for i in (1, 1, 2)] and expected[1][1] == 0 < expected[2][1]
 
 
-@pytest.mark.parametrize("remove, left, width", [(remove_repeated_strings, bytes_left, 60)])
+@pytest.mark.parametrize("remove, left, width", [(remove_repeated_passages, words_left, 20), (remove_repeated_strings, bytes_left, 60)])
 def test_frequent_pieces_change_nothing_in_the_result(docs, texts, monkeypatch, remove, left, width):
     monkeypatch.setattr(repeats, "FREQUENT", 3)
     monkeypatch.setattr(repeats, "SAMPLED", 1)
@@ -78,7 +78,7 @@ def test_frequent_pieces_change_nothing_in_the_result(docs, texts, monkeypatch,
     assert got == left(texts, width)
 
 
-@pytest.mark.parametrize("tokens, gram, width, words", [(byte_tokens, 16, 100, 12)])
+@pytest.mark.parametrize("tokens, gram, width, words", [(word_tokens, 8, 50, 30), (byte_tokens, 16, 100, 12)])
 def test_a_frequent_line_does_not_bring_all_documents_together(spark, monkeypatch, tokens, gram, width, words):
     monkeypatch.setattr(repeats, "FREQUENT", 20)
     monkeypatch.setattr(repeats, "SAMPLED", 1)
