@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import language, near_copies, passages, strings, token_files, vector_search
+from tillstar.llm import language, near_copies, passages, strings, token_files, vector_search, whitening
 from tillstar.llm.decontamination import find_items
 from tillstar.llm.mixing import plan_mix
 from tillstar.llm.sharding import shuffle_into_shards
@@ -84,3 +84,16 @@ def remove_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that start earlier in the corpus."""
     left = strings.remove_repeated_strings(_table(spark, source_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's value on each of the 32 leading components, scaled to variance one: a row a component."""
+    table = _table(spark, source_dir, "embeddings")
+    vectors = table.select("vec_id", F.transform(vector_search.quantized(F.col("embedding"), 64), lambda x: x + 1_000_000).alias("vector"))
+    vectors = whitening.usable(vectors)
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained if model else [])).cast("array<double>")
+    return whitening.whiten(vectors, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("_at")).alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
