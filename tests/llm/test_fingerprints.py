@@ -21,14 +21,14 @@ def test_differences_equal_those_of_sets(spark, monkeypatch, sweeps):
         rows.append((both + draw(rng.randint(0, 9)), draw(rng.randint(0, 9)) + both))
     pairs = spark.createDataFrame([(i % 7, i, a, b, "own") for i, (a, b) in enumerate(rows)], "part int, no int, a array<long>, b array<long>, cells string")
     found = fingerprints.differences(pairs, ["no"]).collect()
-    assert len(found) == len(rows)
+    assert sorted(r["no"] for r in found) == [i for i, (a, b) in enumerate(rows) if set(a) != set(b)]
     assert all((set(r["removed"]), set(r["added"])) == (set(rows[r["no"]][0]) - set(rows[r["no"]][1]), set(rows[r["no"]][1]) - set(rows[r["no"]][0])) for r in found)
     assert fingerprints.differences(pairs.limit(0), ["no"]).count() == 0
 
 
 def test_fingerprints_tell_texts_apart(spark, docs, no_docs, texts):
     rows = docs.withColumn("found", fingerprints.digests(F.col("text")))
-    made = {r[0]: r[1] for r in rows.select("doc_id", fingerprints.fingerprint(F.col("text"), F.col("found"))).collect()}
+    made = {r[0]: r[1] for r in rows.select("doc_id", fingerprints.fingerprint(F.xxhash64(F.coalesce("text", F.lit(""))), F.col("found"))).collect()}
     assert all((made[i] == made[j]) == ((texts[i] or "") == (texts[j] or "")) for i in texts for j in texts)
 
 
@@ -36,6 +36,7 @@ def test_paragraphs_and_likeness(spark):
     rows = [("One. Two! 3.14\nfour", "One. Two! 3.14\nfive"), ("a\nb\nb\n", "a\nb\n"), (None, ""), ("", "a"), ("é" * 250, "é" * 200)]
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "no int, x string, y string")
     pairs = table.select("no", fingerprints.digests(F.col("x")).alias("a"), fingerprints.digests(F.col("y")).alias("b"))
-    found = fingerprints.differences(pairs, ["no"]).withColumn("n", F.size("removed") + F.size("added"))
-    near = pairs.join(found, "no").orderBy("no").select(fingerprints.likeness(F.col("a"), F.col("b"), F.col("n"))).collect()
+    found = fingerprints.differences(pairs, ["no"], F.count)
+    differing = F.coalesce(F.col("removed") + F.col("added"), F.lit(0))
+    near = pairs.join(found, "no", "left").orderBy("no").select(fingerprints.likeness(F.col("a"), F.col("b"), differing)).collect()
     assert [r[0] for r in near] == pytest.approx([4 / 6, 1, 1, 0, 1 / 2])

@@ -8,6 +8,8 @@ gives it away; once it is taken out of its other cells too, these may give away
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit("check"))
 
 
-def fingerprint(text: Column, found: Column) -> Column:
-    """A text's hash and its table with few cells as text; ``found`` holds its ``digests``. Equal texts, and null and empty ones, agree."""
+def fingerprint(text_hash: Column, found: Column) -> Column:
+    """The hash of a text and its table with few cells, as text; ``found`` holds its ``digests``. Equal texts have equal fingerprints."""
 
     def cell(part: int, at: int) -> Column:
         own = F.filter(found, lambda d: _cell(d, part, F.lit(STORED)) == at)
@@ -45,7 +47,7 @@ def fingerprint(text: Column, found: Column) -> Column:
         return F.lower(F.concat_ws(".", F.hex(F.size(own)), F.hex(digest), F.hex(check)))
 
     cells = [cell(part, at) for part in range(PARTS) for at in range(STORED)]
-    return F.concat_ws("-", F.lower(F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))), *cells)
+    return F.concat_ws("-", F.lower(F.hex(text_hash)), *cells)
 
 
 def _entry(part: Column, cell: Column, count: Column, digest: Column, check: Column) -> Column:
@@ -79,32 +81,28 @@ def peel(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells
 
 
-def differences(pairs: DataFrame, keys: list[str]) -> DataFrame:
+def differences(pairs: DataFrame, keys: list[str], gather: Callable[[Column], Column] = F.collect_list) -> DataFrame:
     """How the digest sets ``a`` and ``b`` of each pair differ: ``keys, removed, added`` (digests that only a, only b has).
 
-    ``keys`` name a pair and are not null. Tables start with room for all digests of both sets. Pairs whose digests don't all
-    come out are tried again with tables twice as large, until none is left.
+    ``keys`` name a pair and are not null; pairs with equal sets are absent. ``gather=F.count`` gives the numbers of digests
+    alone. Tables start with room for all digests of both sets. Pairs whose digests don't all come out are tried again with
+    tables twice as large, until none is left. Partition ``pairs`` by some of ``keys``, or single cells are shuffled.
     """
-    none = F.array().cast("array<bigint>")
-    left, out = pairs.select(*keys, "a", "b", F.ceil((F.size("a") + F.size("b")) * 0.6 + 4).alias("cells")), None
+    sets = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(c).alias("digests")) for sign, c in ((1, "a"), (-1, "b"))))
+    found, count = F.col("part") == FOUND, F.col("count")
+    left, out = pairs.withColumn("cells", F.ceil((F.size("a") + F.size("b")) * 0.6 + 4)), None
     while True:
-        left = left.repartition(*keys)  # all steps below group within these partitions, without another exchange
-        sets = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(c).alias("digests")) for sign, c in ((1, "a"), (-1, "b"))))
-        found = F.col("part") == FOUND
-        peeled = peel(tables(left.select(*keys, "cells", F.inline(sets)), keys), keys).groupBy(*keys).agg(
-            F.collect_list(F.when(found & (F.col("count") > 0), F.col("digest"))).alias("removed"),
-            F.collect_list(F.when(found & (F.col("count") < 0), F.col("digest"))).alias("added"),
+        peeled = kept(peel(tables(left.select(*keys, "cells", F.inline(sets)), keys), keys).groupBy(*keys, "cells").agg(
+            gather(F.when(found & (count > 0), F.col("digest"))).alias("removed"),
+            gather(F.when(found & (count < 0), F.col("digest"))).alias("added"),
             F.count_if(~found).alias("_stuck"),
-        )
-        stuck = F.coalesce("_stuck", F.lit(0)) > 0
-        tried = kept(left.join(peeled, keys, "left").select(
-            *keys, *(F.when(~stuck, F.coalesce(c, none)).alias(c) for c in ("removed", "added")), *(F.when(stuck, F.col(c)).alias(c) for c in ("a", "b", "cells")),
         ))
-        done = tried.where("cells is null").select(*keys, "removed", "added")
+        done = peeled.where("_stuck = 0").select(*keys, "removed", "added")
         out = done if out is None else out.unionByName(done)
-        left = tried.where("cells is not null").select(*keys, "a", "b", (F.col("cells") * 2).alias("cells"))
-        if left.isEmpty():
+        again = peeled.where("_stuck > 0").select(*keys, (F.col("cells") * 2).alias("cells"))
+        if again.isEmpty():
             return out
+        left = pairs.drop("cells").join(again, keys)
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:
