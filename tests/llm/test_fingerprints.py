@@ -33,10 +33,11 @@ def test_fingerprints_tell_texts_apart(spark, docs, no_docs, texts):
 
 
 def test_paragraphs_and_likeness(spark):
-    rows = [("One. Two! 3.14\nfour", "One. Two! 3.14\nfive"), ("a\nb\nb\n", "a\nb\n"), (None, ""), ("", "a"), ("é" * 250, "é" * 200)]
+    long = "More than sixty characters stand before the end of this sentence, so it is cut here."
+    rows = [(f"One. Two!\n{long} a.\nfour", f"One. Two!\n{long} b.\nfive"), ("a\nb\nb\n", "a\nb\n"), (None, ""), ("", "a"), ("é" * 330, "é" * 165)]
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "no int, x string, y string")
     pairs = table.select("no", fingerprints.digests(F.col("x")).alias("a"), fingerprints.digests(F.col("y")).alias("b"))
     found = fingerprints.differences(pairs, ["no"], F.count)
     differing = F.coalesce(F.col("removed") + F.col("added"), F.lit(0))
     near = pairs.join(found, "no", "left").orderBy("no").select(fingerprints.likeness(F.col("a"), F.col("b"), differing)).collect()
-    assert [r[0] for r in near] == pytest.approx([4 / 6, 1, 1, 0, 1 / 2])
+    assert [r[0] for r in near] == pytest.approx([2 / 6, 1, 1, 0, 1 / 3])

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import computed_once as kept
 
-# A paragraph ends at a line break or the end of a sentence, or else after 100 characters.
-PARAGRAPH = r"[^\n.!?]{1,100}[\n.!?]*|[\n.!?]+"
+# A paragraph ends at a line break. One of over 60 characters is cut after the next end of a sentence, or after 100 more characters.
+PARAGRAPH = r"[^\n]{1,60}[^\n.!?]{0,100}[\n.!?]*|\n+"
 PARTS = 3
 STORED = 4  # cells in a part of a fingerprint's table
 SWEEPS = 4  # times that each part is searched for single digests
