@@ -1,8 +1,7 @@
 """Report jobs: the standard reports with their default parameters, and related outputs.
 
-Reports read the fact as staged by this run's build (deduplicated sales with
-depots and the fact are written once and read back), so each report starts
-from a short lineage.
+The standard reports read summaries that the build stores beside the fact; other
+reports read the stored fact.  Either way a report starts from a short lineage.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.context import Job
-from tillstar.jobs.warehouse import published_or_built
+from tillstar.jobs.warehouse import published_or_built, published_summaries
 from tillstar.plans import reports as rp
 from tillstar.plans import warehouse as wh
 
@@ -20,30 +19,30 @@ from tillstar.plans import warehouse as wh
 def store_month_averages(spark: SparkSession, source_dir: str, month: int = 3) -> DataFrame:
     """Mean quantity and amount per sale for each outlet in one month (default March), years pooled."""
     b = Job(spark, source_dir, "store_month_averages").build
-    return rp.store_month_averages(b.fact, b.dim_store, month)
+    return rp.store_month_averages(b.summaries["outlet_days"], b.dim_store, month)
 
 
 def monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and amount per calendar month, years pooled, in month order."""
-    return rp.monthly_totals(Job(spark, source_dir, "monthly_totals").build.fact)
+    return rp.monthly_totals(Job(spark, source_dir, "monthly_totals").build.summaries["outlet_days"])
 
 
 def best_sellers(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:
     """Units per product and outlet in one year (default 2022), largest first."""
     b = Job(spark, source_dir, "best_sellers").build
-    return rp.best_sellers(b.fact, b.dim_date, b.dim_product, b.dim_store, year)
+    return rp.best_sellers(b.summaries["product_years"], b.dim_product, b.dim_store, year)
 
 
 def low_stock(spark: SparkSession, source_dir: str, location: str | None = None, below: int = 200) -> DataFrame:
     """Stock under 200 at one depot town (default: the lowest town name), one row per sale."""
     b = Job(spark, source_dir, "low_stock").build
-    return rp.low_stock(b.fact, b.dim_stock, b.dim_product, b.dim_depot, location, below)
+    return rp.low_stock(b.summaries["stock_draws"], b.dim_stock, b.dim_product, b.dim_depot, location, below)
 
 
 def chain_quarter_average(spark: SparkSession, source_dir: str, store_name: str | None = None) -> DataFrame:
     """Mean amount per month, October to December, for one chain (default: the lowest chain name)."""
     b = Job(spark, source_dir, "chain_quarter_average").build
-    return rp.chain_quarter_average(b.fact, b.dim_store, store_name)
+    return rp.chain_quarter_average(b.summaries["outlet_days"], b.dim_store, store_name)
 
 
 def depot_locations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,13 +58,13 @@ def store_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_totals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, amount and rows per year and month."""
     b = Job(spark, source_dir, "monthly_totals_by_year").build
-    return rp.monthly_totals_by_year(b.fact, b.dim_date)
+    return rp.monthly_totals_by_year(b.summaries["outlet_days"], b.dim_date)
 
 
 def chain_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, total and mean amount per chain and month of each year."""
     b = Job(spark, source_dir, "chain_month_trend").build
-    return rp.chain_month_trend(b.fact, b.dim_store, b.dim_date)
+    return rp.chain_month_trend(b.summaries["outlet_days"], b.dim_store, b.dim_date)
 
 
 def top_products_by_depot_town(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def top_products_by_depot_town(spark: SparkSession, source_dir: str) -> DataFram
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, units and amount per day of week, Sunday = 0."""
     b = Job(spark, source_dir, "sales_by_weekday").build
-    return rp.sales_by_weekday(b.fact, b.dim_date)
+    return rp.sales_by_weekday(b.summaries["outlet_days"], b.dim_date)
 
 
 def category_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,15 +103,16 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.star_join_sales(b.fact, b.dim_product, b.dim_store, b.dim_date)
 
 
-def standard_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five standard reports with their default parameters, over the six warehouse tables."""
-    fact, products, stores, depots = (tables[t] for t in ("fact_sales", "dim_product", "dim_store", "dim_depot"))
+def standard_reports(tables: dict[str, DataFrame], summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five standard reports with their default parameters, over the dimensions and the fact's summaries."""
+    products, stores, depots = (tables[t] for t in ("dim_product", "dim_store", "dim_depot"))
+    days = summaries["outlet_days"]
     return {
-        "store_month_averages": rp.store_month_averages(fact, stores),
-        "monthly_totals": rp.monthly_totals(fact),
-        "best_sellers": rp.best_sellers(fact, tables["dim_date"], products, stores),
-        "low_stock": rp.low_stock(fact, tables["dim_stock"], products, depots),
-        "chain_quarter_average": rp.chain_quarter_average(fact, stores),
+        "store_month_averages": rp.store_month_averages(days, stores),
+        "monthly_totals": rp.monthly_totals(days),
+        "best_sellers": rp.best_sellers(summaries["product_years"], products, stores),
+        "low_stock": rp.low_stock(summaries["stock_draws"], tables["dim_stock"], products, depots),
+        "chain_quarter_average": rp.chain_quarter_average(days, stores),
     }
 
 
@@ -124,7 +124,7 @@ def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     job = Job(spark, source_dir, "publish_reports")
     tables = published_or_built(job)
     counts = []
-    for name, df in standard_reports(tables).items():
+    for name, df in standard_reports(tables, published_summaries(job, tables)).items():
         stored = job.store.replace(f"report_{name}", df)
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
@@ -139,7 +139,7 @@ def chain_share_by_town(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly totals report as a table and serve it from storage."""
     job = Job(spark, source_dir, "materialize_report")
-    return job.store.replace("report_monthly_totals", rp.monthly_totals(job.build.fact)).orderBy("month")
+    return job.store.replace("report_monthly_totals", rp.monthly_totals(job.build.summaries["outlet_days"])).orderBy("month")
 
 
 def stock_expiry_by_depot(spark: SparkSession, source_dir: str) -> DataFrame:

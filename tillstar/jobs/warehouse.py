@@ -17,6 +17,7 @@ from tillstar.operators.checks import check_not_null, check_unique
 from tillstar.plans import validation
 from tillstar.plans import warehouse as wh
 from tillstar.plans.staged import StagedBuild
+from tillstar.plans.summaries import SUMMARIES, summarise
 from tillstar.schemas import WAREHOUSE_SCHEMAS
 from tillstar.sources.storage import write_by_month_group
 
@@ -265,6 +266,9 @@ def _validate_and_publish(job: Job, staged: StagedBuild, tables: dict[str, DataF
             current[name] = job.store.write(name, flagged.where("not violation").drop("violation"),
                                             ["month"] if name == "fact_sales" else None)
             valid[name] = job.store.read_path(current[name]).select(*tables[name].columns)
+    held = current["fact_sales"] == staged.paths["fact_sales"] and valid["dim_date"] is tables["dim_date"]
+    current |= {name: staged.paths[name] if held else job.store.write(name, summarise(valid["fact_sales"], valid["dim_date"])[name])
+                for name in SUMMARIES}
     if quarantine:
         job.store.record("quarantine", quarantine, staged.fingerprint)
     job.store.publish({f"{PUBLISHED}{name}": path for name, path in current.items()}, staged.fingerprint)
@@ -282,6 +286,13 @@ def published_tables(job: Job) -> dict[str, DataFrame]:
             for name in WAREHOUSE_TABLES}
 
 
+def published_summaries(job: Job, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The published fact's summaries; one that an earlier version of the library left out is computed from ``tables``."""
+    paths = job.store.latest("table")
+    return {name: job.store.read_path(paths[f"{PUBLISHED}{name}"][0]) if f"{PUBLISHED}{name}" in paths
+            else summarise(tables["fact_sales"], tables["dim_date"])[name] for name in SUMMARIES}
+
+
 def published_or_built(job: Job) -> dict[str, DataFrame]:
     """The published tables; where no warehouse is published yet, one is built and published first."""
     try:

@@ -1,11 +1,10 @@
 """Reports over the warehouse tables.
 
-Every report first aggregates the fact on its own keys (ids and dates), with
-map-side partial aggregation, and only then joins the dimensions it needs for
-names and calendar parts.  The join inputs are then bounded by the number of
-groups rather than the number of sales, and a hot product or outlet never
-reaches a join as millions of rows.  The fact is stored partitioned by month,
-so month filters prune files.
+The standard reports and those by day read the fact's stored summaries (``plans/summaries.py``), whose
+sizes don't follow the number of sales.  All others first aggregate the fact on
+its own keys (ids and dates), with map-side partial aggregation, and only then
+join the dimensions for names and calendar parts, so a hot product or outlet
+never reaches a join as millions of rows.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from tillstar.functions import ensure_suffix, mean_half_up, parse_stock_date
 from tillstar.operators.joins import lookup_join, small_join
 from tillstar.operators.ranking import number_rows
+from tillstar.plans.summaries import MONEY_SUM
 
-MONEY_SUM = "decimal(28,2)"
+REPEATS = 4_096  # copies of a row made at once
 
 
 def _lowest(df: DataFrame, column: str) -> Column:
@@ -31,32 +31,32 @@ def _param(value, df: DataFrame, column: str) -> Column:
     return F.lit(value) if value is not None else _lowest(df, column)
 
 
-def store_month_averages(fact: DataFrame, dim_store: DataFrame, month: int = 3) -> DataFrame:
+def store_month_averages(days: DataFrame, dim_store: DataFrame, month: int = 3) -> DataFrame:
     """Mean quantity and amount per sale for each outlet in one calendar month, years pooled.
 
     ``store_id, store_name, avg_quantity_sold, avg_price``; means are exact and
     rounded half-up to cents.
     """
-    per_store = (fact.where(F.col("month") == month).groupBy("store_id")
-                 .agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"), F.count(F.lit(1)).alias("n")))
+    per_store = (days.where(F.col("month") == month).groupBy("store_id")
+                 .agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"), F.sum("sales").alias("n")))
     named = small_join(per_store, dim_store.select("store_id", "store_name"), ["store_id"], "inner")
     return named.select("store_id", "store_name",
                         mean_half_up(F.col("q"), F.col("n")).alias("avg_quantity_sold"),
                         mean_half_up(F.col("a"), F.col("n")).alias("avg_price"))
 
 
-def monthly_totals(fact: DataFrame) -> DataFrame:
+def monthly_totals(days: DataFrame) -> DataFrame:
     """Units (``total_amount_sold``) and amount per calendar month, years pooled, in month order."""
-    return (fact.where(F.col("date_id").isNotNull()).groupBy("month")
+    return (days.where(F.col("date_id").isNotNull()).groupBy("month")
             .agg(F.sum("quantity").cast("long").alias("total_amount_sold"),
                  F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
             .orderBy(F.asc_nulls_last("month")))
 
 
-def monthly_totals_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_totals_by_year(days: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Units, amount and row count per year and month."""
-    per_day = (fact.groupBy("date_id").agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"),
-                                           F.count(F.lit(1)).alias("n")))
+    per_day = (days.groupBy("date_id").agg(F.sum("quantity").alias("q"), F.sum("amount").alias("a"),
+                                           F.sum("sales").alias("n")))
     dated = small_join(per_day, dim_date.select("date_id", "year", "month"), ["date_id"], "inner")
     return (dated.groupBy("year", "month")
             .agg(F.sum("q").cast("long").alias("total_quantity"),
@@ -64,12 +64,9 @@ def monthly_totals_by_year(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
                  F.sum("n").cast("long").alias("sales")))
 
 
-def best_sellers(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_store: DataFrame,
-                 year: int = 2022) -> DataFrame:
+def best_sellers(years: DataFrame, dim_product: DataFrame, dim_store: DataFrame, year: int = 2022) -> DataFrame:
     """Units per product and outlet (chain and town) in one year, largest first; no limit."""
-    days = dim_date.where(F.col("year") == year).select("date_id", "year")
-    in_year = small_join(fact, days, ["date_id"], "inner")
-    per_pair = in_year.groupBy("product_id", "store_id", "year").agg(F.sum("quantity").alias("q"))
+    per_pair = years.where(F.col("year") == year).select("product_id", "store_id", "year", F.col("quantity").alias("q"))
     named = lookup_join(per_pair, dim_product.select("product_id", "product_name"), ["product_id"], "inner")
     placed = small_join(named, dim_store.select("store_id", "store_name", "location"), ["store_id"], "inner")
     return (placed.groupBy("product_id", "product_name", "store_name", "location", "year")
@@ -80,7 +77,7 @@ def best_sellers(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, d
                      F.asc_nulls_last("store_name"), F.asc_nulls_last("location")))
 
 
-def low_stock(fact: DataFrame, dim_stock: DataFrame, dim_product: DataFrame, dim_depot: DataFrame,
+def low_stock(draws: DataFrame, dim_stock: DataFrame, dim_product: DataFrame, dim_depot: DataFrame,
               location: str | None = None, below: int = 200) -> DataFrame:
     """Stock under ``below`` at one depot town, one row per sale that drew on it.
 
@@ -88,24 +85,27 @@ def low_stock(fact: DataFrame, dim_stock: DataFrame, dim_product: DataFrame, dim
     default town is the lowest depot location.
     """
     depot = dim_depot.where(F.col("location") == _param(location, dim_depot, "location"))
-    sold = small_join(fact.where(F.col("stock_id").isNotNull()).select("stock_id", "product_id", "depot_id"),
+    sold = small_join(draws.where(F.col("stock_id").isNotNull()).select("stock_id", "product_id", "depot_id", "sales"),
                       depot.select("depot_id", F.col("location").alias("warehouse_location")),
                       ["depot_id"], "inner")
     low = dim_stock.where(F.col("available_qty") < below).select(
         "stock_id", F.col("available_qty").alias("total_quantity"))
     with_qty = lookup_join(sold, low, ["stock_id"], "inner")
     named = lookup_join(with_qty, dim_product.select("product_id", "product_name"), ["product_id"], "inner")
-    return named.select("stock_id", "product_name", "total_quantity", "warehouse_location")
+    columns = ["stock_id", "product_name", "total_quantity", "warehouse_location"]
+    # A row a sale, in steps: one array for all sales of a batch could outgrow a task.
+    steps = named.select(*columns, "sales", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sales") - 1, F.lit(REPEATS).cast("long"))).alias("_at"))
+    return steps.select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.col("sales") - F.col("_at"), F.lit(REPEATS))))).select(*columns)
 
 
-def chain_quarter_average(fact: DataFrame, dim_store: DataFrame, store_name: str | None = None,
+def chain_quarter_average(days: DataFrame, dim_store: DataFrame, store_name: str | None = None,
                           months: tuple[int, int] = (10, 12)) -> DataFrame:
     """Unrounded mean amount per month in ``months`` (inclusive) for one chain, outlets and years pooled."""
     lo, hi = months
     chain = _param(store_name, dim_store, "store_name")
     outlets = dim_store.where(F.col("store_name") == chain).select("store_id")
-    per_store = (fact.where(F.col("month").between(lo, hi)).groupBy("store_id", "month")
-                 .agg(F.sum("amount").alias("a"), F.count(F.lit(1)).alias("n")))
+    per_store = (days.where(F.col("month").between(lo, hi)).groupBy("store_id", "month")
+                 .agg(F.sum("amount").alias("a"), F.sum("sales").alias("n")))
     picked = small_join(per_store, outlets, ["store_id"], "inner")
     return (picked.groupBy("month").agg(F.sum("a").alias("a"), F.sum("n").alias("n"))
             .select(chain.alias("store"), "month",
@@ -122,10 +122,9 @@ def store_names(dim_store: DataFrame) -> DataFrame:
     return dim_store.select("store_name").distinct()
 
 
-def chain_month_trend(fact: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
+def chain_month_trend(days: DataFrame, dim_store: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Row count, total and mean amount (half-up to cents) per chain, year and month."""
-    per_store_day = (fact.groupBy("store_id", "date_id")
-                     .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("a")))
+    per_store_day = days.select("store_id", "date_id", F.col("sales").alias("n"), F.col("amount").alias("a"))
     chained = small_join(per_store_day, dim_store.select("store_id", "store_name"), ["store_id"], "inner")
     dated = small_join(chained, dim_date.select("date_id", "year", "month"), ["date_id"], "inner")
     totals = (dated.groupBy("store_name", "year", "month")
@@ -148,9 +147,9 @@ def top_products_by_depot_town(fact: DataFrame, dim_product: DataFrame, dim_depo
                          "total_quantity")
 
 
-def sales_by_weekday(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def sales_by_weekday(days: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Row count, units and amount per day of week (0 = Sunday)."""
-    per_day = (fact.groupBy("date_id").agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"),
+    per_day = (days.groupBy("date_id").agg(F.sum("sales").alias("n"), F.sum("quantity").alias("q"),
                                            F.sum("amount").alias("a")))
     dated = small_join(per_day, dim_date.select("date_id", "day_of_week"), ["date_id"], "inner")
     return (dated.groupBy("day_of_week")

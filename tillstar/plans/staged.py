@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillstar import __version__
 from tillstar.plans import warehouse as wh
+from tillstar.plans.summaries import SUMMARIES, summarise
 from tillstar.sources.storage import TableStore, file_fingerprint
 from tillstar.sources.tables import Sources, table_path
 from tillstar.schemas import SOURCE_SCHEMAS
@@ -76,6 +77,7 @@ class Warehouse:
     sales_depot: DataFrame
     stock: DataFrame
     crosswalk: DataFrame
+    summaries: dict[str, DataFrame]
     stage_paths: dict[str, str]
     counts: dict[str, int]
 
@@ -92,7 +94,7 @@ class StagedBuild:
     """Runs the build stage by stage, reusing stages recorded for the same fingerprint."""
 
     STAGES = ["dim_product", "dim_store", "dim_date", "dim_depot", "crosswalk", "stock", "dim_stock",
-              "sales_depot", "fact_sales"]
+              "sales_depot", "fact_sales", *SUMMARIES]
 
     def __init__(self, sources: Sources, store: TableStore, fingerprint: str, reuse: bool = True,
                  only: list[str] | None = None):
@@ -149,9 +151,10 @@ class StagedBuild:
             sales_depot = s("sales_depot", placed, observed={"deduplicated_sales": deduped})
             fact = s("fact_sales", lambda: wh.attach_stock(sales_depot, stock).withColumn("id_range", id_range()),
                      ["month", "id_range"])
+            summaries = {name: s(name, lambda name=name: summarise(fact, dim_date)[name]) for name in SUMMARIES}
         except _StageSkipped:
             return None
         return Warehouse(dim_product=dim_product, dim_store=dim_store, dim_date=dim_date, dim_depot=dim_depot,
                          dim_stock=dim_stock.select("stock_id", "produced_on", "expires_on", "available_qty"),
                          fact=fact.select(*wh.FACT_COLUMNS), sales_depot=sales_depot.select(*wh.DEPOT_SALE_COLUMNS),
-                         stock=stock, crosswalk=crosswalk, stage_paths=dict(self.paths), counts=self.counts())
+                         stock=stock, crosswalk=crosswalk, summaries=summaries, stage_paths=dict(self.paths), counts=self.counts())
