@@ -48,10 +48,10 @@ def test_each_sale_is_traced_to_one_outcome(spark):
     schema = "sale_id long, product_id long, store_id long, quantity int, amount decimal(18,2), sale_date date, discount_pct int"
     day, price = dt.date(2022, 1, 1), Decimal("2.00")
     clean = spark.createDataFrame([(1, 1, 1, 1, price, day, None), (2, 1, 1, 1, price, day, None), (3, 2, None, 1, price, day, 5),
-                                   (4, 3, 1, 1, price, day, 5)], schema)
-    placed, fact = (spark.createDataFrame([(i,) for i in ids], "sale_id long") for ids in ([1, 4], [1, 1]))
-    assert sorted(tuple(r) for r in audits.trace_sales(clean, placed, fact).collect()) == [
-        (1, 1, "published", 2), (2, 1, "repeat", 0), (3, 3, "no_depot", 0), (4, 4, "quarantined", 0)]
+                                   (4, 3, 1, 1, price, day, 5), (5, 4, 1, 1, price, day, 5)], schema)
+    placed, fact, held = (spark.createDataFrame([(i,) for i in ids], "sale_id long") for ids in ([1, 4, 5], [1, 1], [4]))
+    assert sorted(tuple(r) for r in audits.trace_sales(clean, placed, fact, held).collect()) == [
+        (1, 1, "published", 2), (2, 1, "repeat", 0), (3, 3, "no_depot", 0), (4, 4, "quarantined", 0), (5, 5, "unpublished", 0)]
 
 
 def test_a_merge_rewrites_only_parts_with_replaced_sales(spark, tmp_path):

@@ -8,6 +8,7 @@ from tillstar.jobs.context import Job
 from tillstar.jobs.warehouse import published_or_built
 from tillstar.operators.sampling import inject_duplicates, relabel_sample, sample_rows
 from tillstar.plans import audits as au
+from tillstar.plans import supply
 from tillstar.plans import warehouse as wh
 
 
@@ -164,4 +165,25 @@ def match_leftover_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def trace_sales_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """What became of every till sale in the published warehouse, so that its totals can be reconciled with the tills."""
     job = Job(spark, source_dir, "trace_sales_to_warehouse")
-    return au.trace_sales(job.lazy_build.clean_sales, job.build.sales_depot, published_or_built(job)["fact_sales"])
+    fact, held = published_or_built(job)["fact_sales"], job.store.latest("quarantine").get("quarantine_fact_sales")
+    return au.trace_sales(job.lazy_build.clean_sales, job.build.sales_depot, fact, job.store.read_path(held[0]) if held else None)
+
+
+def find_miskeyed_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales whose amount per unit is ten times or a tenth of what is usual for their product, as misplaced decimal points make it."""
+    s = Job(spark, source_dir, "find_miskeyed_amounts").sources
+    return au.find_miskeyed_amounts(wh.rekey_sales_products(s.sales, s.products))
+
+
+def build_product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One common id for all catalogue records of a product in both systems."""
+    s = Job(spark, source_dir, "build_product_master").sources
+    return au.build_product_master(s.products, s.inv_products)
+
+
+def trace_batches_to_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outlets that may have sold from each stock batch, so that a recall reaches them all."""
+    job = Job(spark, source_dir, "trace_batches_to_outlets")
+    s = job.sources
+    sold = supply.depot_sales(wh.dedup_dated(s.sales, s.products, s.stores), s.stores, s.depots)
+    return supply.trace_batches_to_outlets(sold, job.lazy_build.stock)

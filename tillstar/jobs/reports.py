@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.jobs.context import Job
 from tillstar.jobs.warehouse import published_or_built, published_summaries
 from tillstar.plans import reports as rp
+from tillstar.plans import supply
 from tillstar.plans import warehouse as wh
 
 
@@ -164,3 +166,18 @@ def forecast_town_demand(spark: SparkSession, source_dir: str, first_month: dt.d
     """Units each depot town is expected to sell in ``first_month`` and the two months after it, beside actual sales."""
     s = Job(spark, source_dir, "forecast_town_demand").sources
     return rp.forecast_town_demand(wh.dedup_dated(s.sales, s.products, s.stores), wh.build_dim_store(s.stores), s.depots, first_month)
+
+
+def plan_depot_transfers(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    """Moves of stock to depots that hold less of a product than they sold in the last ``days``, from depots that hold more."""
+    job = Job(spark, source_dir, "plan_depot_transfers")
+    s = job.sources
+    sold = supply.depot_sales(wh.dedup_dated(s.sales, s.products, s.stores), s.stores, s.depots)
+    return supply.plan_depot_transfers(sold, s.sales.select(F.max("sale_date")).scalar(), job.lazy_build.stock, s.depots, days)
+
+
+def discount_effect_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean units of discounted and undiscounted sales per category and quarter, and their ratio."""
+    job = Job(spark, source_dir, "discount_effect_by_category")
+    s = job.sources
+    return rp.discount_effect_by_category(wh.dedup_dated(s.sales, s.products, s.stores), job.lazy_build.dim_product)

@@ -208,8 +208,10 @@ def build_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         job.note("deduplicated_sales", w.counts["deduplicated_sales"])
     job.note("sales_with_depot", w.sales_depot.count())
     job.note("fact_rows", fact.count())
-    for name, value in validation.fact_problem_counts(fact, validation.fact_references(w.tables())).items():
-        job.note(name, value)
+    job.note("repeated_sale_id_rows", validation.repeated_sale_rows(fact))
+    for name in validation.FACT_REFERENCES:
+        job.note(f"unknown_{name}", w.counts.get(f"unknown_{name}", 0))
+    job.store.publish({"fact_sales": w.stage_paths["fact_sales"]}, job.fingerprint)
     job.save_notes()
     return fact
 
@@ -228,7 +230,9 @@ def build_fact_sales_dated(spark: SparkSession, source_dir: str) -> DataFrame:
     fact = job.stage("fact_sales_dated", wh.attach_stock(sales, b.stock).select(*wh.FACT_COLUMNS), ["month"])
     job.note("deduplicated_sales", deduped.get["rows"])
     job.note("sales_with_depot", placed.get["rows"])
-    for name, value in validation.fact_problem_counts(fact, validation.fact_references(b.tables())).items():
+    job.note("repeated_sale_id_rows", validation.repeated_sale_rows(fact))
+    problems = validation.problem_values(fact, validation.RULES["fact_sales"], validation.fact_references(b.tables()))
+    for name, value in validation.unknown_references(problems).items():
         job.note(name, value)
     job.save_notes()
     return fact
@@ -249,28 +253,35 @@ PUBLISHED = "warehouse_"  # begins the stored names of published tables, which o
 def _validate_and_publish(job: Job, staged: StagedBuild, tables: dict[str, DataFrame]) -> DataFrame:
     """Quarantine each table's violating rows, then publish the valid rows of all six tables in one commit.
 
-    The fact's references must name valid rows of the dimensions, so the dimensions are checked first.
+    The build has flagged the fact's rows already, as it wrote them; their references must name valid rows of the dimensions.
     """
     counts, valid = [], {}
     current: dict[str, str] = {}
     quarantine: dict[str, str] = {}
-    for name in WAREHOUSE_TABLES:
-        refs = validation.fact_references(valid) if name == "fact_sales" else None
-        flagged = validation.flag_violations(tables[name], validation.RULES[name], refs)
+    for name in WAREHOUSE_TABLES[:-1]:
+        flagged = staged.checked(name, tables[name])
         rows, bad = validation.count_violations(flagged)
         counts.append((name, rows, bad))
         current[name], valid[name] = staged.paths[name], tables[name]
         if bad:
             quarantine[f"quarantine_{name}"] = job.store.write(
                 f"quarantine_{name}", flagged.where("violation").drop("violation"))
-            current[name] = job.store.write(name, flagged.where("not violation").drop("violation"),
-                                            ["month"] if name == "fact_sales" else None)
+            current[name] = job.store.write(name, flagged.where("not violation").drop("violation"))
             valid[name] = job.store.read_path(current[name]).select(*tables[name].columns)
-    held = current["fact_sales"] == staged.paths["fact_sales"] and valid["dim_date"] is tables["dim_date"]
+    # The fact was written with its valid and its violating rows in folders of their own.
+    fact = staged.paths["fact_sales"]
+    sizes = {r["violation"]: r["count"] for r in job.store.read_path(fact).groupBy("violation").count().collect()}
+    counts.append(("fact_sales", sum(sizes.values()), sizes.get("true", 0)))
+    current["fact_sales"] = job.store.part(fact, "violation", "false")
+    valid["fact_sales"] = job.store.read_path(current["fact_sales"]).select(*tables["fact_sales"].columns)
+    if "true" in sizes:
+        quarantine["quarantine_fact_sales"] = job.store.part(fact, "violation", "true")
+    held = "true" not in sizes and valid["dim_date"] is tables["dim_date"]
     current |= {name: staged.paths[name] if held else job.store.write(name, summarise(valid["fact_sales"], valid["dim_date"])[name])
                 for name in SUMMARIES}
-    if quarantine:
-        job.store.record("quarantine", quarantine, staged.fingerprint)
+    earlier = job.store.latest("quarantine")
+    if earlier or quarantine:
+        job.store.record("quarantine", {name: quarantine.get(name) for name in {*earlier, *quarantine}}, staged.fingerprint)
     job.store.publish({f"{PUBLISHED}{name}": path for name, path in current.items()}, staged.fingerprint)
     job.save_notes()
     return job.spark.createDataFrame(counts, "table_name string, row_count bigint, violations bigint")

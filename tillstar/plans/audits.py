@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import date_form, ensure_suffix, format_money, loose_text, parse_money, parse_percent
 from tillstar.operators.checks import check_foreign_key, check_not_null, check_unique, check_width
+from tillstar.operators.components import lowest_linked
 from tillstar.operators.dedup import UNDATED_KEY
 from tillstar.operators.identity import PRODUCT_KEY, STORE_KEY
 from tillstar.operators.joins import keyed_join, lookup_join, small_join
@@ -395,19 +396,53 @@ def match_leftover_products(inv_products: DataFrame, dim_product: DataFrame, cro
         (F.col("price") - F.when(has_id, F.col("same_price")).otherwise(F.col("near.price"))).cast("decimal(11,2)").alias("price_gap"))
 
 
-def trace_sales(clean: DataFrame, sales_depot: DataFrame, published_fact: DataFrame) -> DataFrame:
+def trace_sales(clean: DataFrame, sales_depot: DataFrame, published_fact: DataFrame, quarantined: DataFrame | None) -> DataFrame:
     """What became of every till sale: ``sale_id, kept_sale_id, outcome, fact_rows``.
 
     ``kept_sale_id`` is the sale that stands for its group of repeats.  ``outcome`` is ``repeat``, ``no_depot``,
-    ``quarantined`` or ``published``, the first that applies; ``fact_rows`` counts the published rows of the sale.
+    ``published``, ``quarantined`` (withheld when the warehouse was published) or ``unpublished`` (arrived since then), the
+    first that applies; ``fact_rows`` counts the published rows of the sale.
     """
     kept = clean.groupBy(*UNDATED_KEY).agg(F.min("sale_id").alias("kept_sale_id"))
     traced = keyed_join(clean.select("sale_id", *UNDATED_KEY), kept, UNDATED_KEY, null_safe=True)
-    placed = (sales_depot.select("sale_id", F.lit(0).alias("n")).unionByName(published_fact.select("sale_id", F.lit(1).alias("n")))
-              .groupBy("sale_id").agg(F.sum("n").alias("n")))
+    places = [(sales_depot, 0, False), (published_fact, 1, False), *([(quarantined, 0, True)] if quarantined else [])]
+    rows = reduce(DataFrame.unionByName, (df.select("sale_id", F.lit(n).alias("n"), F.lit(held).alias("held")) for df, n, held in places))
+    placed = rows.groupBy("sale_id").agg(F.sum("n").alias("n"), F.bool_or("held").alias("held"))
     repeat = F.col("sale_id") != F.col("kept_sale_id")
     outcome = (F.when(repeat, "repeat").when(F.col("n").isNull(), "no_depot")
-               .when(F.col("n") == 0, "quarantined").otherwise("published"))
+               .when(F.col("n") > 0, "published").when(F.col("held"), "quarantined").otherwise("unpublished"))
     return traced.join(placed, ["sale_id"], "left").select(
         "sale_id", "kept_sale_id", outcome.alias("outcome"),
         F.when(repeat | F.col("n").isNull(), F.lit(0)).otherwise(F.col("n")).cast("long").alias("fact_rows"))
+
+
+def find_miskeyed_amounts(sales: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Sales whose amount per unit is ``factor`` times their product's usual one or more, or as many times less.
+
+    The usual amount is the exact median, which a few wrong amounts don't move.  It is merged from counts of distinct
+    amounts, so a product with very many sales takes no more room than it has different amounts.
+    """
+    sold = sales.where("product_id is not null and quantity > 0 and amount > 0").withColumn("_unit", F.col("amount") / F.col("quantity"))
+    usual = sold.groupBy("product_id").agg(F.median("_unit").alias("usual_unit_amount"))
+    rated = lookup_join(sold, usual, ["product_id"], "inner").withColumn("factor", F.col("_unit") / F.col("usual_unit_amount"))
+    return rated.where((F.col("factor") >= factor) | (F.col("factor") <= 1 / factor)).select(
+        "sale_id", "product_id", "quantity", "amount", "usual_unit_amount", "factor")
+
+
+def build_product_master(products: DataFrame, inv_products: DataFrame) -> DataFrame:
+    """Every catalogue record of both systems with its product's common id: ``system, product_id, master_id, records``.
+
+    Records are one product if they share an id, or a price and, but for case and spaces, name and manufacturer, or if a
+    chain of such links joins them.
+    """
+    def plain(text: str) -> Column:
+        return F.lower(F.regexp_replace(F.trim(text), " +", " "))
+
+    records = (products.withColumn("system", F.lit("sales")).unionByName(inv_products.withColumn("system", F.lit("inventory"))))
+    group = F.when(F.col("price").isNotNull() & F.col("product_name").isNotNull(),
+                   F.to_json(F.struct("price", plain("product_name").alias("name"), plain("manufacturer").alias("maker"))))
+    own = F.concat(F.lit("id "), F.col("product_id").cast("string"))
+    names = lowest_linked(records.select(F.col("product_id").alias("id"), F.coalesce(group, own).alias("group")))
+    named = lookup_join(records.select("system", "product_id"), names.select(F.col("id").alias("product_id"), F.col("lowest").alias("master_id")), ["product_id"], "inner")
+    sizes = named.groupBy("master_id").agg(F.count(F.lit(1)).alias("records"))
+    return lookup_join(named, sizes, ["master_id"], "inner").select("system", "product_id", "master_id", "records")

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions import ensure_suffix, mean_half_up, parse_stock_date
+from tillstar.functions import ensure_suffix, mean_half_up, parse_percent, parse_stock_date
 from tillstar.operators.joins import lookup_join, small_join
 from tillstar.operators.ranking import number_rows
 from tillstar.plans.summaries import MONEY_SUM
@@ -304,3 +304,23 @@ def forecast_town_demand(sales: DataFrame, dim_store: DataFrame, depots: DataFra
     mean = (F.col("last_year") + pooled + older * F.col("year_before")) / (2 + older)
     return known.select("location", F.year("target").alias("year"), F.month("target").alias("month"), "actual_quantity",
                         F.greatest(mean, F.lit(0.0)).alias("forecast_quantity"))
+
+
+def discount_effect_by_category(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Mean units per discounted (1 to 100 percent) and undiscounted (0 or none keyed) sale, per category, year and quarter.
+
+    Sales with any other discount are left out.  ``units_ratio`` above 1 means that discounted sales sell more units each.
+    """
+    percent = parse_percent("discount")
+    cut = F.when(percent.between(1, 100), True).when(F.col("discount").isNull() | (percent == 0), False)
+    per_product = (sales.withColumn("cut", cut).where("cut is not null")
+                   .groupBy("product_id", F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter"), "cut")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q")))
+    known = lookup_join(per_product, dim_product.select("product_id", "category"), ["product_id"], "inner")
+    sums = [F.coalesce(F.sum(F.when(F.col("cut") == kind, F.col(c))), F.lit(0)).cast("long").alias(f"{c}_{name}")
+            for kind, name in ((True, "cut"), (False, "full")) for c in ("n", "q")]
+    mean = {name: F.when(F.col(f"n_{name}") > 0, F.col(f"q_{name}") / F.col(f"n_{name}")) for name in ("cut", "full")}
+    return known.groupBy("category", "year", "quarter").agg(*sums).select(
+        "category", "year", "quarter", F.col("n_cut").alias("discounted_sales"), F.col("n_full").alias("undiscounted_sales"),
+        mean["cut"].alias("discounted_units"), mean["full"].alias("undiscounted_units"),
+        F.when(mean["full"] != 0, mean["cut"] / mean["full"]).alias("units_ratio"))

@@ -677,3 +677,82 @@ FROM traced t LEFT JOIN published p ON t.sale_id = p.sale_id""")
 
 BACKUP_WAREHOUSE_SQL = _with("warehouse AS (" + BUILD_WAREHOUSE_SQL + ")", """
 SELECT table_name, row_count - violations AS row_count, 0 AS differing_rows FROM warehouse""")
+
+FIND_MISKEYED_AMOUNTS_SQL = _with(_REKEYED + """,
+units AS (
+  SELECT sale_id, product_id, quantity, amount, amount / quantity AS unit
+  FROM rekeyed_products WHERE product_id IS NOT NULL AND quantity > 0 AND amount > 0
+),
+usual AS (SELECT product_id, median(unit) AS usual_unit_amount FROM units GROUP BY product_id)""", """
+SELECT sale_id, u.product_id, quantity, amount, usual_unit_amount, unit / usual_unit_amount AS factor
+FROM units u JOIN usual m ON u.product_id = m.product_id
+WHERE unit / usual_unit_amount >= 10 OR unit / usual_unit_amount <= 0.1""")
+
+_PLAIN = "lower(regexp_replace(trim({c}), ' +', ' ', 'g'))"
+BUILD_PRODUCT_MASTER_SQL = f"""
+WITH RECURSIVE records AS (
+  SELECT system, product_id, price, {_PLAIN.format(c='product_name')} AS name, {_PLAIN.format(c='manufacturer')} AS maker
+  FROM (SELECT 'sales' AS system, * FROM src_products UNION ALL SELECT 'inventory', * FROM inv_products)
+),
+links AS (
+  SELECT DISTINCT a.product_id AS a, b.product_id AS b
+  FROM records a JOIN records b ON a.price = b.price AND a.name = b.name AND a.maker IS NOT DISTINCT FROM b.maker
+),
+reach AS (
+  SELECT product_id AS a, product_id AS b FROM records
+  UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a
+),
+masters AS (SELECT a AS product_id, min(b) AS master_id FROM reach GROUP BY a)
+SELECT r.system, r.product_id, m.master_id, count(*) OVER (PARTITION BY m.master_id) AS records
+FROM records r JOIN masters m ON r.product_id = m.product_id"""
+
+_DATED = _REKEYED + "," + _DIMS + """,
+dated AS (
+  SELECT * FROM rekeyed
+  QUALIFY row_number() OVER (PARTITION BY product_id, store_id, quantity, amount, sale_date, discount ORDER BY sale_id) = 1
+),
+depot_sales AS (
+  SELECT d.*, dep.depot_id
+  FROM dated d JOIN src_stores st ON d.store_id = st.store_id JOIN inv_depots dep ON st.location = dep.location
+)"""
+
+TRACE_BATCHES_TO_OUTLETS_SQL = _with(_DATED, f"""
+SELECT b.stock_id, s.store_id, min(s.sale_date) AS first_sale_date, max(s.sale_date) AS last_sale_date,
+       count(*) AS sales, sum(s.quantity) AS quantity
+FROM depot_sales s JOIN stock b ON s.product_id = b.product_id AND s.depot_id = b.depot_id
+ AND s.sale_date >= coalesce({STOCK_DATE.format(c='b.produced_on')}, s.sale_date)
+ AND s.sale_date <= coalesce({STOCK_DATE.format(c='b.expires_on')}, s.sale_date)
+GROUP BY b.stock_id, s.store_id""")
+
+PLAN_DEPOT_TRANSFERS_SQL = _with(_DATED + f""",
+today AS (SELECT max(sale_date) AS day FROM src_sales),
+balance AS (
+  SELECT product_id, depot_id, sum(units) AS units FROM (
+    SELECT product_id, depot_id, available_qty AS units FROM stock, today
+    WHERE {STOCK_DATE.format(c='expires_on')} > day AND depot_id IN (SELECT depot_id FROM inv_depots)
+    UNION ALL
+    SELECT product_id, depot_id, -quantity FROM depot_sales, today WHERE sale_date > day - 90
+  ) WHERE product_id IS NOT NULL GROUP BY product_id, depot_id
+),
+ends AS (
+  SELECT product_id, depot_id, units > 0 AS surplus, abs(units) AS units,
+         sum(abs(units)) OVER (PARTITION BY product_id, units > 0 ORDER BY abs(units) DESC, depot_id) AS last
+  FROM balance WHERE units <> 0
+)""", """
+SELECT a.product_id, a.depot_id AS from_depot_id, b.depot_id AS to_depot_id,
+       least(a.last, b.last) - greatest(a.last - a.units, b.last - b.units) AS units
+FROM ends a JOIN ends b ON a.product_id = b.product_id AND a.surplus AND NOT b.surplus
+WHERE least(a.last, b.last) > greatest(a.last - a.units, b.last - b.units)""")
+
+DISCOUNT_EFFECT_BY_CATEGORY_SQL = _with(_DATED + f""",
+kinds AS (
+  SELECT p.category, year(d.sale_date) AS year, quarter(d.sale_date) AS quarter, d.quantity,
+         CASE WHEN {DISCOUNT_PCT.format(c='d.discount')} BETWEEN 1 AND 100 THEN 1
+              WHEN d.discount IS NULL OR {DISCOUNT_PCT.format(c='d.discount')} = 0 THEN 0 END AS cut
+  FROM dated d JOIN dim_product p ON d.product_id = p.product_id
+)""", """
+SELECT category, year, quarter, count(*) FILTER (cut = 1) AS discounted_sales, count(*) FILTER (cut = 0) AS undiscounted_sales,
+       avg(quantity) FILTER (cut = 1) AS discounted_units, avg(quantity) FILTER (cut = 0) AS undiscounted_units,
+       avg(quantity) FILTER (cut = 1) / nullif(avg(quantity) FILTER (cut = 0), 0) AS units_ratio
+FROM kinds WHERE cut IS NOT NULL GROUP BY category, year, quarter""")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar import __version__
+from tillstar.plans import validation
 from tillstar.plans import warehouse as wh
 from tillstar.plans.summaries import SUMMARIES, summarise
 from tillstar.sources.storage import TableStore, file_fingerprint
@@ -106,6 +107,13 @@ class StagedBuild:
         self.computed: list[str] = []
         self.reused: list[str] = []
         self.paths: dict[str, str] = {}
+        self._checked: dict[str, DataFrame] = {}
+
+    def checked(self, name: str, dim: DataFrame) -> DataFrame:
+        """Dimension ``name`` with its ``violation`` flags, found once."""
+        if name not in self._checked:
+            self._checked[name] = validation.flag_violations(dim, validation.RULES[name])
+        return self._checked[name]
 
     def stage(self, name: str, make: Callable[[], DataFrame], partition_by: list[str] | None = None,
               observed: dict[str, Observation] | None = None) -> DataFrame:
@@ -149,8 +157,19 @@ class StagedBuild:
                 return wh.attach_sales_depot(dedup, dim_date, src.stores, src.depots)
 
             sales_depot = s("sales_depot", placed, observed={"deduplicated_sales": deduped})
-            fact = s("fact_sales", lambda: wh.attach_stock(sales_depot, stock).withColumn("id_range", id_range()),
-                     ["month", "id_range"])
+
+            def checked_fact() -> DataFrame:
+                """The fact with its violations flagged before the only write, and rows without a known reference counted."""
+                dims = {"dim_product": dim_product, "dim_store": dim_store, "dim_date": dim_date, "dim_depot": dim_depot,
+                        "dim_stock": dim_stock.select("stock_id", "produced_on", "expires_on", "available_qty")}
+                refs = validation.fact_references({n: self.checked(n, d).where("not violation") for n, d in dims.items()})
+                rows, rules = wh.attach_stock(sales_depot, stock), validation.RULES["fact_sales"]
+                problems = validation.problem_values(rows, rules, refs)
+                unknown = validation.unknown_references(problems)
+                self.store.record("count", {name: "" for name in unknown}, self.fingerprint, unknown)
+                return validation.flag_violations(rows, rules, refs, problems).withColumn("id_range", id_range())
+
+            fact = s("fact_sales", checked_fact, ["violation", "month", "id_range"])
             summaries = {name: s(name, lambda name=name: summarise(fact, dim_date)[name]) for name in SUMMARIES}
         except _StageSkipped:
             return None

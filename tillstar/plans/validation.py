@@ -6,7 +6,8 @@ so the build checks every table first.  Each row gets one boolean,
 null required column, text over its declared width, or (for the fact) a
 non-null reference missing from its dimension's valid rows.  A row failing
 several checks counts once.  Repeated keys and missing references are first
-found as small sets of values, which are then joined to the table.
+found together, in one pass, as a small set of values; only rules that it has
+values for are then joined to the table.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.operators.joins import computed_once, lookup_join
 from tillstar.schemas import NAME_WIDTH
@@ -56,32 +58,58 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
 
 
-def missing_values(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
-    """The distinct non-null values of ``col`` that the first column of ``parent`` lacks."""
-    used = df.select(col).where(F.col(col).isNotNull()).distinct()
-    known = parent.select(F.col(parent.columns[0]).alias(col))
-    return computed_once(used.join(known, [col], "left_anti"))
+def problem_values(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Keys that several rows hold and references to nothing, found in one pass: ``rule, first, second, rows``.
 
+    ``rule`` is ``key <number>`` or a referencing column; ``first`` and ``second`` hold the value.  Every row gives one
+    entry for each rule, and each referenced key one more.  Entries are counted before they are shuffled, so a frequent
+    value costs no more than a rare one.
+    """
+    keys = {f"key {i}": key for i, key in enumerate((rules.key, *rules.extra_keys))}
+    checked = {**keys, **{col: (col,) for col in references or {}}}
+    whole = all(isinstance(df.schema[c].dataType, T.IntegralType) for columns in checked.values() for c in columns)
+    kind = "long" if whole else "string"
+
+    def entry(rule: str, *columns: str) -> Column:
+        first, second = [*(F.col(c).cast(kind) for c in columns), F.lit(None).cast(kind)][:2]
+        return F.struct(F.lit(rule).alias("rule"), first.alias("first"), second.alias("second"))
 
-def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None
-                    ) -> DataFrame:
-    """``df`` with a boolean ``violation`` column (and the helper flags dropped)."""
+    entries = df.select(F.inline(F.array(*(entry(rule, *columns) for rule, columns in checked.items()))),
+                        F.lit(1).alias("rows"), F.lit(False).alias("known"))
+    for col, parent in (references or {}).items():
+        held = parent.select(F.inline(F.array(entry(col, parent.columns[0]))), F.lit(0).alias("rows"), F.lit(True).alias("known"))
+        entries = entries.unionByName(held)
+    counted = entries.groupBy("rule", "first", "second").agg(F.sum("rows").alias("rows"), F.bool_or("known").alias("known"))
+    missing = F.col("first").isNotNull() & ~F.col("known")
+    return computed_once(counted.where(F.when(F.col("rule").isin(*keys), F.col("rows") > 1).otherwise(missing)).drop("known"))
+
+
+def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None,
+                    problems: DataFrame | None = None) -> DataFrame:
+    """``df`` with a boolean ``violation`` column; ``problems`` are its ``problem_values``, if known already."""
+    if problems is None:
+        problems = problem_values(df, rules, references)
+    found = {r["rule"] for r in problems.select("rule").distinct().collect()}
     conds: list[Column] = []
     out = df
+
+    def mark(rule: str, columns: tuple[str, ...], null_safe: bool) -> None:
+        """Add a condition for the rows that hold one of the rule's values; most rules have none, and need no join."""
+        nonlocal out
+        if rule in found:
+            values = problems.where(F.col("rule") == rule).select(
+                *(F.col(v).cast(df.schema[c].dataType).alias(c) for v, c in zip(("first", "second"), columns)),
+                F.lit(True).alias(f"__{rule}"))
+            out = lookup_join(out, values, list(columns), "left", null_safe=null_safe)
+            conds.append(F.col(f"__{rule}").isNotNull())
+
     for i, key in enumerate((rules.key, *rules.extra_keys)):
         conds.append(_any([F.col(k).isNull() for k in key if k not in rules.nullable]))
-        # A key value held by more than one row marks every one of those rows.  The repeated
-        # values are found by a partially aggregated count and joined back, so a value held by
-        # millions of rows is never gathered into one task.
-        repeated = computed_once(df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-                                 .withColumn(f"__rep{i}", F.lit(True)))
-        out = lookup_join(out, repeated, list(key), "left", null_safe=bool(rules.nullable))
-        conds.append(F.col(f"__rep{i}").isNotNull())
+        mark(f"key {i}", key, bool(rules.nullable))
+    for col in references or {}:
+        mark(col, (col,), False)
     conds += [F.col(c).isNull() for c in rules.required]
     conds += [F.coalesce(F.char_length(F.col(c)) > w, F.lit(False)) for c, w in rules.text_widths]
-    for col, parent in (references or {}).items():
-        out = lookup_join(out, missing_values(df, col, parent).withColumn(f"__missing_{col}", F.lit(True)), [col], "left")
-        conds.append(F.col(f"__missing_{col}").isNotNull())
     helpers = [c for c in out.columns if c.startswith("__")]
     return out.withColumn("violation", _any(conds)).drop(*helpers)
 
@@ -97,15 +125,12 @@ def count_violations(flagged: DataFrame) -> tuple[int, int]:
     return int(r["n"]), int(r["v"])
 
 
-def fact_problem_counts(fact: DataFrame, references: dict[str, DataFrame]) -> dict[str, int]:
-    """Rows whose sale_id repeats, and per reference the non-null values its dimension lacks.
+def unknown_references(problems: DataFrame) -> dict[str, int]:
+    """Rows of the fact that refer to nothing, for each referencing column, from its ``problem_values``."""
+    rows = {r["rule"]: int(r["n"]) for r in problems.groupBy("rule").agg(F.sum("rows").alias("n")).collect()}
+    return {f"unknown_{col}": rows.get(col, 0) for col in FACT_REFERENCES}
 
-    Keys: ``repeated_sale_id_rows`` and ``unknown_<column>`` for each referenced column.
-    """
-    repeated = fact.groupBy("sale_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")).first()["n"]
-    out, counts = fact, [F.lit(repeated or 0).alias("repeated_sale_id_rows")]
-    for col, parent in references.items():
-        out = lookup_join(out, missing_values(fact, col, parent).withColumn(f"__missing_{col}", F.lit(True)), [col], "left")
-        counts.append(F.count(f"__missing_{col}").alias(f"unknown_{col}"))
-    row = out.agg(*counts).first()
-    return {name: int(row[name]) for name in row.asDict()}
+
+def repeated_sale_rows(fact: DataFrame) -> int:
+    """Rows of the fact whose ``sale_id`` other rows have too."""
+    return int(fact.groupBy("sale_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")).first()["n"] or 0)

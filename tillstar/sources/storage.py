@@ -167,17 +167,21 @@ class TableStore:
         self.publish({name: path})
         return self.table(name)
 
+    def part(self, path: str, column: str, value: str) -> str:
+        """The folder of partition ``column=value`` of the version at ``path``; an absent one is made, without rows."""
+        part = f"{path}/{column}={value}"
+        if not path_exists(self.spark, part):
+            schema = self.read_path(path).drop(column).schema
+            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(part)
+        return part
+
     def publish_part(self, name: str, path: str, column: str, value: str, columns: list[str]) -> DataFrame:
         """Name one partition (``column=value``) of the version at ``path`` and return its ``columns``.
 
         An absent partition (no row had that value) is stored as an empty
         folder with the table's schema, so the name always resolves.
         """
-        part = f"{path}/{column}={value}"
-        if not path_exists(self.spark, part):
-            schema = self.read_path(path).drop(column).schema
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(part)
-        self.publish({name: part})
+        self.publish({name: self.part(path, column, value)})
         return self.table(name).select(*columns)
 
     def table(self, name: str) -> DataFrame:
