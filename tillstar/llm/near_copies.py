@@ -93,6 +93,8 @@ def _check_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     def check(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("group", "ascending"), ("node", "ascending")]).combine_chunks()
+        first = np.append(True, (np.diff(rows["group"].to_numpy()) != 0) | (np.diff(rows["node"].to_numpy()) != 0))
+        rows = rows.filter(pa.array(first)).combine_chunks()  # rows that repeat are in ``copies`` already
         hashed, starts = text_shingles(rows["text"])
         sets = [np.unique(hashed[a:b]) for a, b in zip(starts[:-1], starts[1:])]
         group, node, copies, block = (rows[c].to_numpy() for c in ("group", "node", "copies", "block"))
@@ -136,6 +138,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
     together are then checked in full, every pair of them, so most pairs that no band found are found as well.
 
     Documents without words, and null texts, link to nothing. Rows with a null ``doc_id`` get a null class and no links.
+    Rows that repeat an id and its text are documents of their own, linked to each other.
     """
     signed = kept(_signatures(docs, *bands_and_rows(threshold, recall)))
     worded = signed.where((F.size("bands") > 0) & F.col("doc_id").isNotNull())
@@ -143,8 +146,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
     bands = texts.select("node", F.posexplode("bands").alias("band", "value"))
     leaders = bands.groupBy("band", "value").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     groups = components(bands.join(leaders, ["band", "value"]).select("a", F.col("node").alias("b")))
-    members = groups.join(texts.select("node", "copies"), "node").select(F.col("node"), F.col("component").alias("group"), "copies")
-    checked = kept(_check_pairs(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(kept(members), "node"), threshold))
+    members = groups.join(texts.select("node", "text_key", "copies"), "node").select(F.col("node"), "text_key", F.col("component").alias("group"), "copies")
+    whole = docs.select(F.col("doc_id").cast("long").alias("node"), "text", F.md5("text").alias("text_key"))
+    checked = kept(_check_pairs(whole.join(kept(members), ["node", "text_key"]).drop("text_key"), threshold))
     classes = components(checked.select(F.col("node").alias("a"), F.col("lowest").alias("b")))
     linked = checked.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node", "left").select("node", "links", "component")
     known = kept(texts.select("text_key", "node", "copies").join(linked, "node", "left").select(F.col("text_key").alias("_key"), F.coalesce("component", "node").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
@@ -153,6 +157,6 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.995)
 
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class, the one with the lowest id; documents with null ids stay."""
+    """One document of each class, the one with the lowest id, with all rows of that id; documents with null ids stay."""
     dropped = kept(near_copies(docs, threshold).where("class_id < doc_id").select(F.col("doc_id").alias("_id")).distinct())
     return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
