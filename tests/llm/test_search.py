@@ -43,14 +43,16 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, scale):
     real[40:80] = real[40]  # many equal vectors, so ties
     rows = [(i, v.tolist()) for i, v in enumerate(real)]
     odd = [(300, None), (350, [1.0, None] * 3), (400, [float("nan")] * 6), (450, [float("inf")] * 6), (500, []), (550, [1.0])]
-    table = spark.createDataFrame(rows + odd, "vec_id long, v array<double>").select("vec_id", vector_search.quantized(F.col("v")).alias("vector"))
+    again = rows[:3] + rows[38:60]  # rows that repeat, queries among them
+    table = spark.createDataFrame(rows + odd + again, "vec_id long, v array<double>").select("vec_id", vector_search.quantized(F.col("v")).alias("vector"))
     whole = np.floor(256 * real).astype(np.int64)
     want = set()
     for q in range(0, 300, 20):
         score = whole @ whole[q]
         best = [j for j in np.lexsort([np.arange(300), -score]) if j != q][:5]
         want |= {(q, rank, int(j), int(score[j])) for rank, j in enumerate(best, 1)}
-    assert {tuple(r) for r in vector_search.nearest(table, F.col("vec_id") % 20 == 0).collect()} == want
+    found = [tuple(r) for r in vector_search.nearest(table, F.col("vec_id") % 20 == 0).collect()]
+    assert len(found) == len(want) and set(found) == want
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
