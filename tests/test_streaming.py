@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import as_bag
 from tillstar.operators.dedup import UNDATED_KEY, keep_lowest
+from tillstar.plans import supply
 from tillstar.plans import warehouse as wh
-from tillstar.schemas import SRC_PRODUCTS, SRC_SALES, SRC_STORES
+from tillstar.schemas import INV_DEPOTS, INV_STOCK, SRC_PRODUCTS, SRC_SALES, SRC_STORES
 from tillstar.streaming import sales as streams
+from tillstar.streaming.stock import sold_out_alerts
 
 D = dt.date
 
@@ -77,6 +80,27 @@ def test_daily_store_totals_include_late_rows(spark):
     assert sum(v[0] for v in got.values()) == 8
 
 
+@pytest.mark.parametrize("waves", [1, 2, 9])
+def test_alerts_name_the_sale_that_takes_the_last_unit(spark, tmp_path, monkeypatch, waves):
+    monkeypatch.setattr(supply, "BLOCK", 4)
+    products, stores, _ = _frames(spark)
+    depots = spark.createDataFrame([(7, "Town"), (8, "Elsewhere")], INV_DEPOTS)
+    stock = spark.createDataFrame([(1, 1, 7, None, None, 6), (2, 1, 7, None, None, 4), (3, 3, 7, None, None, 5), (4, 3, 7, None, None, None),
+                                   (5, 1, 8, None, None, 1), (6, None, 7, None, None, 1)], INV_STOCK)
+    # Product 2 is a copy of 1, and outlet 11 of 10.  102 repeats 101; 103 and 105 belong to no known product or outlet.
+    day = D(2022, 1, 5)
+    sales = [(101, 1, 10, 4, 1.0, day, None), (102, 2, 11, 4, 1.0, day, None), (103, 99, 10, 9, 1.0, day, None), (104, 3, 12, 5, 2.0, day, None),
+             (105, 3, None, 9, 2.0, day, None), (106, 2, 12, 3, 1.0, day, None), (107, 1, 10, 5, 1.0, D(2022, 1, 6), None),
+             (108, 1, 10, 9, 1.0, day, None), (109, 3, 12, 2, 2.0, day, None)]
+    for wave in range(waves):
+        part = sales[len(sales) * wave // waves : len(sales) * (wave + 1) // waves]
+        spark.createDataFrame(part, SRC_SALES).write.mode("append").parquet(f"{tmp_path}/landing")
+        alerts = sold_out_alerts(streams.sales_file_stream(spark, f"{tmp_path}/landing"), products, stores, depots, stock,
+                                 f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    found = alerts.read().select("depot_id", "product_id", "sale_id", "sale_date", "units_short")
+    assert sorted(tuple(r) for r in found.collect()) == [(7, 1, 107, D(2022, 1, 6), 2), (7, 3, 104, day, 0)]
+
+
 def test_a_half_written_batch_is_written_again_and_read_once(spark, tmp_path):
     log = streams.BatchLog(spark, str(tmp_path / "log"))
     rows = spark.range(10)

@@ -20,6 +20,7 @@ from tillstar.plans.staged import StagedBuild
 from tillstar.plans.summaries import SUMMARIES, summarise
 from tillstar.schemas import WAREHOUSE_SCHEMAS
 from tillstar.sources.storage import write_by_month_group
+from tillstar.sources.typed import describe_columns, load_typed
 
 
 def _require_clean(found: DataFrame, what: str) -> None:
@@ -324,6 +325,15 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _validate_and_publish(job, staged, staged.run().tables())
 
 
+def reload_typed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published warehouse stored anew under its declared column types, with a description of every column.
+
+    A value that doesn't fit its declared type stops the load, and the tables of the last load stay.
+    """
+    job = Job(spark, source_dir, "reload_typed_warehouse")
+    return describe_columns(load_typed(job.store, published_or_built(job), WAREHOUSE_SCHEMAS, "typed_", {"fact_sales": ["month"]}))
+
+
 def run_partial_build(spark: SparkSession, source_dir: str, stages: list[str]) -> list[str]:
     """Run only the named build stages (and record them); returns the stages computed."""
     job = Job(spark, source_dir, "build_warehouse")

@@ -13,6 +13,8 @@ the warehouse builds its tables.
 
 from __future__ import annotations
 
+from tillstar.schemas import WAREHOUSE_SCHEMAS
+
 # Canonical ids: lowest id per natural-key group (nulls group together).
 _IDS = """
 product_ids AS (
@@ -756,3 +758,24 @@ SELECT category, year, quarter, count(*) FILTER (cut = 1) AS discounted_sales, c
        avg(quantity) FILTER (cut = 1) AS discounted_units, avg(quantity) FILTER (cut = 0) AS undiscounted_units,
        avg(quantity) FILTER (cut = 1) / nullif(avg(quantity) FILTER (cut = 0), 0) AS units_ratio
 FROM kinds WHERE cut IS NOT NULL GROUP BY category, year, quarter""")
+
+_STOCK_DATES = {c: STOCK_DATE.format(c=c) for c in ("produced_on", "expires_on")}
+RELOAD_TYPED_WAREHOUSE_SQL = _with(_CHECKED, "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, {i} AS position, '{f.dataType.simpleString()}' AS data_type, "
+    f"count(*) AS row_count, count(*) - count({value}) AS null_count, count(DISTINCT {value}) AS distinct_values "
+    f"FROM checked_{table} WHERE NOT bad"
+    for table, schema in WAREHOUSE_SCHEMAS.items() for i, f in enumerate(schema.fields, 1)
+    for value in [_STOCK_DATES.get(f.name, f.name)]))
+
+SOLD_OUT_ALERTS_SQL = _with(_DATED + """,
+opening AS (
+  SELECT depot_id, product_id, sum(available_qty) AS units FROM stock GROUP BY depot_id, product_id HAVING sum(available_qty) > 0
+),
+running AS (
+  SELECT s.depot_id, s.product_id, s.sale_id, s.sale_date, s.quantity, o.units,
+         sum(s.quantity) OVER (PARTITION BY s.depot_id, s.product_id ORDER BY s.sale_id) AS taken
+  FROM depot_sales s JOIN opening o ON s.depot_id = o.depot_id AND s.product_id = o.product_id
+  WHERE s.sale_date IS NOT NULL
+)""", """
+SELECT depot_id, product_id, sale_id, sale_date, taken - units AS units_short
+FROM running WHERE taken >= units AND taken - quantity < units""")

@@ -127,9 +127,12 @@ class BatchLog:
                 current[value] = folder
         return current
 
-    def current(self) -> DataFrame:
-        """The current table that ``write_current`` keeps."""
-        return self._read(list(self._parts().values())).drop("batch_id", "part")
+    def current(self, schema: str | None = None, below: int | None = None) -> DataFrame:
+        """The table that ``write_current`` keeps, now or before batch ``below``; without rows, it has the ``schema`` given."""
+        folders = list(self._parts(below).values())
+        if not folders and schema:
+            return self.spark.createDataFrame([], schema)
+        return self._read(folders).drop("batch_id", "part")
 
 
 def _batch_number(folder: str) -> int:
@@ -182,24 +185,24 @@ def validate_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, ou
 
 # Deduplication and totals ----------------------------------------------------------------------
 
-def survivors(stream: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Streaming survivors: per group of equal sales, the lowest-id cleaned sale seen so far.
+def survivors(sales: DataFrame, key: list[str] = UNDATED_KEY) -> DataFrame:
+    """Streaming survivors: per group of sales with equal ``key``, the lowest-id one seen so far.
 
     Spark's state store keeps one survivor per group.  ``__arrived`` is the
     micro-batch timestamp (fixed for a batch, restored from the offset log on
     replay); ``__touched`` is the timestamp of the latest batch that touched
     the group, so a survivor is new in a batch exactly when the two are equal.
     """
-    clean = wh.clean_sales(stream, products, stores).withColumn("__arrived", F.current_timestamp())
-    carried = [c for c in clean.columns if c not in UNDATED_KEY]
-    return (clean.groupBy(*UNDATED_KEY)
+    arriving = sales.withColumn("__arrived", F.current_timestamp())
+    carried = [c for c in arriving.columns if c not in key]
+    return (arriving.groupBy(*key)
             .agg(F.min_by(F.struct(*carried), "sale_id").alias("__s"), F.max("__arrived").alias("__touched")))
 
 
-def new_survivors(changed: DataFrame, columns: list[str]) -> DataFrame:
+def new_survivors(changed: DataFrame, columns: list[str], key: list[str] = UNDATED_KEY) -> DataFrame:
     """From one micro-batch of changed groups, the survivors that arrived in that batch."""
     fresh = changed.where(F.col("__s.__arrived") == F.col("__touched"))
-    return fresh.select(*[F.col(c) if c in UNDATED_KEY else F.col(f"__s.{c}").alias(c) for c in columns])
+    return fresh.select(*[F.col(c) if c in key else F.col(f"__s.{c}").alias(c) for c in columns])
 
 
 def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_dir: str,
@@ -215,18 +218,18 @@ def dedup_sales(stream: DataFrame, products: DataFrame, stores: DataFrame, out_d
     spark = stream.sparkSession
     emitted = BatchLog(spark, f"{out_dir}/sales")
     totals = BatchLog(spark, f"{out_dir}/monthly_totals") if monthly else None
-    columns = wh.clean_sales(stream, products, stores).columns
+    clean = wh.clean_sales(stream, products, stores)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         if emitted.committed(batch_id) and (totals is None or totals.committed(batch_id)):
             return
-        emitted.write(new_survivors(changed, columns), batch_id)
+        emitted.write(new_survivors(changed, clean.columns), batch_id)
         new = emitted.read_batch(batch_id)
         if totals is not None:
             delta = month_totals(new)
             totals.write(add_totals(totals.last(delta, below=batch_id), delta), batch_id)
 
-    query = (survivors(stream, products, stores).writeStream.queryName("dedup_sales").outputMode("update")
+    query = (survivors(clean).writeStream.queryName("dedup_sales").outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
     return emitted, totals
