@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillstar.llm import repeats
 from tillstar.llm.passages import remove_repeated_passages, word_tokens
@@ -48,10 +49,24 @@ def test_strings_equal_brute_force(docs, texts, width):
     assert got == bytes_left(texts, width)
 
 
-def test_empty_tables_and_rows_without_an_id(spark, no_docs):
-    lost = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
-    for remove in (remove_repeated_passages, remove_repeated_strings):
-        assert remove(no_docs).count() == remove(lost).count() == 0
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
+def test_rows_without_an_id_stay_whole_and_take_nothing_from_others(spark, no_docs, texts, remove):
+    text = next(t for t in texts.values() if t and len(t) > 500)
+    rows = spark.createDataFrame([(None, text), (None, text), (5, text), (None, None)], "doc_id long, text string")
+    assert remove(no_docs).count() == 0
+    assert sorted(((r["doc_id"], r["n_removed"]) for r in remove(rows).collect()), key=str) == [(5, 0), (None, 0), (None, 0), (None, 0)]
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_strings])
+def test_documents_that_share_an_id_lose_only_their_own_repeats(spark, texts, remove):
+    copied, clean, other = sorted(t for t in texts.values() if t and 800 < len(t) < 2000)[:3]
+    # Part of the repeat is settled by whole segments, part only by comparing them.
+    mixed = clean[:300] + " " + copied[100:600] + " " + other[:200]
+    rows = [(1, copied), (2, copied), (2, clean), (3, mixed), (3, other)]
+    got = remove(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    removed = sorted((r["doc_id"], r["n_removed"] > 0, bytes(r["kept"]).split() == clean.encode().split()) for r in got if r["doc_id"] < 3)
+    assert removed == [(1, False, False), (2, False, True), (2, True, False)]
+    assert any(r["n_removed"] == 0 and bytes(r["kept"]).split() == other.encode().split() for r in got if r["doc_id"] == 3)
 
 
 def test_repeated_rows_of_an_id_count_as_one_document(spark, texts):
@@ -85,7 +100,7 @@ def test_a_frequent_line_does_not_bring_all_documents_together(spark, monkeypatc
     rng = random.Random(8)
     line, *others = (" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(n)) for n in (words, *[60] * 600))
     rows = [(i, f"{others[i]} {line} {others[i + 300]}") for i in range(300)]
-    marks = repeats._marks(repeats.Unit(width, gram, True, tokens), spark.createDataFrame(rows, "doc_id long, text string"))
+    marks = repeats._marks(repeats.Unit(width, gram, True, tokens), spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_id", F.hash("text")))
     largest = marks.where("anchor is not null").groupBy("anchor").count().agg({"count": "max"}).first()[0]
     assert (largest or 0) <= 20
 

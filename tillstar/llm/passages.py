@@ -101,8 +101,8 @@ def _compare(unit: Unit, texts: DataFrame, shards: int) -> DataFrame:
                 start, count, _, anchor = (listed.flatten().field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
                 a, b = starts[first[doc] + start], ends[first[doc] + start + count + unit.width - 2]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((anchor.view(np.uint64) % np.uint64(shards)).astype(np.int64)), pa.array(piece["doc_id"].to_numpy()[doc]), pa.array(start), pa.array([raw[i:j] for i, j in zip(a, b)], pa.binary())],
-                    ["shard", "doc_id", "start", "passage"],
+                    [pa.array((anchor.view(np.uint64) % np.uint64(shards)).astype(np.int64)), pa.array(piece["doc_id"].to_numpy()[doc]), pa.array(piece["text_id"].to_numpy()[doc]), pa.array(start), pa.array([raw[i:j] for i, j in zip(a, b)], pa.binary())],
+                    ["shard", "doc_id", "text_id", "start", "passage"],
                 )
 
     def search(rows: pa.Table) -> pa.Table:
@@ -119,17 +119,17 @@ def _compare(unit: Unit, texts: DataFrame, shards: int) -> DataFrame:
         passage, place = passage[order], place[order]
         new = np.flatnonzero(np.append(True, np.diff(place) != 1)) if len(place) else np.zeros(0, np.int64)
         count = np.diff(np.append(new, len(place)))
-        return pa.table({"doc_id": docs[passage[new]], "start": starts[passage[new]] + place[new] - (ends - lengths)[passage[new]], "count": count.astype(np.int32)})
+        return pa.table({"doc_id": docs[passage[new]], "text_id": rows["text_id"].to_numpy()[passage[new]], "start": starts[passage[new]] + place[new] - (ends - lengths)[passage[new]], "count": count.astype(np.int32)})
 
-    return texts.mapInArrow(cut, "shard long, doc_id long, start long, passage binary").groupBy("shard").applyInArrow(search, MARK)
+    return texts.mapInArrow(cut, "shard long, doc_id long, text_id int, start long, passage binary").groupBy("shard").applyInArrow(search, MARK)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     """Remove the words of all windows of ``width`` words that also occur in a document with a lower id.
 
     Returns ``doc_id, n_words, n_removed, kept``, where ``kept`` has the remaining words joined by single spaces, in UTF-8.
-    Windows are judged on the input, not on what is left. Null and short texts lose nothing. Rows that share a ``doc_id``
-    count as copies of one document, and rows without one are left out, as they have no place in the order.
+    Windows are judged on the input, not on what is left. Null and short texts lose nothing. Neither do rows without a ``doc_id``,
+    as they have no place in the order. Of rows that share one, none comes before the other, whether their texts are equal or not.
 
     Each shard's FM-index holds the passages around some anchors; documents are streamed through it, and only matches of
     at least ``width`` words are reported.

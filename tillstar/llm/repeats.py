@@ -32,8 +32,10 @@ from tillstar.operators.joins import computed_once as kept
 DOCS_PER_BUCKET, SEGMENTS_PER_SHARD, PIECE = 4_000, 8_000, 2 << 20
 #: A piece is frequent from about this many occurrences; one of SAMPLED is counted. Pieces are told apart by leading bits.
 FREQUENT, SAMPLED, LEADING = 4_096, 128, 22
-FIELDS = {"anchor": "<u8", "segment": "<u8", "doc": "<i8", "start": "<u4", "count": "<u2", "at": "<u2"}
-MARK = "doc_id long, start long, count int"
+FIELDS = {"anchor": "<u8", "segment": "<u8", "doc": "<i8", "text": "<i4", "start": "<u4", "count": "<u2", "at": "<u2"}
+#: Documents may share an id: the hash of its text tells which of them a mark belongs to.
+DOCUMENT = ["doc_id", "text_id"]
+MARK = "doc_id long, text_id int, start long, count int"
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ def frequent_grams(unit: Unit, texts: DataFrame) -> np.ndarray:
     return frequent
 
 
-def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray, frequent: np.ndarray) -> dict[str, np.ndarray]:
+def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray, text_ids: np.ndarray, frequent: np.ndarray) -> dict[str, np.ndarray]:
     """The segments of all texts, as arrays of ``FIELDS``; ``at`` is the anchor's place in the segment."""
     tokens, first = unit.tokens(texts)
     if len(tokens) < unit.width:
@@ -99,7 +101,7 @@ def find_segments(unit: Unit, texts: pa.Array, ids: np.ndarray, frequent: np.nda
     new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(second) != 0) | (np.diff(window) != 1))) if len(window) else np.zeros(0, np.int64)
     start, count, anchor, second = window[new], np.diff(np.append(new, len(window))), anchor[new], second[new]
     key = rolling.slices(np.minimum(anchor, second), np.maximum(anchor, second) + unit.gram)
-    found = key, rolling.slices(start, start + count + unit.width - 1) + (anchor - start).astype(np.uint64), ids[doc[start]], start - first[doc[start]], count, anchor - start
+    found = key, rolling.slices(start, start + count + unit.width - 1) + (anchor - start).astype(np.uint64), ids[doc[start]], text_ids[doc[start]], start - first[doc[start]], count, anchor - start
     return {k: x.astype(kind) for (k, kind), x in zip(FIELDS.items(), found)}
 
 
@@ -131,14 +133,14 @@ def _unpack(blobs: list[bytes]) -> dict[str, np.ndarray]:
 
 
 def _marks(unit: Unit, docs: DataFrame) -> DataFrame:
-    """Steps 1 and 2: ``doc_id, start, count, at, anchor`` for segments; ``anchor`` is null for those that occur earlier."""
+    """Steps 1 and 2: ``doc_id, text_id, start, count, at, anchor`` for segments; ``anchor`` is null for those that occur earlier."""
     buckets = max(8, docs.count() // DOCS_PER_BUCKET)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_grams(unit, docs))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text", PIECE):
-                rows = find_segments(unit, piece["text"], piece["doc_id"].to_numpy(), frequent.value)
+                rows = find_segments(unit, piece["text"], piece["doc_id"].to_numpy(), piece["text_id"].to_numpy(), frequent.value)
                 done = equals_earlier(unit, rows)
                 # Segments to compare go where their anchor belongs, marked ones anywhere.
                 bucket = np.where(done, rows["segment"] + rows["start"] + rows["doc"].view(np.uint64), rows["anchor"]) % np.uint64(buckets)
@@ -158,7 +160,7 @@ def _marks(unit: Unit, docs: DataFrame) -> DataFrame:
         marked = _unpack([p for p, d in zip(packed, done) if d])
         out = {k: np.concatenate([marked[k], rows[k][earlier], rows[k][open_]]) for k in FIELDS}
         settled = np.arange(len(out["doc"])) < len(out["doc"]) - len(open_)
-        return pa.table({"doc_id": out["doc"], "start": out["start"].astype(np.int64), "count": out["count"].astype(np.int32), "at": out["at"].astype(np.int32), "anchor": pa.array(out["anchor"].view(np.int64), mask=settled)})
+        return pa.table({"doc_id": out["doc"], "text_id": out["text"], "start": out["start"].astype(np.int64), "count": out["count"].astype(np.int32), "at": out["at"].astype(np.int32), "anchor": pa.array(out["anchor"].view(np.int64), mask=settled)})
 
     return docs.mapInArrow(listed, "bucket long, done boolean, packed binary").groupBy("bucket").applyInArrow(met, f"{MARK}, at int, anchor long")
 
@@ -167,17 +169,19 @@ def removed_spans(unit: Unit, docs: DataFrame, compare: Callable[[DataFrame, int
     """``doc_id, text, spans``: the documents with the starts and counts of their windows that occur earlier.
 
     ``compare`` does step 3. It gets the documents' ``text`` with their open ``segments`` (``start, count, at, anchor``) and
-    the number of shards to cut them into by anchor, and returns ``doc_id, start, count`` of windows that occur earlier.
+    the number of shards to cut them into by anchor, and returns ``MARK`` for windows that occur earlier. Documents without an
+    id have no spans.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    every = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("text_id"))
+    texts = every.where("doc_id is not null")
     marks = kept(_marks(unit, texts))
     unsettled = marks.where("anchor is not null")
     shards = max(1, unsettled.count() // SEGMENTS_PER_SHARD)
-    segments = unsettled.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "at", "anchor")).alias("segments"))
-    found = compare(texts.join(segments, "doc_id"), shards)
-    every = marks.where("anchor is null").select("doc_id", "start", "count").unionByName(found)
-    spans = every.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    return texts.join(spans, "doc_id", "left")
+    segments = unsettled.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count", "at", "anchor")).alias("segments"))
+    found = compare(texts.join(segments, DOCUMENT), shards)
+    marked = marks.where("anchor is null").select(*DOCUMENT, "start", "count").unionByName(found)
+    spans = marked.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+    return texts.join(spans, DOCUMENT, "left").unionByName(every.where("doc_id is null"), allowMissingColumns=True)
 
 
 def covered(unit: Unit, spans: pa.Array, first: np.ndarray) -> np.ndarray:

@@ -96,15 +96,15 @@ def _compare(unit: Unit, texts: DataFrame, shards: int) -> DataFrame:
                 order = np.array(sorted(range(len(suffixes)), key=lambda i: (shard[i], suffixes[i])), np.int64)
                 for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
                     shared, rest = front_coded([suffixes[i] for i in rows])
-                    lists = shared, rest, [raw[begin[i] : middle[i]] for i in rows], piece["doc_id"].to_numpy()[doc[rows]], start[rows], count[rows]
-                    kinds = pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int32()
-                    yield pa.RecordBatch.from_arrays([pa.array([shard[rows[0]]]), *(pa.array([list(x)], pa.list_(k)) for x, k in zip(lists, kinds))], ["shard", "shared", "rest", "left", "doc_id", "start", "count"])
+                    lists = shared, rest, [raw[begin[i] : middle[i]] for i in rows], piece["doc_id"].to_numpy()[doc[rows]], piece["text_id"].to_numpy()[doc[rows]], start[rows], count[rows]
+                    kinds = pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int64(), pa.int32()
+                    yield pa.RecordBatch.from_arrays([pa.array([shard[rows[0]]]), *(pa.array([list(x)], pa.list_(k)) for x, k in zip(lists, kinds))], ["shard", "shared", "rest", "left", "doc_id", "text_id", "start", "count"])
 
     def combine(runs: pa.Table) -> pa.Table:
         merged = np.array(list(merge_runs(list(zip(runs["shared"].to_pylist(), runs["rest"].to_pylist())))), np.int64).reshape(-1, 3)
         sizes = runs["doc_id"].combine_chunks().value_lengths().to_numpy()
         order = (np.cumsum(sizes) - sizes)[merged[:, 0]] + merged[:, 1]
-        doc, start, count = (runs[k].combine_chunks().flatten().to_numpy()[order].astype(np.int64) for k in ("doc_id", "start", "count"))
+        doc, text, start, count = (runs[k].combine_chunks().flatten().to_numpy()[order].astype(np.int64) for k in ("doc_id", "text_id", "start", "count"))
         left = runs["left"].combine_chunks().flatten().take(pa.array(order))
         data, offsets = utf8(left)
         at, before = np.diff(offsets), Rolling(data.astype(np.uint64) + np.uint64(1))
@@ -126,9 +126,9 @@ def _compare(unit: Unit, texts: DataFrame, shards: int) -> DataFrame:
         by = np.lexsort([place, row])
         row, place = row[by], place[by]
         new = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(place) != 1))) if len(row) else np.zeros(0, np.int64)
-        return pa.table({"doc_id": doc[row[new]], "start": place[new], "count": np.diff(np.append(new, len(row))).astype(np.int32)})
+        return pa.table({"doc_id": doc[row[new]], "text_id": text[row[new]].astype(np.int32), "start": place[new], "count": np.diff(np.append(new, len(row))).astype(np.int32)})
 
-    run = "shard long, shared array<int>, rest array<binary>, left array<binary>, doc_id array<long>, start array<long>, count array<int>"
+    run = "shard long, shared array<int>, rest array<binary>, left array<binary>, doc_id array<long>, text_id array<int>, start array<long>, count array<int>"
     return texts.mapInArrow(sort, run).groupBy("shard").applyInArrow(combine, MARK)
 
 
@@ -137,8 +137,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``: ``kept`` has the remaining bytes (a cut may split a character), and
     ``n_spans`` counts the runs removed. Strings overlap, never cross documents, and are judged on the input, not on what is
-    left. Null texts are empty. Rows that share a ``doc_id`` count as copies of one document, and rows without one are left
-    out, as they have no place in the order.
+    left. Null texts are empty. Rows without a ``doc_id`` lose nothing, as they have no place in the order. Rows that share one
+    count as one document: of equal strings in them, those with the lowest start stay.
 
     Tasks sort the suffixes at the anchors of possible repeats into front-coded runs. Runs are exchanged by anchor and merged,
     and the merge yields how much neighbours have in common.
