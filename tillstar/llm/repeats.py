@@ -181,7 +181,8 @@ def removed_spans(unit: Unit, docs: DataFrame, compare: Callable[[DataFrame, int
     found = compare(texts.join(segments, DOCUMENT), shards)
     marked = marks.where("anchor is null").select(*DOCUMENT, "start", "count").unionByName(found)
     spans = marked.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-    return texts.join(spans, DOCUMENT, "left").unionByName(every.where("doc_id is null"), allowMissingColumns=True)
+    # In this order, Spark sees that both joins exchange the same texts and does it once.
+    return every.where("doc_id is null").unionByName(texts.join(spans, DOCUMENT, "left"), allowMissingColumns=True)
 
 
 def covered(unit: Unit, spans: pa.Array, first: np.ndarray) -> np.ndarray:
