@@ -69,6 +69,47 @@ def test_stream_validation_quarantines_each_bad_row_once(spark):
     assert sorted(bad) == [103, 103, 105]
 
 
+def test_validation_remembers_the_ids_of_earlier_batches(spark, tmp_path):
+    products, stores, _ = _frames(spark)
+    day, far = D(2022, 1, 5), 2**60 + 1
+    # Ids of several ranges, far beyond a double's exact integers and below zero; the third batch repeats some of each.
+    waves = [[5, 20_000, far, -7], [None, None, 6], [5, far, far + 1, -7, -8, 20_000, 20_001], [6, 7, None]]
+    for wave in waves:
+        rows = [(i, 1, None, 1, 0.1, day, 'a"\\') for i in wave]
+        spark.createDataFrame(rows, SRC_SALES).write.mode("append").parquet(f"{tmp_path}/landing")
+        accepted, quarantine = streams.validate_sales(streams.sales_file_stream(spark, f"{tmp_path}/landing"), products, stores,
+                                                      f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    kept = accepted.read().drop("batch_id").collect()
+    assert as_bag(kept) == as_bag([(i, 1, None, 1, 0.1, day, 'a"\\') for i in (5, 20_000, far, -7, 6, far + 1, -8, 20_001, 7)])
+    reasons = {(r["sale_id"], r["reason"]) for r in quarantine.read().collect()}
+    assert reasons == {(None, "null sale_id")} | {(i, "sale_id seen earlier") for i in (5, 20_000, far, -7, 6)}
+    assert quarantine.read().count() == 8
+
+
+def test_a_clock_set_back_repeats_no_survivor(spark, tmp_path, monkeypatch):
+    products, stores, waves = _frames(spark)
+    for wave, hour in zip(waves, ("12", "10", "11"), strict=True):
+        monkeypatch.setattr(streams.F, "current_timestamp", lambda hour=hour: F.lit(f"2022-04-01 {hour}:00:00").cast("timestamp"))
+        wave.write.mode("append").parquet(f"{tmp_path}/landing")
+        emitted, _ = streams.dedup_sales(streams.sales_file_stream(spark, f"{tmp_path}/landing"), products, stores,
+                                         f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    everything = waves[0].unionByName(waves[1]).unionByName(waves[2])
+    batch = keep_lowest(wh.clean_sales(everything, products, stores), UNDATED_KEY)
+    assert as_bag(emitted.read().drop("batch_id").collect()) == as_bag(batch.collect())
+
+
+def test_a_batch_reads_only_the_parts_that_it_touches(spark, tmp_path):
+    table = streams.CurrentTable(spark, str(tmp_path / "table"))
+    batches = [[(1, "a", 1), (2, "b", 1)], [(1, "a", 2)], [], [(1, "c", 3), (None, "d", 3)]]
+    for number, rows in enumerate(batches):
+        assert table.write_current(spark.createDataFrame(rows, "k int, name string, n int"), number, ["k", "name"], F.col("k"))
+    assert not table.write_current(spark.createDataFrame([(2, "b", 9)], "k int, name string, n int"), 3, ["k", "name"], F.col("k"))
+    assert as_bag(table.current().collect()) == as_bag([(1, "a", 2), (2, "b", 1), (1, "c", 3), (None, "d", 3)])
+    assert as_bag(table.current(below=1).collect()) == as_bag([(1, "a", 1), (2, "b", 1)])
+    folders = table._parts()
+    assert {value: folder.partition("/")[0] for value, folder in folders.items()} == {"1": "batch_id=3", "2": "batch_id=0", "none": "batch_id=3"}
+
+
 def test_daily_store_totals_include_late_rows(spark):
     _, stores, waves, log = _replay(
         spark, lambda s, p, t, o, c: streams.daily_store_totals(s, t, o, c))
