@@ -62,6 +62,15 @@ class LanguageModel:
         self.trust = (sure / sure.sum(1, keepdims=True)).astype(np.float32)
         self.odds = np.vstack([odds.T, np.zeros(len(odds))]).astype(np.float32)
 
+    @property
+    def guess(self) -> float:
+        """The score under which a prediction is no better than a guess: the other languages weigh 0.7 of the winner each.
+
+        Letter noise and unknown scripts stay below it; on held-out documents in learned languages, all but a few words long, scores
+        are well above it.
+        """
+        return 1 / (1 + 0.7 * (len(self.languages) - 1))
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's language number, and its score: the winner's share against all others, 0 to 1."""
         buckets, offsets = ngram_buckets(texts)
