@@ -16,16 +16,24 @@ from pyspark.sql import functions as F
 from tillstar.llm import decontamination, language, mixing, near_copies, token_files
 from tillstar.session import checkpoint_root
 
+# Shorter texts have too few n-grams for a language to be ruled out.
+JUDGED_LENGTH = 50
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without a letter.
+    """Drop documents in which no language can be recognised: null texts, texts without a letter, and texts of
+    ``JUDGED_LENGTH`` characters or more that are like none of the languages that the labels teach.
 
     Documents without any language label teach no language; then all texts with a letter stay.
     """
     model = language.train(docs)
     if model is None:
         return docs.where(language.has_letter(F.col("text")))
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    # Columns of the documents may have the names of the prediction's: they travel under others.
+    names = {c: c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)}
+    found = language.identify(docs.select(*[F.col(c).alias(name) for c, name in names.items()]), model, model.guess)
+    known = (F.col("lang_pred") != language.UNKNOWN) & (~F.col("ambiguous") | (F.length("text") < JUDGED_LENGTH))
+    return found.where(known).select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
