@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,3 +31,16 @@ def test_documents_without_language_labels_stay_if_they_have_a_letter(spark, doc
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path))
     assert kept.columns == unlabelled.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, t in texts.items() if any(c.isalpha() for c in t or "")}
+
+
+def test_texts_like_no_learned_language_go(spark, tmp_path):
+    # Made-up languages, each with its own syllables, and letter noise without a label.
+    rng = random.Random(6)
+    syllables = {k: ["".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(40)] for k in ("l0", "l1", "l2", "l3")}
+    texts = [(" ".join("".join(rng.choices(syllables[k], k=rng.randint(1, 3))) for _ in range(rng.choice([15, 80, 400]))), k) for k in syllables for _ in range(60)]
+    noise = ["".join(rng.choices(letters, k=400)) for letters in ("qrstuvwxyz ", "QRSTUVWXYZ0123456789+/", "абвгдежз ", "漢字仮名交文") for _ in range(5)]
+    # A third of the documents has no label, so the model hasn't seen them.
+    rows = [(i, t, k if i % 3 else None, "own") for i, (t, k) in enumerate([*texts, ("qx", None), *((t, None) for t in noise)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in kept) == sorted(rows[: len(texts) + 1])
