@@ -46,11 +46,12 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch, scale):
     again = rows[:3] + rows[38:60]  # rows that repeat, queries among them
     table = spark.createDataFrame(rows + odd + again, "vec_id long, v array<double>").select("vec_id", vector_search.quantized(F.col("v")).alias("vector"))
     whole = np.floor(256 * real).astype(np.int64)
+    ids = np.array([i for i, _ in rows + again])  # a row that repeats is found as often as it is there
     want = set()
     for q in range(0, 300, 20):
-        score = whole @ whole[q]
-        best = [j for j in np.lexsort([np.arange(300), -score]) if j != q][:5]
-        want |= {(q, rank, int(j), int(score[j])) for rank, j in enumerate(best, 1)}
+        score = whole[ids] @ whole[q]
+        best = [j for j in np.lexsort([ids, -score]) if ids[j] != q][:5]
+        want |= {(q, rank, int(ids[j]), int(score[j])) for rank, j in enumerate(best, 1)}
     found = [tuple(r) for r in vector_search.nearest(table, F.col("vec_id") % 20 == 0).collect()]
     assert len(found) == len(want) and set(found) == want
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
