@@ -2,10 +2,12 @@
 
 A repeat is a sale equal to another on a set of key columns; the survivor of
 each group is the one with the lowest ``sale_id``.  The survivor's remaining
-columns are carried with ``min_by``, so the whole dedup is one hash aggregation
-with map-side partial aggregation: one shuffle, no sort, and groups are spread
-over all tasks by the hash of every key column (a hot product does not make a
-hot group, since amounts and outlets differ).
+columns are carried with ``min_by``, so the whole dedup is one hash aggregation:
+one shuffle, no sort, and groups are spread over all tasks by the hash of every
+key column (a hot product does not make a hot group, since amounts and outlets
+differ).  Few sales repeat, so rows are shuffled before they are aggregated:
+aggregating each input file first would hold nearly all of its rows in memory,
+or on disk, and shrink nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def keep_lowest(df: DataFrame, key: list[str], id_col: str = "sale_id") -> DataF
     """
     others = [c for c in df.columns if c not in key and c != id_col]
     aggs = [F.min(id_col).alias(id_col)] + [F.min_by(c, id_col).alias(c) for c in others]
-    return df.groupBy(*key).agg(*aggs).select(*df.columns)
+    return df.repartition(*key).groupBy(*key).agg(*aggs).select(*df.columns)
 
 
 def dedup_sales(clean_sales: DataFrame) -> DataFrame:
