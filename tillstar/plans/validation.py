@@ -6,8 +6,8 @@ so the build checks every table first.  Each row gets one boolean,
 null required column, text over its declared width, or (for the fact) a
 non-null reference missing from its dimension's valid rows.  A row failing
 several checks counts once.  Repeated keys and missing references are first
-found together, in one pass, as a small set of values; only rules that it has
-values for are then joined to the table.
+found as a small set of values; only rules that it has values for are then
+joined to the table.
 """
 
 from __future__ import annotations
@@ -59,11 +59,12 @@ def _any(conds: list[Column]) -> Column:
 
 
 def problem_values(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Keys that several rows hold and references to nothing, found in one pass: ``rule, first, second, rows``.
+    """Keys that several rows hold and references to nothing: ``rule, first, second, rows``.
 
     ``rule`` is ``key <number>`` or a referencing column; ``first`` and ``second`` hold the value.  Every row gives one
-    entry for each rule, and each referenced key one more.  Entries are counted before they are shuffled, so a frequent
-    value costs no more than a rare one.
+    entry for each rule, and each referenced key one more.  References are counted before they are shuffled, so a
+    frequent value costs no more than a rare one.  Keys hardly repeat: they are shuffled first, as counts for each task's
+    rows would fill its memory.
     """
     keys = {f"key {i}": key for i, key in enumerate((rules.key, *rules.extra_keys))}
     checked = {**keys, **{col: (col,) for col in references or {}}}
@@ -74,14 +75,21 @@ def problem_values(df: DataFrame, rules: TableRules, references: dict[str, DataF
         first, second = [*(F.col(c).cast(kind) for c in columns), F.lit(None).cast(kind)][:2]
         return F.struct(F.lit(rule).alias("rule"), first.alias("first"), second.alias("second"))
 
-    entries = df.select(F.inline(F.array(*(entry(rule, *columns) for rule, columns in checked.items()))),
-                        F.lit(1).alias("rows"), F.lit(False).alias("known"))
-    for col, parent in (references or {}).items():
+    def entries_for(rules: dict[str, tuple[str, ...]]) -> DataFrame:
+        return df.select(F.inline(F.array(*(entry(rule, *columns) for rule, columns in rules.items()))),
+                         F.lit(1).alias("rows"), F.lit(False).alias("known"))
+
+    value = ["rule", "first", "second"]
+    repeated = entries_for(keys).repartition(*value).groupBy(*value).agg(F.sum("rows").alias("rows")).where("rows > 1")
+    if not references:
+        return computed_once(repeated)
+    entries = entries_for({col: (col,) for col in references})
+    for col, parent in references.items():
         held = parent.select(F.inline(F.array(entry(col, parent.columns[0]))), F.lit(0).alias("rows"), F.lit(True).alias("known"))
         entries = entries.unionByName(held)
-    counted = entries.groupBy("rule", "first", "second").agg(F.sum("rows").alias("rows"), F.bool_or("known").alias("known"))
-    missing = F.col("first").isNotNull() & ~F.col("known")
-    return computed_once(counted.where(F.when(F.col("rule").isin(*keys), F.col("rows") > 1).otherwise(missing)).drop("known"))
+    counted = entries.groupBy(*value).agg(F.sum("rows").alias("rows"), F.bool_or("known").alias("known"))
+    missing = counted.where(F.col("first").isNotNull() & ~F.col("known")).drop("known")
+    return computed_once(repeated.unionByName(missing))
 
 
 def flag_violations(df: DataFrame, rules: TableRules, references: dict[str, DataFrame] | None = None,
@@ -133,4 +141,4 @@ def unknown_references(problems: DataFrame) -> dict[str, int]:
 
 def repeated_sale_rows(fact: DataFrame) -> int:
     """Rows of the fact whose ``sale_id`` other rows have too."""
-    return int(fact.groupBy("sale_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")).first()["n"] or 0)
+    return int(fact.select("sale_id").repartition("sale_id").groupBy("sale_id").count().where(F.col("count") > 1).agg(F.sum("count").alias("n")).first()["n"] or 0)
