@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillstar import __version__
 from tillstar.plans import validation
 from tillstar.plans import warehouse as wh
-from tillstar.plans.summaries import SUMMARIES, summarise
+from tillstar.plans.summaries import SUMMARIES, dated_sales, single_sales, summarise
 from tillstar.sources.storage import TableStore, file_fingerprint
 from tillstar.sources.tables import Sources, table_path
 from tillstar.schemas import SOURCE_SCHEMAS
@@ -86,6 +86,12 @@ class Warehouse:
         return {"dim_product": self.dim_product, "dim_store": self.dim_store, "dim_date": self.dim_date,
                 "dim_depot": self.dim_depot, "dim_stock": self.dim_stock, "fact_sales": self.fact}
 
+    def summary(self, name: str) -> DataFrame:
+        """Summary ``name`` if a build stored it, else the fact's rows: one report costs less than the summary."""
+        if name in self.summaries:
+            return self.summaries[name]
+        return dated_sales(self.fact, self.dim_date) if "year" in SUMMARIES[name] else single_sales(self.fact)
+
 
 class _StageSkipped(Exception):
     """A stage outside the requested subset was reached."""
@@ -137,18 +143,27 @@ class StagedBuild:
         rows = self.store.latest_rows("count", self.fingerprint)
         return {name: n for name, n in rows.items() if n is not None}
 
-    def run(self) -> Warehouse | None:
-        """All stages (reused or computed); ``None`` if a stage outside ``only`` was needed."""
+    def lookups(self) -> dict[str, DataFrame]:
+        """The stages that hold no single sales: the dimensions, the crosswalk and the rekeyed stock."""
+        src, s = self.sources, self.stage
+        found = {"dim_product": s("dim_product", lambda: wh.build_dim_product(src.products)),
+                 "dim_store": s("dim_store", lambda: wh.build_dim_store(src.stores)),
+                 "dim_date": s("dim_date", lambda: wh.build_dim_date(src.sales)),
+                 "dim_depot": s("dim_depot", lambda: wh.build_dim_depot(src.depots))}
+        found["crosswalk"] = s("crosswalk", lambda: wh.product_crosswalk(src.inv_products, found["dim_product"]))
+        found["stock"] = s("stock", lambda: wh.rekey_stock_products(src.stock, found["crosswalk"]))
+        found["dim_stock"] = s("dim_stock", lambda: wh.build_dim_stock(found["stock"]))
+        return found
+
+    def run(self, summaries: bool = True) -> Warehouse | None:
+        """All stages (reused or computed); ``None`` if a stage outside ``only`` was needed.
+
+        Without ``summaries``, those that aren't stored yet are left out.
+        """
         src = self.sources
         s = self.stage
         try:
-            dim_product = s("dim_product", lambda: wh.build_dim_product(src.products))
-            dim_store = s("dim_store", lambda: wh.build_dim_store(src.stores))
-            dim_date = s("dim_date", lambda: wh.build_dim_date(src.sales))
-            dim_depot = s("dim_depot", lambda: wh.build_dim_depot(src.depots))
-            crosswalk = s("crosswalk", lambda: wh.product_crosswalk(src.inv_products, dim_product))
-            stock = s("stock", lambda: wh.rekey_stock_products(src.stock, crosswalk))
-            dim_stock = s("dim_stock", lambda: wh.build_dim_stock(stock))
+            dim_product, dim_store, dim_date, dim_depot, crosswalk, stock, dim_stock = self.lookups().values()
             deduped = Observation("deduplicated_sales")
 
             def placed() -> DataFrame:
@@ -170,10 +185,11 @@ class StagedBuild:
                 return validation.flag_violations(rows, rules, refs, problems).withColumn("id_range", id_range())
 
             fact = s("fact_sales", checked_fact, ["violation", "month", "id_range"])
-            summaries = {name: s(name, lambda name=name: summarise(fact, dim_date)[name]) for name in SUMMARIES}
+            totals = {name: s(name, lambda name=name: summarise(fact, dim_date)[name]) for name in SUMMARIES
+                      if summaries or name in self.done}
         except _StageSkipped:
             return None
         return Warehouse(dim_product=dim_product, dim_store=dim_store, dim_date=dim_date, dim_depot=dim_depot,
                          dim_stock=dim_stock.select("stock_id", "produced_on", "expires_on", "available_qty"),
                          fact=fact.select(*wh.FACT_COLUMNS), sales_depot=sales_depot.select(*wh.DEPOT_SALE_COLUMNS),
-                         stock=stock, crosswalk=crosswalk, summaries=summaries, stage_paths=dict(self.paths), counts=self.counts())
+                         stock=stock, crosswalk=crosswalk, summaries=totals, stage_paths=dict(self.paths), counts=self.counts())
