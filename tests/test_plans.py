@@ -8,9 +8,13 @@ import io
 
 import pytest
 
+from support import as_bag
 from tillstar.jobs import audits, reports, storage, warehouse
+from tillstar.jobs.context import Job
 from tillstar.plans import warehouse as wh
-from tillstar.sources.tables import read_sources
+from tillstar.plans.summaries import SUMMARIES
+from tillstar.schemas import SOURCE_SCHEMAS
+from tillstar.sources.tables import read_sources, read_table
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -55,6 +59,25 @@ def test_dedup_is_the_one_shuffle_of_the_sales(spark, sf_small):
     assert "partial_min(sale_id" in text
 
 
+def test_nearly_unique_keys_are_shuffled_before_they_are_counted(spark, sf_small):
+    """Counted first, the keys of each task's rows would fill its memory and then its disk."""
+    src = read_sources(spark, sf_small)
+    text = plan_text(wh.dedup_sales(wh.clean_sales(src.sales, src.products, src.stores)))
+    assert "REPARTITION_BY_COL" in text.split("hashpartitioning(product_id#")[1].splitlines()[0]
+
+
+def test_one_report_or_the_dated_fact_builds_no_more_than_it_reads(spark, sf_small, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        read_table(spark, sf_small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    job = Job(spark, str(tmp_path), "stages")
+    warehouse.build_fact_sales_dated(spark, str(tmp_path))
+    assert not {"sales_depot", "fact_sales"} & set(job.store.latest("stage", job.fingerprint))
+    before = as_bag(reports.low_stock(spark, str(tmp_path)).collect())
+    assert not set(SUMMARIES) & set(job.store.latest("stage", job.fingerprint))
+    warehouse.resume_warehouse_build(spark, str(tmp_path))  # stores the summaries
+    assert before == as_bag(reports.low_stock(spark, str(tmp_path)).collect())
+
+
 def test_source_filters_are_pushed_to_the_scan(spark, sf_small):
     from pyspark.sql import functions as F
     sales = read_sources(spark, sf_small).sales.where(F.col("quantity") > 5).select("sale_id")

@@ -223,16 +223,16 @@ def build_fact_sales_dated(spark: SparkSession, source_dir: str) -> DataFrame:
     Reports the rows at each step, and references that the dimensions do not hold.
     """
     job = Job(spark, source_dir, "build_fact_sales_dated")
-    b, s = job.build, job.sources
+    b, s = StagedBuild(job.sources, job.store, job.fingerprint).lookups(), job.sources
     deduped, placed = Observation(), Observation()
     rows = F.count(F.lit(1)).alias("rows")
     kept = wh.clean_columns(wh.dedup_dated(s.sales, s.products, s.stores)).observe(deduped, rows)
-    sales = wh.attach_sales_depot(kept, b.dim_date, s.stores, s.depots).observe(placed, rows)
-    fact = job.stage("fact_sales_dated", wh.attach_stock(sales, b.stock).select(*wh.FACT_COLUMNS), ["month"])
+    sales = wh.attach_sales_depot(kept, b["dim_date"], s.stores, s.depots).observe(placed, rows)
+    fact = job.stage("fact_sales_dated", wh.attach_stock(sales, b["stock"]).select(*wh.FACT_COLUMNS), ["month"])
     job.note("deduplicated_sales", deduped.get["rows"])
     job.note("sales_with_depot", placed.get["rows"])
     job.note("repeated_sale_id_rows", validation.repeated_sale_rows(fact))
-    problems = validation.problem_values(fact, validation.RULES["fact_sales"], validation.fact_references(b.tables()))
+    problems = validation.problem_values(fact, validation.RULES["fact_sales"], validation.fact_references(b))
     for name, value in validation.unknown_references(problems).items():
         job.note(name, value)
     job.save_notes()
