@@ -150,3 +150,14 @@ def test_a_half_written_batch_is_written_again_and_read_once(spark, tmp_path):
     assert not log.committed(0) and log.read(rows).count() == 0
     assert log.write(rows, 0) and not log.write(rows, 0)
     assert log.read().count() == log.read_batch(0).count() == 10
+
+
+def test_dedup_state_is_kept_on_disk(spark, tmp_path):
+    products, stores, waves = _frames(spark)
+    waves[0].write.parquet(f"{tmp_path}/landing")
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    streams.dedup_sales(streams.sales_file_stream(spark, f"{tmp_path}/landing"), products, stores,
+                        f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(name, None) == before
