@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tillstar.jobs import reports
 from tillstar.plans import warehouse as wh
 from tillstar.sources.tables import read_sources
+from tillstar.plans.summaries import summarise
 
 
 def test_monthly_totals_come_in_month_order(spark, sf_small):
@@ -37,3 +38,10 @@ def test_depots_from_stores_number_towns_in_order(spark, sf_small):
     depots = wh.depots_from_stores(read_sources(spark, sf_small).stores).orderBy("depot_id").collect()
     towns = [r["location"] for r in depots]
     assert towns == sorted(set(towns)) and [r["depot_id"] for r in depots] == list(range(1, len(towns) + 1))
+
+
+def test_stored_totals_do_not_grow_with_the_sales(spark):
+    fact = spark.range(1000).selectExpr("id product_id", "id stock_id", "1L depot_id", "7L store_id", "1 date_id", "3 month",
+                                        "2 quantity", "cast(1.50 as decimal(18,2)) amount")
+    for totals in summarise(fact).values():
+        assert [(r["quantity"], float(r["amount"]), r["sales"]) for r in totals.collect()] == [(2000, 1500.0, 1000)]

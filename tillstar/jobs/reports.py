@@ -1,7 +1,7 @@
 """Report jobs: the standard reports with their default parameters, and related outputs.
 
-The standard reports read the summaries stored beside the fact, if there are any; other
-reports read the stored fact.  Either way a report starts from a short lineage.
+Reports read the stored fact, so each starts from a short lineage.  Those published together share the
+totals by outlet and day that are stored beside the published fact.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tillstar.jobs.warehouse import published_or_built, published_summaries
 from tillstar.plans import reports as rp
 from tillstar.plans import supply
 from tillstar.plans import warehouse as wh
-from tillstar.plans.summaries import single_sales
+from tillstar.plans.summaries import dated_sales, single_sales
 
 
 def store_month_averages(spark: SparkSession, source_dir: str, month: int = 3) -> DataFrame:
@@ -27,25 +27,25 @@ def store_month_averages(spark: SparkSession, source_dir: str, month: int = 3) -
 
 def monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and amount per calendar month, years pooled, in month order."""
-    return rp.monthly_totals(Job(spark, source_dir, "monthly_totals").build.summary("outlet_days"))
+    return rp.monthly_totals(Job(spark, source_dir, "monthly_totals").build.fact)
 
 
 def best_sellers(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:
     """Units per product and outlet in one year (default 2022), largest first."""
     b = Job(spark, source_dir, "best_sellers").build
-    return rp.best_sellers(b.summary("product_years"), b.dim_product, b.dim_store, year)
+    return rp.best_sellers(dated_sales(b.fact, b.dim_date), b.dim_product, b.dim_store, year)
 
 
 def low_stock(spark: SparkSession, source_dir: str, location: str | None = None, below: int = 200) -> DataFrame:
     """Stock under 200 at one depot town (default: the lowest town name), one row per sale."""
     b = Job(spark, source_dir, "low_stock").build
-    return rp.low_stock(b.summary("stock_draws"), b.dim_stock, b.dim_product, b.dim_depot, location, below)
+    return rp.low_stock(single_sales(b.fact), b.dim_stock, b.dim_product, b.dim_depot, location, below)
 
 
 def chain_quarter_average(spark: SparkSession, source_dir: str, store_name: str | None = None) -> DataFrame:
     """Mean amount per month, October to December, for one chain (default: the lowest chain name)."""
     b = Job(spark, source_dir, "chain_quarter_average").build
-    return rp.chain_quarter_average(b.summary("outlet_days"), b.dim_store, store_name)
+    return rp.chain_quarter_average(single_sales(b.fact), b.dim_store, store_name)
 
 
 def depot_locations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def store_names(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_totals_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, amount and rows per year and month."""
     b = Job(spark, source_dir, "monthly_totals_by_year").build
-    return rp.monthly_totals_by_year(b.summary("outlet_days"), b.dim_date)
+    return rp.monthly_totals_by_year(single_sales(b.fact), b.dim_date)
 
 
 def chain_month_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, total and mean amount per chain and month of each year."""
     b = Job(spark, source_dir, "chain_month_trend").build
-    return rp.chain_month_trend(b.summary("outlet_days"), b.dim_store, b.dim_date)
+    return rp.chain_month_trend(single_sales(b.fact), b.dim_store, b.dim_date)
 
 
 def top_products_by_depot_town(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def top_products_by_depot_town(spark: SparkSession, source_dir: str) -> DataFram
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, units and amount per day of week, Sunday = 0."""
     b = Job(spark, source_dir, "sales_by_weekday").build
-    return rp.sales_by_weekday(b.summary("outlet_days"), b.dim_date)
+    return rp.sales_by_weekday(single_sales(b.fact), b.dim_date)
 
 
 def category_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,14 +107,14 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standard_reports(tables: dict[str, DataFrame], summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five standard reports with their default parameters, over the dimensions and the fact's summaries."""
+    """The five standard reports with their default parameters, over the warehouse tables and the fact's summaries."""
     products, stores, depots = (tables[t] for t in ("dim_product", "dim_store", "dim_depot"))
-    days = summaries["outlet_days"]
+    days, fact = summaries["outlet_days"], tables["fact_sales"]
     return {
         "store_month_averages": rp.store_month_averages(days, stores),
         "monthly_totals": rp.monthly_totals(days),
-        "best_sellers": rp.best_sellers(summaries["product_years"], products, stores),
-        "low_stock": rp.low_stock(summaries["stock_draws"], tables["dim_stock"], products, depots),
+        "best_sellers": rp.best_sellers(dated_sales(fact, tables["dim_date"]), products, stores),
+        "low_stock": rp.low_stock(single_sales(fact), tables["dim_stock"], products, depots),
         "chain_quarter_average": rp.chain_quarter_average(days, stores),
     }
 
@@ -142,7 +142,7 @@ def chain_share_by_town(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly totals report as a table and serve it from storage."""
     job = Job(spark, source_dir, "materialize_report")
-    return job.store.replace("report_monthly_totals", rp.monthly_totals(job.build.summary("outlet_days"))).orderBy("month")
+    return job.store.replace("report_monthly_totals", rp.monthly_totals(job.build.fact)).orderBy("month")
 
 
 def stock_expiry_by_depot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports over the warehouse tables.
 
-The standard reports and those by day read the fact's stored summaries (``plans/summaries.py``), whose
-sizes don't follow the number of sales.  All others first aggregate the fact on
+Reports by day and outlet take the fact's rows or its stored summary (``plans/summaries.py``).  All others
+first aggregate the fact on
 its own keys (ids and dates), with map-side partial aggregation, and only then
 join the dimensions for names and calendar parts, so a hot product or outlet
 never reaches a join as millions of rows.
