@@ -107,3 +107,13 @@ def test_depots_derived_from_outlets_number_each_town_once(spark, sf_small):
     depots = warehouse.derive_depots_from_outlets(spark, sf_small).collect()
     towns = {r["location"] for r in read_table(spark, sf_small, "src_stores").collect()}
     assert {r["location"] for r in depots} == towns and sorted(r["depot_id"] for r in depots) == list(range(1, len(towns) + 1))
+
+
+def test_tables_are_compared_row_by_row_where_their_checksums_differ(spark):
+    """Values moved between columns, repeated rows and nulls count; equal tables are compared without shuffling their rows."""
+    schema = "a int, b int, c string"
+    left = spark.createDataFrame([(1, None, "x"), (2, 3, None), (2, 3, None), (4, 5, "y")], schema)
+    right = spark.createDataFrame([(None, 1, "x"), (2, 3, None), (4, 5, "y"), (4, 5, "y"), (6, 7, "z")], schema)
+    assert storage.compare_rows(left, right) == (5, 5)
+    assert storage.compare_rows(right, right.repartition(3)) == (5, 0)
+    assert storage.compare_rows(right, right.limit(0)) == (0, 5)

@@ -27,6 +27,8 @@ from tillstar.sources.storage import TableStore, write_by_id_range
 SALE_ID_BOUND = 5_500_000
 # Parts of the stored deduplicated sales; a merge rewrites only those that hold a replaced sale.
 SALE_BUCKETS = 64
+# Groups of rows whose checksums are compared first when two tables are compared.
+ROW_BUCKETS = 4096
 
 
 # Ingestion ---------------------------------------------------------------------------------
@@ -178,6 +180,29 @@ def sql_over_warehouse_views(spark: SparkSession, source_dir: str, sql: str = CH
 
 # Backups --------------------------------------------------------------------------------------------
 
+def compare_rows(left: DataFrame, right: DataFrame) -> tuple[int, int]:
+    """The number of rows in ``right``, and of rows that only one of the tables holds, all columns compared.
+
+    Rows fall into buckets by a hash of all their values.  A bucket with equal counts and checksums (128 bits) on both sides
+    holds equal rows; only rows of other buckets are shuffled and compared one by one.
+    """
+    values = [c for name in left.columns for c in (F.col(name), F.col(name).isNull())]
+    first, second, side = F.xxhash64(*values), F.xxhash64(F.lit("second"), *values), F.col("__side")
+    both = (left.withColumn("__side", F.lit(1)).unionByName(right.withColumn("__side", F.lit(-1)))
+            .withColumn("__bucket", F.pmod(first, F.lit(ROW_BUCKETS))))
+    low, high = first.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(first, 32)
+    buckets = both.groupBy("__bucket").agg(
+        F.count_if(side == -1).alias("rows"), F.sum(side).alias("count"), F.sum(low * side).alias("low"),
+        F.sum(high * side).alias("high"), F.bit_xor(second).alias("second"))
+    sums = buckets.collect()  # at most ROW_BUCKETS rows
+    unequal = [r["__bucket"] for r in sums if r["count"] or r["low"] or r["high"] or r["second"]]
+    differing = 0
+    if unequal:
+        rows = both.where(F.col("__bucket").isin(unequal)).groupBy(*left.columns).agg(F.abs(F.sum("__side")).alias("__only"))
+        differing = rows.agg(F.sum("__only")).first()[0]
+    return sum(r["rows"] for r in sums), differing
+
+
 def backup_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save a dated copy of the published warehouse, restore it, and compare: ``table_name, row_count, differing_rows``.
 
@@ -189,12 +214,9 @@ def backup_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     taken = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
     counts = []
     for name, published in published_or_built(job).items():
-        published.write.parquet(f"{job.store.root}/backups/{taken}/{name}")
-        spark.read.parquet(f"{job.store.root}/backups/{taken}/{name}").write.parquet(f"{job.store.root}/restored/{taken}/{name}")
+        published.write.parquet(f"{job.store.root}/backups/{taken}/{name}", compression="zstd")
+        spark.read.parquet(f"{job.store.root}/backups/{taken}/{name}").write.parquet(
+            f"{job.store.root}/restored/{taken}/{name}", compression="zstd")
         restored = spark.read.parquet(f"{job.store.root}/restored/{taken}/{name}")
-        both = (published.select("*", F.lit(1).alias("__left"), F.lit(0).alias("__right"))
-                .unionByName(restored.select("*", F.lit(0).alias("__left"), F.lit(1).alias("__right"))))
-        rows = both.groupBy(*published.columns).agg(F.sum("__left").alias("__left"), F.sum("__right").alias("__right"))
-        total = rows.agg(F.sum("__right"), F.sum(F.abs(F.col("__left") - F.col("__right")))).first()
-        counts.append((name, total[0] or 0, total[1] or 0))
+        counts.append((name, *compare_rows(published, restored)))
     return spark.createDataFrame(counts, "table_name string, row_count bigint, differing_rows bigint")
