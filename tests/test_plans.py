@@ -12,6 +12,7 @@ from support import as_bag
 from tillstar.jobs import audits, reports, storage, warehouse
 from tillstar.jobs.context import Job
 from tillstar.plans import warehouse as wh
+from tillstar.plans.audits import trace_sales
 from tillstar.plans.summaries import SUMMARIES
 from tillstar.schemas import SOURCE_SCHEMAS
 from tillstar.sources.tables import read_sources, read_table
@@ -66,6 +67,15 @@ def test_nearly_unique_keys_are_shuffled_before_they_are_counted(spark, sf_small
     assert "REPARTITION_BY_COL" in text.split("hashpartitioning(product_id#")[1].splitlines()[0]
 
 
+def test_tracing_joins_only_groups_of_several_sales(spark):
+    """Nearly every sale stands alone: such groups would double the rows that the join shuffles."""
+    clean = spark.createDataFrame([(1, 5, None, 1, 2, 0), (2, 5, None, 1, 2, 0), (3, 6, 7, 1, 2, 0)],
+                                  "sale_id long, product_id long, store_id long, quantity int, amount int, discount_pct int")
+    traced = trace_sales(clean, clean.limit(0), clean.limit(0), None)
+    assert sorted(r["sale_id"] * 10 + r["kept_sale_id"] for r in traced.collect()) == [11, 21, 33]
+    assert "> 1)" in plan_text(traced)
+
+
 def test_one_report_or_the_dated_fact_builds_no_more_than_it_reads(spark, sf_small, tmp_path):
     for name in SOURCE_SCHEMAS:
         read_table(spark, sf_small, name).write.parquet(f"{tmp_path}/{name}.parquet")
