@@ -26,6 +26,18 @@ def test_differences_equal_those_of_sets(spark, monkeypatch, sweeps):
     assert fingerprints.differences(pairs.limit(0), ["no"]).count() == 0
 
 
+def test_pairs_tried_again_are_picked_before_their_digests_move(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SWEEPS", 1)
+    plans, kept = [], fingerprints.kept
+    monkeypatch.setattr(fingerprints, "kept", lambda df: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or kept(df))
+    rows = [(i, 0, [i * 100 + n for n in range(20)], [-i * 100 - n for n in range(1, 20)]) for i in range(60)]
+    fingerprints.differences(spark.createDataFrame(rows, "no int, other int, a array<long>, b array<long>"), ["no", "other"], F.count, 3)
+    assert len(plans) > 1
+    for again in plans[1:]:
+        join = again.index("BroadcastHashJoin")
+        assert "Exchange hashpartitioning(no" in again[:join] and "Exchange" not in again[join:]
+
+
 def test_fingerprints_tell_texts_apart(spark, docs, no_docs, texts):
     rows = docs.withColumn("found", fingerprints.digests(F.col("text")))
     made = {r[0]: r[1] for r in rows.select("doc_id", fingerprints.fingerprint(F.xxhash64(F.coalesce("text", F.lit(""))), F.col("found"))).collect()}

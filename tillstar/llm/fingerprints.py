@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import computed_once as kept
+from tillstar.operators.joins import lookup_join
 
 # A paragraph ends at a line break. One of over 60 characters is cut after the next end of a sentence, or after 100 more characters.
 PARAGRAPH = r"[^\n]{1,60}[^\n.!?]{0,100}[\n.!?]*|\n+"
@@ -81,18 +82,20 @@ def peel(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells
 
 
-def differences(pairs: DataFrame, keys: list[str], gather: Callable[[Column], Column] = F.collect_list) -> DataFrame:
+def differences(pairs: DataFrame, keys: list[str], gather: Callable[[Column], Column] = F.collect_list, tasks: int | None = None) -> DataFrame:
     """How the digest sets ``a`` and ``b`` of each pair differ: ``keys, removed, added`` (digests that only a, only b has).
 
     ``keys`` name a pair and are not null; pairs with equal sets are absent. ``gather=F.count`` gives the numbers of digests
     alone. Tables start with room for all digests of both sets. Pairs whose digests don't all come out are tried again with
-    tables twice as large, until none is left. Partition ``pairs`` by some of ``keys``, or single cells are shuffled.
+    tables twice as large, until none is left; only their digests are shuffled again. Pairs are dealt over ``tasks`` by the
+    first of ``keys`` (all but the last, if there are several), so that single cells need no shuffle.
     """
     sets = F.array(*(F.struct(F.lit(sign).alias("sign"), F.col(c).alias("digests")) for sign, c in ((1, "a"), (-1, "b"))))
     found, count = F.col("part") == FOUND, F.col("count")
     left, out = pairs.withColumn("cells", F.ceil((F.size("a") + F.size("b")) * 0.6 + 4)), None
     while True:
-        peeled = kept(peel(tables(left.select(*keys, "cells", F.inline(sets)), keys), keys).groupBy(*keys, "cells").agg(
+        dealt = left.repartition(*([tasks] if tasks else []), *(keys[:-1] or keys))
+        peeled = kept(peel(tables(dealt.select(*keys, "cells", F.inline(sets)), keys), keys).groupBy(*keys, "cells").agg(
             gather(F.when(found & (count > 0), F.col("digest"))).alias("removed"),
             gather(F.when(found & (count < 0), F.col("digest"))).alias("added"),
             F.count_if(~found).alias("_stuck"),
@@ -102,7 +105,7 @@ def differences(pairs: DataFrame, keys: list[str], gather: Callable[[Column], Co
         again = peeled.where("_stuck > 0").select(*keys, (F.col("cells") * 2).alias("cells"))
         if again.isEmpty():
             return out
-        left = pairs.drop("cells").join(again, keys)
+        left = lookup_join(pairs.drop("cells"), again, keys, "inner")
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:
