@@ -91,6 +91,26 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, sf_small):
     assert again.count() == 0
 
 
+def test_merge_of_a_large_batch_repeats_none_of_its_rows(spark, monkeypatch):
+    from tillstar.operators import merge
+
+    def sales(rows):
+        return spark.createDataFrame(rows, "sale_id long, product_id long, store_id long")
+
+    stored = sales([(10, 1, 1), (11, 2, None), (12, None, 2), (13, None, None), (14, 4, 4)])
+    batch = sales([(20, 1, 1), (5, 2, None), (21, 2, None), (6, None, 2), (22, None, None), (23, 5, 5), (24, None, 5), (25, 5, None)])
+    plans, once = [], merge.computed_once
+    monkeypatch.setattr(merge, "computed_once", lambda df: plans.append(df._jdf.queryExecution().toString()) or once(df))
+    spark.conf.set("tillstar.broadcast.maxRows", "0")
+    try:
+        entering, superseded = merge.merge_lowest(stored, batch, ["product_id", "store_id"], "sale_id")
+        assert sorted(r["sale_id"] for r in entering.collect()) == [5, 6, 23, 24, 25]
+        assert sorted(r["sale_id"] for r in superseded.collect()) == [11, 12]
+    finally:
+        spark.conf.unset("tillstar.broadcast.maxRows")
+    assert not any("15 as bigint" in plan for plan in plans)  # the last of 16 copies of a row
+
+
 def test_admit_new_counts_earlier_batch_rows(spark):
     existing = spark.createDataFrame([(1, "A", "X")], "store_id long, store_name string, location string")
     batch = spark.createDataFrame([(7, "A", "X"), (5, "B", "Y"), (3, "B", "Y"), (4, "B", "y")],

@@ -134,7 +134,7 @@ def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, produc
     old = [path for path, bucket in parts.items() if bucket in touched]
     if old:
         stays = apply_merge(store.read_parts(old, batch.schema), entering.limit(0), superseded, "sale_id")
-        added |= store.write_parts(name, stays, _bucket())
+        added |= store.write_parts(name, stays, _bucket(), gather=False)
     store.commit_parts(name, added, old)
     return store.read_parts(list(store.parts(name)), batch.schema)
 
