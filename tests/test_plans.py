@@ -7,6 +7,7 @@ import inspect
 import io
 
 import pytest
+from pyspark.sql import Observation
 
 from support import as_bag
 from tillstar.jobs import audits, reports, storage, warehouse
@@ -14,7 +15,9 @@ from tillstar.jobs.context import Job
 from tillstar.plans import warehouse as wh
 from tillstar.plans.audits import trace_sales
 from tillstar.plans.summaries import SUMMARIES
+from tillstar.plans.warehouse import Build
 from tillstar.schemas import SOURCE_SCHEMAS
+from tillstar.session import parts_in_memory, settings
 from tillstar.sources.tables import read_sources, read_table
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -94,3 +97,38 @@ def test_source_filters_are_pushed_to_the_scan(spark, sf_small):
     text = plan_text(sales)
     assert "PushedFilters: [IsNotNull(quantity), GreaterThan(quantity,5)]" in text
     assert "ReadSchema: struct<sale_id:bigint,quantity:int>" in text
+
+
+def test_the_build_shuffles_sales_once_however_large_the_stock(spark, sf_small):
+    """Sales are deduplicated where the stock of their product and depot is, so the join doesn't move them again."""
+    b = Build(read_sources(spark, sf_small))
+    s = b.sources
+    placed = wh.place_sales(b.clean_sales, b.dim_date, s.stores, s.depots, b.stock, Observation())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = [line for line in plan_text(placed, "simple").splitlines() if "hashpartitioning(product_id#" in line]
+    assert len(moved) == 2 and "REPARTITION_BY_COL" in moved[0]  # the sales to be deduplicated, and the stock
+    assert as_bag(wh.stocked_sales(placed).collect()) == as_bag(b.fact.collect())
+
+
+def test_sales_of_outlets_with_several_depots_or_none_are_placed_as_before(spark):
+    clean = spark.createDataFrame(
+        [(1, 5, 1, 2, 3, "2022-01-01", 0), (2, 5, 1, 2, 3, "2022-01-02", 0), (3, 5, 2, 2, 3, "2022-01-01", 0),
+         (4, None, 1, 2, 3, "2022-01-01", 0), (5, 5, None, 2, 3, "2022-01-01", 0), (6, 6, 3, 2, 3, "2022-01-01", None)],
+        "sale_id long, product_id long, store_id long, quantity int, amount int, sale_date string, discount_pct int")
+    stores = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (3, "A"), (3, "A"), (None, "A")], "store_id long, location string")
+    depots = spark.createDataFrame([(10, "A"), (11, "A"), (12, "C"), (None, "C")], "depot_id long, location string")
+    stock = spark.createDataFrame([(7, 5, 10), (8, 5, 10), (None, 6, 12), (9, 6, 11), (9, None, 11)],
+                                  "stock_id long, product_id long, depot_id long")
+    dates = spark.createDataFrame([("2022-01-01", 1, 1), ("2022-01-02", 2, 1)], "sale_date string, date_id int, month int")
+    deduped = Observation()
+    placed = wh.place_sales(clean, dates, stores, depots, stock, deduped)
+    expected = wh.attach_stock(wh.attach_sales_depot(wh.dedup_sales(clean), dates, stores, depots), stock)
+    assert as_bag(wh.stocked_sales(placed).collect()) == as_bag(expected.collect())
+    assert deduped.get["rows"] == wh.dedup_sales(clean).count() == 5
+
+
+def test_groups_of_nearly_unique_sales_are_shuffled_in_parts_that_follow_the_input(spark):
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with parts_in_memory(spark.range(100, numPartitions=50)):
+        assert spark.conf.get(parts) == "800"
+    assert spark.conf.get(parts, None) is None

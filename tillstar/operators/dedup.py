@@ -21,14 +21,15 @@ UNDATED_KEY = ["product_id", "store_id", "quantity", "amount", "discount_pct"]
 DATED_RAW_KEY = ["product_id", "store_id", "quantity", "amount", "sale_date", "discount"]
 
 
-def keep_lowest(df: DataFrame, key: list[str], id_col: str = "sale_id") -> DataFrame:
+def keep_lowest(df: DataFrame, key: list[str], id_col: str = "sale_id", together: list[str] | None = None) -> DataFrame:
     """One row per ``key`` group: the row with the lowest ``id_col``; columns in input order.
 
-    Null key values group together.  Idempotent; output ids are a subset of input ids.
+    Null key values group together.  Idempotent; output ids are a subset of input ids.  Rows with equal ``together``, some
+    columns of the key, stay in one task, so that a join on these columns needn't shuffle them again.
     """
     others = [c for c in df.columns if c not in key and c != id_col]
     aggs = [F.min(id_col).alias(id_col)] + [F.min_by(c, id_col).alias(c) for c in others]
-    return df.repartition(*key).groupBy(*key).agg(*aggs).select(*df.columns)
+    return df.repartition(*(together or key)).groupBy(*key).agg(*aggs).select(*df.columns)
 
 
 def dedup_sales(clean_sales: DataFrame) -> DataFrame:

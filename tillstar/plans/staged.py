@@ -32,6 +32,7 @@ from tillstar.plans import warehouse as wh
 from tillstar.sources.storage import TableStore, file_fingerprint
 from tillstar.sources.tables import Sources, table_path
 from tillstar.schemas import SOURCE_SCHEMAS
+from tillstar.session import parts_in_memory
 
 # Sale-id bound at which the source system splits its sales table.
 SALE_ID_BOUND = 5_500_000
@@ -156,19 +157,20 @@ class StagedBuild:
             deduped = Observation("deduplicated_sales")
 
             def placed() -> DataFrame:
-                dedup = wh.dedup_sales(wh.clean_sales(src.sales, src.products, src.stores))
-                dedup = dedup.observe(deduped, F.count(F.lit(1)).alias("rows"))
-                return wh.attach_sales_depot(dedup, dim_date, src.stores, src.depots)
+                clean = wh.clean_sales(src.sales, src.products, src.stores)
+                return wh.place_sales(clean, dim_date, src.stores, src.depots, stock, deduped)
 
-            sales_depot = s("sales_depot", placed, observed={"deduplicated_sales": deduped})
+            with parts_in_memory(src.sales):
+                sales_depot = s("sales_depot", placed, observed={"deduplicated_sales": deduped})
 
             def checked_fact() -> DataFrame:
                 """The fact with its violations flagged before the only write, and rows without a known reference counted."""
                 dims = {"dim_product": dim_product, "dim_store": dim_store, "dim_date": dim_date, "dim_depot": dim_depot,
                         "dim_stock": dim_stock.select("stock_id", "produced_on", "expires_on", "available_qty")}
                 refs = validation.fact_references({n: self.checked(n, d).where("not violation") for n, d in dims.items()})
-                rows, rules = wh.attach_stock(sales_depot, stock), validation.RULES["fact_sales"]
-                problems = validation.problem_values(rows, rules, refs)
+                rows, rules = wh.stocked_sales(sales_depot), validation.RULES["fact_sales"]
+                with parts_in_memory(rows):
+                    problems = validation.problem_values(rows, rules, refs)
                 unknown = validation.unknown_references(problems)
                 self.store.record("count", {name: "" for name in unknown}, self.fingerprint, unknown)
                 return validation.flag_violations(rows, rules, refs, problems).withColumn("id_range", id_range())

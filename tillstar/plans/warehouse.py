@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import day_of_week, parse_percent, parse_stock_date, to_money
-from tillstar.operators.dedup import dedup_sales, dedup_sales_dated
+from tillstar.operators.dedup import UNDATED_KEY, dedup_sales, dedup_sales_dated, keep_lowest
 from tillstar.operators.identity import PRODUCT_KEY, STORE_KEY, canonical_ids, id_map, repoint, survivors
 from tillstar.operators.joins import keyed_join, lookup_join, small_join
 from tillstar.sources.tables import Sources
@@ -186,6 +186,32 @@ def attach_stock(sales_depot: DataFrame, stock: DataFrame) -> DataFrame:
     return joined.select(*FACT_COLUMNS)
 
 
+def place_sales(clean: DataFrame, dim_date: DataFrame, stores: DataFrame, depots: DataFrame, stock: DataFrame,
+                deduped: Observation) -> DataFrame:
+    """Cleaned sales deduplicated, as ``attach_sales_depot`` has them, each with the ``batches`` that ``attach_stock`` finds.
+
+    An outlet decides the depot, so sales can be deduplicated where their depot's stock of the product is: one shuffle
+    serves both, however large the stock.  ``deduped`` observes the ``rows`` that deduplication leaves.
+    """
+    homes = store_depots(stores, depots).select("store_id", "depot_id").where("store_id is not null")
+    first = homes.groupBy("store_id").agg(F.min("depot_id").alias("first"))
+    # A sale of an outlet with several depots goes to each of them, but counts once.
+    served = homes.distinct().join(first, "store_id").select(
+        "store_id", "depot_id", (~F.col("depot_id").eqNullSafe(F.col("first"))).alias("again"))
+    held = ["product_id", "depot_id"]
+    kept = keep_lowest(small_join(clean, served, ["store_id"], "left"), [*UNDATED_KEY, "depot_id", "again"], together=held)
+    kept = kept.observe(deduped, F.count_if(~F.coalesce("again", F.lit(False))).alias("rows"))
+    dated = small_join(kept, dim_date.select("sale_date", "date_id", "month"), ["sale_date"], "inner")
+    placed = small_join(dated, homes, ["store_id", "depot_id"], "inner", null_safe=True)
+    batches = stock.groupBy(*held).agg(F.collect_list(F.struct("stock_id")).alias("batches"))
+    return placed.join(batches.hint("shuffle_hash"), held, "left").select(*DEPOT_SALE_COLUMNS, "batches")
+
+
+def stocked_sales(placed: DataFrame) -> DataFrame:
+    """The fact's rows from ``place_sales``: each sale once per batch; null ``stock_id`` if none."""
+    return placed.select(*DEPOT_SALE_COLUMNS, F.inline_outer("batches")).select(*FACT_COLUMNS)
+
+
 # The whole build -------------------------------------------------------------------------
 
 @dataclass
