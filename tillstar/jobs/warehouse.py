@@ -19,6 +19,7 @@ from tillstar.plans import warehouse as wh
 from tillstar.plans.staged import StagedBuild
 from tillstar.plans.summaries import SUMMARIES, summarise
 from tillstar.schemas import WAREHOUSE_SCHEMAS
+from tillstar.session import parts_in_memory
 from tillstar.sources.storage import write_by_month_group
 from tillstar.sources.typed import describe_columns, load_typed
 
@@ -139,8 +140,9 @@ def attach_sales_depot(spark: SparkSession, source_dir: str) -> DataFrame:
     b, seen, kept = job.lazy_build, Observation(), Observation()
     rows = F.count(F.lit(1)).alias("rows")
     deduped = b.dedup_sales.observe(seen, rows)
-    placed = job.stage("stage_fact", wh.attach_sales_depot(deduped, b.dim_date, job.sources.stores, job.sources.depots)
-                       .observe(kept, rows))
+    with parts_in_memory(job.sources.sales):
+        placed = job.stage("stage_fact", wh.attach_sales_depot(deduped, b.dim_date, job.sources.stores, job.sources.depots)
+                           .observe(kept, rows))
     job.note("deduplicated_sales", seen.get["rows"])
     job.note("dropped_without_depot", seen.get["rows"] - kept.get["rows"])
     job.save_notes()
