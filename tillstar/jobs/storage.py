@@ -19,6 +19,7 @@ from tillstar.operators.identity import STORE_KEY
 from tillstar.operators.joins import computed_once
 from tillstar.operators.merge import admit_new, apply_merge, merge_lowest
 from tillstar.plans import warehouse as wh
+from tillstar.session import parts_in_memory
 from tillstar.sources.connectors import folder_failover_scan
 from tillstar.sources.ingest import INVENTORY_SYSTEM, SALES_SYSTEM, ingest_system
 from tillstar.sources.storage import TableStore, write_by_id_range
@@ -85,7 +86,8 @@ def swap_in_depot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the stored deduplicated-sales staging table with its depot-assigned version, same name."""
     job = Job(spark, source_dir, "swap_in_depot_keys")
     b = job.lazy_build
-    staged = job.stage("stage_sales", b.dedup_sales)
+    with parts_in_memory(job.sources.sales):
+        staged = job.stage("stage_sales", b.dedup_sales)
     placed = wh.attach_sales_depot(staged, b.dim_date, job.sources.stores, job.sources.depots)
     return swap_table(job.store, "stage_sales", placed, "stage_sales_depot").select(*wh.DEPOT_SALE_COLUMNS)
 
@@ -128,7 +130,8 @@ def merge_sales_batch(store: TableStore, name: str, raw_batch: DataFrame, produc
     batch = wh.clean_sales(raw_batch, products, stores)
     parts = store.parts(name)
     current = store.read_parts(list(parts), batch.schema)
-    entering, superseded = map(computed_once, merge_lowest(current, batch, UNDATED_KEY, "sale_id"))
+    with parts_in_memory(raw_batch):
+        entering, superseded = map(computed_once, merge_lowest(current, batch, UNDATED_KEY, "sale_id"))
     added = store.write_parts(name, entering, _bucket())
     touched = {str(r[0]) for r in superseded.select(_bucket()).distinct().collect()}  # at most SALE_BUCKETS numbers
     old = [path for path, bucket in parts.items() if bucket in touched]
@@ -143,7 +146,9 @@ def load_deduplicated_sales(store: TableStore, name: str, raw_sales: DataFrame,
                             stores: DataFrame) -> DataFrame:
     """Store the deduplicated form of ``raw_sales`` as table ``name`` (the initial load before merges)."""
     sales = wh.dedup_sales(wh.clean_sales(raw_sales, products, stores))
-    store.commit_parts(name, store.write_parts(name, sales, _bucket()), list(store.parts(name)))
+    with parts_in_memory(raw_sales):
+        written = store.write_parts(name, sales, _bucket())
+    store.commit_parts(name, written, list(store.parts(name)))
     return store.read_parts(list(store.parts(name)), sales.schema)
 
 
