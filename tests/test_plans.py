@@ -132,3 +132,8 @@ def test_groups_of_nearly_unique_sales_are_shuffled_in_parts_that_follow_the_inp
     with parts_in_memory(spark.range(100, numPartitions=50)):
         assert spark.conf.get(parts) == "800"
     assert spark.conf.get(parts, None) is None
+
+
+def test_top_products_are_totalled_once(spark, sf_small):
+    text = plan_text(reports.top_products_by_depot_town(spark, sf_small), "simple")
+    assert "hashpartitioning(location#" in text and "hashpartitioning(depot_id#" not in text

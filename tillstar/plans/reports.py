@@ -136,9 +136,9 @@ def chain_month_trend(days: DataFrame, dim_store: DataFrame, dim_date: DataFrame
 def top_products_by_depot_town(fact: DataFrame, dim_product: DataFrame, dim_depot: DataFrame,
                                top: int = 10) -> DataFrame:
     """The ``top`` products by units sold in each depot town; ties by lower product id."""
-    per_depot = fact.groupBy("depot_id", "product_id").agg(F.sum("quantity").alias("q"))
-    towns = small_join(per_depot, dim_depot.select("depot_id", "location"), ["depot_id"], "inner")
-    per_town = towns.groupBy("location", "product_id").agg(F.sum("q").cast("long").alias("total_quantity"))
+    # Towns are looked up first, as totals per depot would be almost as many as those per town, and be shuffled too.
+    towns = small_join(fact.select("depot_id", "product_id", "quantity"), dim_depot.select("depot_id", "location"), ["depot_id"], "inner")
+    per_town = towns.groupBy("location", "product_id").agg(F.sum("quantity").cast("long").alias("total_quantity"))
     known = lookup_join(per_town, dim_product.select("product_id", "product_name"), ["product_id"], "inner")
     # rank <= top lets Spark keep only the top rows per town before the shuffle.
     w = Window.partitionBy("location").orderBy(F.desc("total_quantity"), F.asc("product_id"))
